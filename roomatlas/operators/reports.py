@@ -32,28 +32,35 @@ def occupation_counts(applications: DataFrame) -> DataFrame:
     return applications.groupBy("ocupacion").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _site_measures(enriched: DataFrame, per_listing: DataFrame) -> DataFrame:
-    return (enriched.where(F.col(SITE).isNotNull())
-            .join(per_listing, "id_apto", "left")
-            .groupBy(F.col(SITE).alias("nombre"))
-            .agg(F.round(F.avg("precio"), 1).alias("avg_precio_apto"),
-                 F.count(F.lit(1)).alias("num_aptos"),
-                 F.coalesce(F.sum("n_apps"), F.lit(0)).cast("bigint").alias("num_postulaciones_X_universidad"),
-                 F.round(F.avg("cant_h"), 1).alias("promedio_habitacion_X_universidad")))
-
-
 SITE_REPORT_COLUMNS = ["nombre", "coord", "avg_precio_apto", "num_aptos", "num_postulaciones_X_universidad",
                        "promedio_habitacion_X_universidad"]
 
 
-def site_report(enriched: DataFrame, applications: DataFrame, sites: DataFrame,
-                keep_empty: bool = False) -> DataFrame:
+def _applications_by(listings: DataFrame, per_listing: DataFrame, key: str, distinct_ids: bool) -> DataFrame:
+    """Application rows per ``key`` of the listings; with ``distinct_ids`` a listing id repeated
+    under the same key counts its applications once."""
+    ids = listings.select("id_apto", key)
+    if distinct_ids:
+        ids = ids.distinct()
+    return ids.join(per_listing, "id_apto").groupBy(key).agg(F.sum("n_apps").cast("bigint").alias("_apps"))
+
+
+def site_report(enriched: DataFrame, per_listing: DataFrame, sites: DataFrame,
+                keep_empty: bool = False, distinct_ids: bool = False) -> DataFrame:
     """Per site: mean rent, listings, applications and mean rooms of its nearest listings.
 
-    By default a site without listings or without applications is absent, as in the original
-    report; ``keep_empty`` reports it with zero counts and null means.
+    ``per_listing`` holds application rows per listing (``counts_per_listing``).  By default
+    a site without listings or without applications is absent, as in the original report;
+    ``keep_empty`` reports it with zero counts and null means.  Means weigh each listing once.
     """
-    measures = _site_measures(enriched, counts_per_listing(applications))
+    located = enriched.where(F.col(SITE).isNotNull())
+    measures = (located.groupBy(F.col(SITE).alias("nombre"))
+                .agg(F.round(F.avg("precio"), 1).alias("avg_precio_apto"),
+                     F.count(F.lit(1)).alias("num_aptos"),
+                     F.round(F.avg("cant_h"), 1).alias("promedio_habitacion_X_universidad")))
+    apps = _applications_by(located, per_listing, SITE, distinct_ids).withColumnRenamed(SITE, "nombre")
+    measures = (measures.join(apps, "nombre", "left")
+                .withColumn("num_postulaciones_X_universidad", F.coalesce(F.col("_apps"), F.lit(0).cast("bigint"))))
     points = sites.select("nombre", format_point(F.col("lat"), F.col("lon")).alias("coord"))
     if keep_empty:
         report = (points.join(measures, "nombre", "left")
@@ -75,12 +82,13 @@ def site_supply(enriched: DataFrame) -> DataFrame:
 BAND_REPORT_COLUMNS = ["rango_precio", "num_postulaciones_X_precio", "promedio_habitacion_X_rango_precio"]
 
 
-def price_band_report(banded: DataFrame, applications: DataFrame) -> DataFrame:
+def price_band_report(banded: DataFrame, per_listing: DataFrame, distinct_ids: bool = False) -> DataFrame:
     """Per band with applications: application rows and mean rooms (1 decimal)."""
-    return (banded.join(counts_per_listing(applications), "id_apto", "left")
-            .groupBy("rango_precio")
-            .agg(F.coalesce(F.sum("n_apps"), F.lit(0)).cast("bigint").alias("num_postulaciones_X_precio"),
-                 F.round(F.avg("cant_h"), 1).alias("promedio_habitacion_X_rango_precio"))
+    rooms = banded.groupBy("rango_precio").agg(
+        F.round(F.avg("cant_h"), 1).alias("promedio_habitacion_X_rango_precio"))
+    apps = _applications_by(banded, per_listing, "rango_precio", distinct_ids)
+    return (rooms.join(apps, "rango_precio")
+            .withColumnRenamed("_apps", "num_postulaciones_X_precio")
             .where(F.col("num_postulaciones_X_precio") > 0)
             .select(*BAND_REPORT_COLUMNS))
 

@@ -55,13 +55,13 @@ def price_bands_monotone(spark: SparkSession, root: str) -> DataFrame:
 def site_report(spark: SparkSession, root: str) -> DataFrame:
     """Per campus: mean rent, listings, applications and mean rooms of its nearest listings."""
     m = Market(spark, root)
-    return rep.site_report(m.enriched, m.applications, m.sites)
+    return rep.site_report(m.enriched, rep.counts_per_listing(m.applications), m.sites)
 
 
 def site_report_with_empty_sites(spark: SparkSession, root: str) -> DataFrame:
     """The site report keeping every campus, zeros where nothing falls."""
     m = Market(spark, root)
-    return rep.site_report(m.enriched, m.applications, m.sites, keep_empty=True)
+    return rep.site_report(m.enriched, rep.counts_per_listing(m.applications), m.sites, keep_empty=True)
 
 
 def site_supply(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def site_supply(spark: SparkSession, root: str) -> DataFrame:
 def price_band_report(spark: SparkSession, root: str) -> DataFrame:
     """Per price band: applications received and mean rooms."""
     m = Market(spark, root)
-    return rep.price_band_report(m.banded(), m.applications)
+    return rep.price_band_report(m.banded(), rep.counts_per_listing(m.applications))
 
 
 def occupation_counts(spark: SparkSession, root: str) -> DataFrame:
