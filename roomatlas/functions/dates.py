@@ -14,4 +14,6 @@ FECHA_PATTERN = (r"^(\d{4}-\d{1,2}-\d{1,2})"
 def parse_fecha(text: Column) -> Column:
     """The calendar date written in ``text``, or null when it names none (e.g. 2024-02-30)."""
     ymd = F.regexp_extract(text, FECHA_PATTERN, 1)
-    return F.when(ymd != "", F.try_to_date(ymd, "yyyy-M-d"))
+    # Spark's own date cast reads y-m-d with unpadded fields and returns null for impossible
+    # dates, without the cost of a pattern formatter.
+    return F.when(ymd != "", ymd.try_cast("date"))

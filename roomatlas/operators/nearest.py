@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomatlas.functions.geo import REPORT_RADIUS_KM, Metric, cube_cell, neighbour_cells, report_km
+from roomatlas.operators.partitioning import spread
 
 # Largest site table sent to every task as one array (about 40 bytes per site).
 BROADCAST_SITES_LIMIT = 50_000
@@ -29,7 +30,7 @@ def nearest_site(located: DataFrame, sites: DataFrame,
     ``lon``.  With no site at all both new columns are null.
     """
     if sites.count() <= broadcast_limit:
-        return _nearest_by_array(located, sites)
+        return _nearest_by_array(spread(located), sites)
     return _nearest_by_grid(located, sites)
 
 
