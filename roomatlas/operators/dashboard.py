@@ -16,15 +16,16 @@ def _cheapest(site_report: DataFrame, descending: bool) -> DataFrame:
     return priced.agg(best.alias("_best"))
 
 
-def dashboard_metrics(listings: DataFrame, applications: DataFrame, users: DataFrame,
+def dashboard_metrics(listings: DataFrame, application_rows: DataFrame, users: DataFrame,
                       radius_counts: DataFrame, site_report: DataFrame, occupation_counts: DataFrame,
                       band_report: DataFrame) -> DataFrame:
     """One row of market totals, 2 km counts, site price extremes and band and occupation
-    figures.  Every part is a one-row aggregate, so the final cross joins are of single rows.
-    A missing figure is null."""
+    figures.  ``application_rows`` is a one-row table with ``num_postu``, the application row
+    count, which the report pass has already counted.  Every part is a one-row aggregate, so
+    the final cross joins are of single rows.  A missing figure is null."""
     totals = listings.agg(F.count(F.lit(1)).alias("num_aptos"),
                           F.count_if(F.col("hab_disponibles") > 2).alias("aptos_over_2_hab_dispo"))
-    apps = applications.agg(F.count(F.lit(1)).alias("num_postu"))
+    apps = application_rows.select("num_postu")
     landlords = users.agg(F.count_if(role_is(F.col("rol"), "arrendador")).alias("arrendadores"))
     # One entry per site: the site table's size is checked before the radius join broadcasts it.
     near = radius_counts.agg(F.map_from_entries(F.collect_list(F.struct("nombre", "aptos_cerca"))).alias("aptos_cerca"))

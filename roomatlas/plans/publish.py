@@ -22,7 +22,8 @@ REPORT_FILES = {"ocupacionCount": "occupation_counts", "universidades": "site_re
 
 
 def three_reports(m: Market) -> dict[str, DataFrame]:
-    """occupation_counts, site_report and price_band_report from one pass over applications.
+    """occupation_counts, site_report, price_band_report and the application row count
+    (``application_rows``) from one pass over applications.
 
     Applications are reduced once to rows per (listing, occupation) and checkpointed; the
     occupation report sums that over listings and the listing reports over occupations.  The
@@ -36,6 +37,7 @@ def three_reports(m: Market) -> dict[str, DataFrame]:
     per_listing = by_listing_occupation.groupBy("id_apto").agg(F.sum("n_apps").alias("n_apps"))
     enriched = bands.with_price_band(m.enriched).checkpoint()
     return {
+        "application_rows": per_listing.agg(F.coalesce(F.sum("n_apps"), F.lit(0)).cast("bigint").alias("num_postu")),
         "occupation_counts": occupation,
         "site_report": rep.site_report(enriched, per_listing, m.sites),
         "price_band_report": rep.price_band_report(enriched, per_listing),
@@ -74,7 +76,7 @@ def dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
     m = Market(spark, root)
     reports = three_reports(m)
     near = radius.radius_counts(m.located, m.sites, radius.SEARCH_RADIUS_M, GEOGRAPHIC)
-    return dashboard.dashboard_metrics(m.listings, m.applications, m.users, near, reports["site_report"],
+    return dashboard.dashboard_metrics(m.listings, reports["application_rows"], m.users, near, reports["site_report"],
                                        reports["occupation_counts"], reports["price_band_report"])
 
 

@@ -51,7 +51,7 @@ JOBS = {
     "register_applicants": changes.register_applicants, "append_applications": changes.append_applications,
     "intake_submissions": changes.intake_submissions, "delete_users_cascade": changes.delete_users_cascade,
     "delete_listings": changes.delete_listings, "format_site_report": publish.format_site_report,
-    "publish_reports": publish.publish_reports,
+    "publish_reports": publish.publish_reports, "dashboard_metrics": publish.dashboard_metrics,
     "stream_site_application_counts": streams.stream_site_application_counts,
     "stream_daily_applications": streams.stream_daily_applications,
     "stream_availability_updates": streams.stream_availability_updates,
