@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomatlas.operators.ordinals import running_total
+from roomatlas.operators.ordinals import SINGLE_TASK_LIMIT, running_total
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -20,12 +20,17 @@ ECONOMICO, MEDIO, COSTOSO = "economico", "medio", "costoso"
 APPROX_RANK_ERROR = 0.001
 
 
-def discrete_quantiles(df: DataFrame, column: str, probs: dict[str, float] = QUARTILES) -> DataFrame:
-    """One row: each named quantile of the non-null ``column`` values and their count ``n``."""
+def discrete_quantiles(df: DataFrame, column: str, probs: dict[str, float] = QUARTILES,
+                       single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+    """One row: each named quantile of the non-null ``column`` values and their count ``n``.
+
+    The running total over distinct values runs in one task only while their number is
+    within ``single_task_limit``.
+    """
     values = df.where(F.col(column).isNotNull())
     hist = values.groupBy(column).agg(F.count(F.lit(1)).alias("_w"))
     total = hist.agg(F.coalesce(F.sum("_w"), F.lit(0)).cast("bigint").alias("n"))
-    cum = running_total(hist, [column], "_w").crossJoin(F.broadcast(total))
+    cum = running_total(hist, [column], "_w", single_task_limit=single_task_limit).crossJoin(F.broadcast(total))
     picks = [F.min(F.when(F.col("_cum") >= F.lit(p) * F.col("n"), F.col(column))).alias(name)
              for name, p in probs.items()]
     quantiles = cum.agg(*picks)
