@@ -47,10 +47,11 @@ class BatchTable:
 
     def read(self, schema: T.StructType) -> DataFrame:
         """All batches; ``batch`` is the batch id.  Empty when nothing was written."""
+        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
         try:
-            return self.spark.read.schema(schema.add("batch", T.LongType())).parquet(self.root)
+            return self.spark.read.schema(with_batch).parquet(self.root)
         except AnalysisException:
-            return self.spark.createDataFrame([], schema.add("batch", T.LongType()))
+            return self.spark.createDataFrame([], with_batch)
 
     def latest_per_key(self, schema: T.StructType, keys: list[str]) -> DataFrame:
         """For each key, the row written by the greatest batch id."""
