@@ -45,64 +45,104 @@ def _point(text: Column) -> tuple[Column, Column]:
     return _double(p["x"]), _double(p["y"])
 
 
-def _elements(bodies: DataFrame, endpoint: str, nested: bool) -> tuple[DataFrame, DataFrame]:
-    """(element rows with body_id, pos and raw text; quarantined bodies with a reason)."""
+def parse_bodies(bodies: DataFrame, endpoint: str) -> DataFrame:
+    """The endpoint's bodies as (body_id, fetched_at, _arr): the raw texts of the rows, or a
+    null ``_arr`` when the body is not a valid response."""
     raw = F.from_json(F.col("body"), _RAW_ARRAY)
     rows = bodies.where(F.col("endpoint") == endpoint).select("body_id", "fetched_at", raw.alias("_arr"))
-    if nested:
+    if endpoint == APPLICATIONS_ENDPOINT:
         # The first element holds the rows; later elements describe columns and are ignored.
         first = F.when(F.size("_arr") == 0, F.array()).otherwise(F.from_json(F.col("_arr")[0], _RAW_ARRAY))
         rows = rows.withColumn("_arr", F.when(F.col("_arr").isNotNull(), first))
-        bad_reason = "not_an_array_of_rows"
-    else:
-        bad_reason = "not_a_json_array"
-    quarantine = rows.where(F.col("_arr").isNull()).select(
-        "body_id", F.lit(endpoint).alias("endpoint"), F.lit(bad_reason).alias("reason"))
-    elements = rows.where(F.col("_arr").isNotNull()).select(
+    return rows
+
+
+def _reason(endpoint: str) -> str:
+    return "not_an_array_of_rows" if endpoint == APPLICATIONS_ENDPOINT else "not_a_json_array"
+
+
+def quarantined(parsed: DataFrame, endpoint: str) -> DataFrame:
+    """(body_id, endpoint, reason) of the bodies that are not valid responses."""
+    return parsed.where(F.col("_arr").isNull()).select(
+        "body_id", F.lit(endpoint).alias("endpoint"), F.lit(_reason(endpoint)).alias("reason"))
+
+
+def latest_valid_body(bodies: DataFrame, endpoint: str) -> DataFrame:
+    """The raw row of the endpoint's newest valid body (greatest fetched_at, then body_id).
+
+    Validity needs one parse of every body; the chosen body is then picked from the raw
+    rows, so only its records are parsed afterwards.
+    """
+    valid = parse_bodies(bodies, endpoint).where(F.col("_arr").isNotNull())
+    newest = valid.agg(F.max(F.struct("fetched_at", "body_id")).alias("_m")).select(
+        F.col("_m.body_id").alias("body_id"))
+    return bodies.where(F.col("endpoint") == endpoint).join(F.broadcast(newest), "body_id", "left_semi")
+
+
+def _listing_fields(el: Column) -> list[Column]:
+    r = F.from_json(el, LISTING_RECORD)
+    lat, lon = _point(r["coord"])
+    return [_integer(r["id_apto"], "bigint").alias("id_apto"), r["link"].alias("link"),
+            _integer(r["precio"], "int").alias("precio"), _integer(r["cant_h"], "int").alias("cant_h"),
+            lat.alias("lat"), lon.alias("lon"),
+            _integer(r["hab_disponibles"], "int").alias("hab_disponibles"),
+            _integer(r["id_arrendador"], "bigint").alias("id_arrendador")]
+
+
+def _application_fields(el: Column) -> list[Column]:
+    r = F.from_json(el, APPLICATION_RECORD)
+    return [_integer(r["id_apto"], "bigint").alias("id_apto"), r["cc_postulado"].alias("cc_postulado"),
+            parse_fecha(r["fecha"]).alias("fecha"), r["ocupacion"].alias("ocupacion"),
+            r["interes"].alias("interes"), r["estado"].alias("estado")]
+
+
+def _site_fields(el: Column) -> list[Column]:
+    r = F.from_json(el, SITE_RECORD)
+    lat, lon = _point(r["coord"])
+    return [r["nombre"].alias("nombre"), lat.alias("lat"), lon.alias("lon")]
+
+
+FIELDS = {LISTINGS_ENDPOINT: _listing_fields, APPLICATIONS_ENDPOINT: _application_fields,
+          SITES_ENDPOINT: _site_fields}
+
+
+def records(parsed: DataFrame, endpoint: str) -> DataFrame:
+    """One row per record of the valid bodies of ``parse_bodies`` output."""
+    elements = parsed.where(F.col("_arr").isNotNull()).select(
         "body_id", "fetched_at", F.posexplode("_arr").alias("pos", "_el"))
-    return elements, quarantine
+    return elements.select("body_id", "fetched_at", "pos", *FIELDS[endpoint](F.col("_el")))
+
+
+def records_and_quarantine(bodies: DataFrame, endpoint: str) -> DataFrame:
+    """Records and quarantined bodies in one pass over the bodies.
+
+    An invalid body becomes a single row with ``reason`` set and null fields; a record has a
+    null ``reason``.  Writing this once, split on ``reason``, parses every body once.
+    """
+    parsed = parse_bodies(bodies, endpoint)
+    items = F.when(F.col("_arr").isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.col("_arr"))
+    exploded = parsed.select("body_id", "fetched_at", F.col("_arr").isNull().alias("_bad"),
+                             F.posexplode(items).alias("pos", "_el"))
+    return exploded.select("body_id", "fetched_at", "pos",
+                           F.when(F.col("_bad"), F.lit(_reason(endpoint))).alias("reason"),
+                           *FIELDS[endpoint](F.col("_el")))
+
+
+def _responses(bodies: DataFrame, endpoint: str) -> tuple[DataFrame, DataFrame]:
+    parsed = parse_bodies(bodies, endpoint)
+    return records(parsed, endpoint), quarantined(parsed, endpoint)
 
 
 def listing_responses(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(one row per listing record of every valid body, quarantined bodies)."""
-    elements, quarantine = _elements(bodies, LISTINGS_ENDPOINT, nested=False)
-    r = F.from_json(F.col("_el"), LISTING_RECORD)
-    lat, lon = _point(r["coord"])
-    out = elements.select(
-        "body_id", "fetched_at", "pos",
-        _integer(r["id_apto"], "bigint").alias("id_apto"), r["link"].alias("link"),
-        _integer(r["precio"], "int").alias("precio"), _integer(r["cant_h"], "int").alias("cant_h"),
-        lat.alias("lat"), lon.alias("lon"),
-        _integer(r["hab_disponibles"], "int").alias("hab_disponibles"),
-        _integer(r["id_arrendador"], "bigint").alias("id_arrendador"))
-    return out, quarantine
+    return _responses(bodies, LISTINGS_ENDPOINT)
 
 
 def application_responses(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(one row per application of every valid envelope, quarantined bodies)."""
-    elements, quarantine = _elements(bodies, APPLICATIONS_ENDPOINT, nested=True)
-    r = F.from_json(F.col("_el"), APPLICATION_RECORD)
-    out = elements.select(
-        "body_id", "fetched_at", "pos",
-        _integer(r["id_apto"], "bigint").alias("id_apto"), r["cc_postulado"].alias("cc_postulado"),
-        parse_fecha(r["fecha"]).alias("fecha"), r["ocupacion"].alias("ocupacion"),
-        r["interes"].alias("interes"), r["estado"].alias("estado"))
-    return out, quarantine
+    return _responses(bodies, APPLICATIONS_ENDPOINT)
 
 
 def site_responses(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(one row per site record of every valid body, quarantined bodies)."""
-    elements, quarantine = _elements(bodies, SITES_ENDPOINT, nested=False)
-    r = F.from_json(F.col("_el"), SITE_RECORD)
-    lat, lon = _point(r["coord"])
-    out = elements.select("body_id", "fetched_at", "pos", r["nombre"].alias("nombre"),
-                          lat.alias("lat"), lon.alias("lon"))
-    return out, quarantine
-
-
-def latest_valid(parsed: DataFrame, quarantine: DataFrame, bodies: DataFrame, endpoint: str) -> DataFrame:
-    """Rows of the endpoint's newest valid body (greatest fetched_at, then body_id)."""
-    valid = (bodies.where(F.col("endpoint") == endpoint).select("body_id", "fetched_at")
-             .join(quarantine.select("body_id"), "body_id", "left_anti"))
-    newest = valid.agg(F.max(F.struct("fetched_at", "body_id")).alias("_m")).select(F.col("_m.body_id").alias("body_id"))
-    return parsed.join(F.broadcast(newest), "body_id", "left_semi")
+    return _responses(bodies, SITES_ENDPOINT)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,24 +41,39 @@ def stream_site_application_counts(spark: SparkSession, root: str, out: str | No
                                    stream_folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Live application counts per campus as applications arrive.
 
-    The listing-to-site assignment is computed once and written as the static side of a
-    stream-static join; the counts per site live in the streaming state store and every
-    trigger emits the sites it updated.
+    The listing-to-site assignment is computed once and written beside the output.  Each
+    micro-batch is first reduced to rows per listing with partial aggregation, so a listing
+    that draws a third of all applications costs one row per task before any join; the
+    per-site sums are then added to the previous totals, which are versioned by batch id.
+    Every trigger writes the sites it updated.
     """
     out = out or new_output_dir(spark, "stream_site_application_counts")
-    m = Market(spark, root)
     sites_path = f"{out}/listing_sites"
     try:
         assignment = spark.read.parquet(sites_path)
-    except Exception:
-        write_new(m.enriched.where(F.col(SITE).isNotNull()).select("id_apto", F.col(SITE).alias("nombre")),
-                  sites_path)
+    except AnalysisException:
+        enriched = Market(spark, root).enriched
+        write_new(enriched.where(F.col(SITE).isNotNull()).select("id_apto", F.col(SITE).alias("nombre")), sites_path)
         assignment = spark.read.parquet(sites_path)
-    apps = _source(spark, root, "applications", APPLICATIONS, stream_folder, max_files).select("id_apto")
-    counts = apps.join(assignment, "id_apto").groupBy("nombre").agg(F.count(F.lit(1)).alias("num_postulaciones"))
+    totals = VersionedTables(spark, f"{out}/state")
     updates = BatchTable(spark, f"{out}/updates")
-    run_available(counts, f"{out}/_checkpoint", lambda df, i: updates.write(df, i), "update")
-    return updates.latest_per_key(_COUNTS, ["nombre"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        per_site = (batch.groupBy("id_apto").agg(F.count(F.lit(1)).alias("n"))
+                    .join(assignment, "id_apto")
+                    .groupBy("nombre").agg(F.sum("n").cast("bigint").alias("num_postulaciones")))
+        prev = totals.latest(before=batch_id)
+        current = per_site if prev is None else (
+            totals.read("counts", prev).unionByName(per_site)
+            .groupBy("nombre").agg(F.sum("num_postulaciones").cast("bigint").alias("num_postulaciones")))
+        totals.commit({"counts": current}, batch_id)
+        updated = totals.read("counts", batch_id).join(per_site.select("nombre"), "nombre", "left_semi")
+        updates.write(updated, batch_id)
+
+    apps = _source(spark, root, "applications", APPLICATIONS, stream_folder, max_files).select("id_apto")
+    run_available(apps, f"{out}/_checkpoint", apply)
+    latest = totals.latest()
+    return spark.createDataFrame([], _COUNTS) if latest is None else totals.read("counts", latest)
 
 
 def stream_daily_applications(spark: SparkSession, root: str, out: str | None = None,

@@ -51,14 +51,24 @@ def test_application_envelopes_drop_column_descriptors(spark):
 
 
 def test_latest_valid_body_wins(spark):
+    # Made-up responses: the newest one is cut off, so the one before it is used.
     bodies = _bodies(spark, [(1, "/universidades", '[{"nombre":"A","coord":{"x":1,"y":2}}]'),
                              (2, "/universidades", '[{"nombre":"B","coord":{"x":1,"y":2}}]'),
                              (3, "/universidades", '[{"nombre":"C"')])
-    parsed, quarantine = responses.site_responses(bodies)
-    latest = responses.latest_valid(parsed, quarantine, bodies, "/universidades")
+    chosen = responses.latest_valid_body(bodies, "/universidades")
+    latest = responses.records(responses.parse_bodies(chosen, "/universidades"), "/universidades")
     assert [r["nombre"] for r in latest.collect()] == ["B"]
 
 
+def test_records_and_quarantine_in_one_frame(spark):
+    # Made-up responses; body 2 is cut off on purpose.
+    bodies = _bodies(spark, [(1, "/universidades", '[{"nombre":"A"},{"nombre":"B"}]'),
+                             (2, "/universidades", '[{"nombre":"C"'), (3, "/universidades", "[]")])
+    got = sorted((r["body_id"], r["pos"], r["reason"], r["nombre"])
+                 for r in responses.records_and_quarantine(bodies, "/universidades").collect())
+    assert got == [(1, 0, None, "A"), (1, 1, None, "B"), (2, 0, "not_a_json_array", None)]
+
+
 def test_user_file_round_trip_keeps_text_exactly(spark):
     # Made-up users and passwords for the test.
     rows = [("1", " Ana ", "a,b@test.invalid", "secret1", "300", "arrendador\r"),
