@@ -36,3 +36,21 @@ def vacant_listings(listings: DataFrame) -> DataFrame:
 
 def has_free_rooms(df: DataFrame) -> "F.Column":
     return F.col("hab_disponibles") > 0
+
+
+def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep, order and rename columns in one projection: ``{source: target}``."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def listings_by_landlord(listings: DataFrame, owners: DataFrame) -> DataFrame:
+    """All listings, located or not, whose ``id_arrendador`` is in ``owners`` (same column)."""
+    return listings.join(owners.select("id_arrendador").distinct(), "id_arrendador", "left_semi")
+
+
+def listing_applications(listings: DataFrame, applications: DataFrame) -> DataFrame:
+    """Inner equi-join of applications to listings on ``id_apto``, one key column kept.
+
+    Applications to unknown listings drop out; a listing appears once per application.
+    """
+    return listings.join(applications, "id_apto", "inner")

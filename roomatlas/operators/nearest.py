@@ -114,3 +114,13 @@ def distance_matrix(located: DataFrame, sites: DataFrame,
     return (located.select("id_apto", "lat", "lon").crossJoin(s)
             .select("nombre", "id_apto",
                     report_km(F.col("s_lat"), F.col("s_lon"), F.col("lat"), F.col("lon")).alias("distance_km")))
+
+
+def distance_matrix_wide(distances: DataFrame, site_names: list[str]) -> DataFrame:
+    """The long distance matrix pivoted to one row per listing and one column per site.
+
+    ``site_names`` are the pivot values, given explicitly so Spark plans the pivot as one
+    aggregation without first collecting the distinct names; they are the site table's
+    names, whose count the caller has checked.
+    """
+    return distances.groupBy("id_apto").pivot("nombre", site_names).agg(F.first("distance_km"))

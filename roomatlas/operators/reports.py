@@ -196,3 +196,16 @@ def approx_distinct_applicants_by_site(enriched: DataFrame, applications: DataFr
     return (sketches.join(enriched.where(F.col(SITE).isNotNull()).select("id_apto", SITE), "id_apto")
             .groupBy(F.col(SITE).alias("nombre"))
             .agg(F.hll_sketch_estimate(F.hll_union_agg("_sk", True)).alias("applicants")))
+
+
+def site_band_mix(enriched_banded: DataFrame, per_listing: DataFrame) -> DataFrame:
+    """Per (site, price band): listings, applications and mean rent of the site's listings.
+
+    Shows where each campus's supply sits on the price scale and where its demand goes.
+    """
+    return (enriched_banded.where(F.col(SITE).isNotNull())
+            .join(per_listing, "id_apto", "left")
+            .groupBy(F.col(SITE).alias("nombre"), "rango_precio")
+            .agg(F.count(F.lit(1)).alias("num_aptos"),
+                 F.coalesce(F.sum("n_apps"), F.lit(0)).cast("bigint").alias("num_postulaciones"),
+                 F.round(F.avg("precio"), 1).alias("avg_precio_apto")))

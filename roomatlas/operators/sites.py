@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomatlas.functions.geo import parse_point
+from roomatlas.functions.text import ci_key
 
 
 def site_points(campuses: DataFrame) -> DataFrame:
@@ -24,3 +25,14 @@ def sites(campuses: DataFrame) -> DataFrame:
     return (campuses.select("nombre", lat.alias("lat"), lon.alias("lon"))
             .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
             .distinct())
+
+
+def site_coordinates(campuses: DataFrame, names: DataFrame) -> DataFrame:
+    """The parsed point of each requested site name (column ``nombre`` of ``names``).
+
+    Names match ignoring letter case and trailing spaces, the rule of the site service;
+    every stored row whose name matches is returned, with the requested name beside it.
+    """
+    probes = names.select(F.col("nombre").alias("requested"), ci_key(F.col("nombre")).alias("_k")).distinct()
+    catalogue = sites(campuses).withColumn("_k", ci_key(F.col("nombre")))
+    return probes.join(catalogue, "_k").select("requested", "nombre", "lat", "lon")

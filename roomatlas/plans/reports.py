@@ -138,3 +138,9 @@ def approx_distinct_applicants_by_site(spark: SparkSession, root: str) -> DataFr
     """Estimated distinct applicants per campus."""
     m = Market(spark, root)
     return rep.approx_distinct_applicants_by_site(m.enriched, m.applications)
+
+
+def site_band_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per campus and price band: nearest listings, their applications and mean rent."""
+    m = Market(spark, root)
+    return rep.site_band_mix(bands.with_price_band(m.enriched), rep.counts_per_listing(m.applications))

@@ -17,7 +17,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Snapshot:
-    """The tables of one snapshot folder, read lazily with declared schemas."""
+    """The tables of one snapshot folder, read lazily with declared schemas.
+
+    Subclasses change where a table comes from by overriding ``table``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -20,6 +20,7 @@ JOBS = {
     "price_bands_monotone": reports.price_bands_monotone, "site_report": reports.site_report,
     "site_report_with_empty_sites": reports.site_report_with_empty_sites, "site_supply": reports.site_supply,
     "price_band_report": reports.price_band_report, "occupation_counts": reports.occupation_counts,
+    "site_band_mix": reports.site_band_mix,
     "site_demand_by_occupation": reports.site_demand_by_occupation,
     "band_interest_mix": reports.band_interest_mix,
     "daily_applications_by_site": reports.daily_applications_by_site,
