@@ -30,20 +30,18 @@ def discrete_quantiles(df: DataFrame, column: str, probs: dict[str, float] = QUA
     values = df.where(F.col(column).isNotNull())
     hist = values.groupBy(column).agg(F.count(F.lit(1)).alias("_w"))
     total = hist.agg(F.coalesce(F.sum("_w"), F.lit(0)).cast("bigint").alias("n"))
-    cum = running_total(hist, [column], "_w", single_task_limit=single_task_limit).crossJoin(F.broadcast(total))
-    picks = [F.min(F.when(F.col("_cum") >= F.lit(p) * F.col("n"), F.col(column))).alias(name)
-             for name, p in probs.items()]
-    quantiles = cum.agg(*picks)
-    return quantiles.crossJoin(total)
+    n = total.select("n").scalar()
+    cum = running_total(hist, [column], "_w", single_task_limit=single_task_limit)
+    picks = [F.min(F.when(F.col("_cum") >= F.lit(p) * n, F.col(column))).alias(name) for name, p in probs.items()]
+    return cum.agg(*picks).select(*probs, n.alias("n"))
 
 
 def price_quartiles(located: DataFrame) -> DataFrame:
     """q1, median, q3 (int), mean_precio and n over the non-null prices of located listings."""
     q = discrete_quantiles(located, "precio")
-    mean = located.agg(F.avg("precio").alias("mean_precio"))
-    return q.crossJoin(mean).select(
-        F.col("q1").cast("int"), F.col("median").cast("int"), F.col("q3").cast("int"),
-        "mean_precio", "n")
+    mean = located.agg(F.avg("precio")).scalar()
+    return q.select(F.col("q1").cast("int"), F.col("median").cast("int"), F.col("q3").cast("int"),
+                    mean.alias("mean_precio"), "n")
 
 
 def approx_price_quartiles(located: DataFrame, rank_error: float = APPROX_RANK_ERROR) -> DataFrame:
@@ -81,8 +79,10 @@ def band_expr(precio: Column, q1: Column, q3: Column, edges: str = "reference")
 
 
 def with_price_band(located: DataFrame, edges: str = "reference") -> DataFrame:
-    """``located`` plus ``rango_precio``; the one-row quartile table is broadcast to the scan."""
-    q = discrete_quantiles(located, "precio").select(F.col("q1").alias("_q1"), F.col("q3").alias("_q3"))
-    return (located.crossJoin(F.broadcast(q))
-            .withColumn("rango_precio", band_expr(F.col("precio"), F.col("_q1"), F.col("_q3"), edges))
-            .drop("_q1", "_q3"))
+    """``located`` plus ``rango_precio``.
+
+    Q1 and Q3 enter as one scalar subquery: Spark computes the quartiles once and the band
+    test runs inside the scan's generated code.
+    """
+    q = discrete_quantiles(located, "precio").select(F.struct("q1", "q3")).scalar()
+    return located.withColumn("rango_precio", band_expr(F.col("precio"), q["q1"], q["q3"], edges))

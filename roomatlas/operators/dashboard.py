@@ -13,7 +13,7 @@ def _cheapest(site_report: DataFrame, descending: bool) -> DataFrame:
     priced = site_report.where(F.col("avg_precio_apto").isNotNull())
     key = F.struct((-F.col("avg_precio_apto")) if descending else F.col("avg_precio_apto"), F.col("nombre"))
     best = F.min_by(F.struct(F.col("nombre"), F.col("avg_precio_apto").alias("Minimo_Precio_Apto")), key)
-    return priced.agg(best.alias("_best"))
+    return priced.agg(best)
 
 
 def dashboard_metrics(listings: DataFrame, application_rows: DataFrame, users: DataFrame,
@@ -21,40 +21,36 @@ def dashboard_metrics(listings: DataFrame, application_rows: DataFrame, users: D
                       band_report: DataFrame) -> DataFrame:
     """One row of market totals, 2 km counts, site price extremes and band and occupation
     figures.  ``application_rows`` is a one-row table with ``num_postu``, the application row
-    count, which the report pass has already counted.  Every part is a one-row aggregate, so
-    the final cross joins are of single rows.  A missing figure is null."""
+    count, which the report pass has already counted.  A missing figure is null."""
     totals = listings.agg(F.count(F.lit(1)).alias("num_aptos"),
                           F.count_if(F.col("hab_disponibles") > 2).alias("aptos_over_2_hab_dispo"))
-    apps = application_rows.select("num_postu")
-    landlords = users.agg(F.count_if(role_is(F.col("rol"), "arrendador")).alias("arrendadores"))
-    # One entry per site: the site table's size is checked before the radius join broadcasts it.
-    near = radius_counts.agg(F.map_from_entries(F.collect_list(F.struct("nombre", "aptos_cerca"))).alias("aptos_cerca"))
-    mean_of_means = site_report.agg(F.round(F.avg("avg_precio_apto"), 1).alias("promedio_apto"))
-    cheap = _cheapest(site_report, False).select(F.col("_best").alias("universidad_barata"))
-    dear = _cheapest(site_report, True).select(F.col("_best").alias("universidad_cara"))
 
     def occ(name: str):
         return F.sum(F.when(role_is(F.col("ocupacion"), name), F.col("count"))).cast("bigint")
 
-    occupations = occupation_counts.agg(occ("Estudiante").alias("post_student"), occ("Docente").alias("post_profe"))
-
     def band(name: str, measure: str):
         return F.max(F.when(F.col("rango_precio") == name, F.col(measure)))
 
-    bands = band_report.agg(
-        band(ECONOMICO, "num_postulaciones_X_precio").cast("bigint").alias("postu_barato"),
-        band(MEDIO, "num_postulaciones_X_precio").cast("bigint").alias("postu_medio"),
-        band(COSTOSO, "num_postulaciones_X_precio").cast("bigint").alias("postu_caro"),
-        band(ECONOMICO, "promedio_habitacion_X_rango_precio").alias("habitacion_barato"),
-        band(MEDIO, "promedio_habitacion_X_rango_precio").alias("habitacion_medio"),
-        band(COSTOSO, "promedio_habitacion_X_rango_precio").alias("habitacion_caro"))
-    row = totals
-    for part in (apps, landlords, near, mean_of_means, cheap, dear, occupations, bands):
-        row = row.crossJoin(part)
-    return row.select("num_aptos", "num_postu", "aptos_over_2_hab_dispo", "arrendadores", "aptos_cerca",
-                      "promedio_apto", "universidad_barata", "universidad_cara", "post_student", "post_profe",
-                      "postu_barato", "postu_medio", "postu_caro", "habitacion_barato", "habitacion_medio",
-                      "habitacion_caro")
+    # Every other figure is a one-row aggregate entering as a scalar subquery.
+    return totals.select(
+        "num_aptos",
+        application_rows.select("num_postu").scalar().alias("num_postu"),
+        "aptos_over_2_hab_dispo",
+        users.agg(F.count_if(role_is(F.col("rol"), "arrendador"))).scalar().alias("arrendadores"),
+        # One entry per site: the site table's size is checked before the radius join broadcasts it.
+        radius_counts.agg(F.map_from_entries(F.collect_list(F.struct("nombre", "aptos_cerca")))).scalar()
+        .alias("aptos_cerca"),
+        site_report.agg(F.round(F.avg("avg_precio_apto"), 1)).scalar().alias("promedio_apto"),
+        _cheapest(site_report, False).scalar().alias("universidad_barata"),
+        _cheapest(site_report, True).scalar().alias("universidad_cara"),
+        occupation_counts.agg(occ("Estudiante")).scalar().alias("post_student"),
+        occupation_counts.agg(occ("Docente")).scalar().alias("post_profe"),
+        band_report.agg(band(ECONOMICO, "num_postulaciones_X_precio").cast("bigint")).scalar().alias("postu_barato"),
+        band_report.agg(band(MEDIO, "num_postulaciones_X_precio").cast("bigint")).scalar().alias("postu_medio"),
+        band_report.agg(band(COSTOSO, "num_postulaciones_X_precio").cast("bigint")).scalar().alias("postu_caro"),
+        band_report.agg(band(ECONOMICO, "promedio_habitacion_X_rango_precio")).scalar().alias("habitacion_barato"),
+        band_report.agg(band(MEDIO, "promedio_habitacion_X_rango_precio")).scalar().alias("habitacion_medio"),
+        band_report.agg(band(COSTOSO, "promedio_habitacion_X_rango_precio")).scalar().alias("habitacion_caro"))
 
 
 def format_site_report(site_report: DataFrame) -> DataFrame:

@@ -35,12 +35,14 @@ def nearest_site(located: DataFrame, sites: DataFrame,
 
 
 def _nearest_by_array(located: DataFrame, sites: DataFrame) -> DataFrame:
-    catalogue = sites.agg(F.collect_list(F.struct("nombre", "lat", "lon")).alias("_sites"))
+    # The site table, checked small, becomes one array value: a scalar subquery computed once
+    # and shipped with every task, so the listings are never shuffled.
+    catalogue = sites.agg(F.collect_list(F.struct("nombre", "lat", "lon"))).scalar()
     lat, lon = F.col("lat"), F.col("lon")
     best = F.array_min(F.transform(
         "_sites",
         lambda s: F.struct(report_km(s["lat"], s["lon"], lat, lon).alias("km"), s["nombre"].alias("nombre"))))
-    return (located.crossJoin(F.broadcast(catalogue))
+    return (located.withColumn("_sites", catalogue)
             .withColumn("_best", best)
             .withColumn("nearest_university", F.col("_best.nombre"))
             .withColumn("dist_nearest_uni", F.col("_best.km"))
