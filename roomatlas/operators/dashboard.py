@@ -9,11 +9,16 @@ from roomatlas.functions.text import role_is
 from roomatlas.operators.bands import COSTOSO, ECONOMICO, MEDIO
 
 
-def _cheapest(site_report: DataFrame, descending: bool) -> DataFrame:
-    priced = site_report.where(F.col("avg_precio_apto").isNotNull())
-    key = F.struct((-F.col("avg_precio_apto")) if descending else F.col("avg_precio_apto"), F.col("nombre"))
-    best = F.min_by(F.struct(F.col("nombre"), F.col("avg_precio_apto").alias("Minimo_Precio_Apto")), key)
-    return priced.agg(best)
+def _site_extremes(site_report: DataFrame) -> DataFrame:
+    """One row: the unweighted mean of the site means and the cheapest and dearest site."""
+    priced = F.col("avg_precio_apto").isNotNull()
+    entry = F.struct(F.col("nombre"), F.col("avg_precio_apto").alias("Minimo_Precio_Apto"))
+    low = F.struct(F.col("avg_precio_apto"), F.col("nombre"))
+    high = F.struct(-F.col("avg_precio_apto"), F.col("nombre"))
+    return site_report.agg(F.struct(
+        F.round(F.avg("avg_precio_apto"), 1).alias("promedio_apto"),
+        F.min_by(F.when(priced, entry), F.when(priced, low)).alias("universidad_barata"),
+        F.min_by(F.when(priced, entry), F.when(priced, high)).alias("universidad_cara")))
 
 
 def dashboard_metrics(listings: DataFrame, application_rows: DataFrame, users: DataFrame,
@@ -21,7 +26,11 @@ def dashboard_metrics(listings: DataFrame, application_rows: DataFrame, users: D
                       band_report: DataFrame) -> DataFrame:
     """One row of market totals, 2 km counts, site price extremes and band and occupation
     figures.  ``application_rows`` is a one-row table with ``num_postu``, the application row
-    count, which the report pass has already counted.  A missing figure is null."""
+    count, which the report pass has already counted.  A missing figure is null.
+
+    Each source contributes one aggregate, entering as one scalar subquery whose fields are
+    read out, so every source is evaluated once.
+    """
     totals = listings.agg(F.count(F.lit(1)).alias("num_aptos"),
                           F.count_if(F.col("hab_disponibles") > 2).alias("aptos_over_2_hab_dispo"))
 
@@ -31,26 +40,29 @@ def dashboard_metrics(listings: DataFrame, application_rows: DataFrame, users: D
     def band(name: str, measure: str):
         return F.max(F.when(F.col("rango_precio") == name, F.col(measure)))
 
-    # Every other figure is a one-row aggregate entering as a scalar subquery.
-    return totals.select(
-        "num_aptos",
+    sites = _site_extremes(site_report).scalar()
+    occupations = occupation_counts.agg(F.struct(occ("Estudiante").alias("s"), occ("Docente").alias("p"))).scalar()
+    n, rooms = "num_postulaciones_X_precio", "promedio_habitacion_X_rango_precio"
+    bands = band_report.agg(F.struct(
+        band(ECONOMICO, n).cast("bigint").alias("pb"), band(MEDIO, n).cast("bigint").alias("pm"),
+        band(COSTOSO, n).cast("bigint").alias("pc"), band(ECONOMICO, rooms).alias("hb"),
+        band(MEDIO, rooms).alias("hm"), band(COSTOSO, rooms).alias("hc"))).scalar()
+    # One entry per site: the site table's size is checked before the radius join broadcasts it.
+    near = radius_counts.agg(F.map_from_entries(F.collect_list(F.struct("nombre", "aptos_cerca")))).scalar()
+    parts = totals.select(
+        "num_aptos", "aptos_over_2_hab_dispo",
         application_rows.select("num_postu").scalar().alias("num_postu"),
-        "aptos_over_2_hab_dispo",
         users.agg(F.count_if(role_is(F.col("rol"), "arrendador"))).scalar().alias("arrendadores"),
-        # One entry per site: the site table's size is checked before the radius join broadcasts it.
-        radius_counts.agg(F.map_from_entries(F.collect_list(F.struct("nombre", "aptos_cerca")))).scalar()
-        .alias("aptos_cerca"),
-        site_report.agg(F.round(F.avg("avg_precio_apto"), 1)).scalar().alias("promedio_apto"),
-        _cheapest(site_report, False).scalar().alias("universidad_barata"),
-        _cheapest(site_report, True).scalar().alias("universidad_cara"),
-        occupation_counts.agg(occ("Estudiante")).scalar().alias("post_student"),
-        occupation_counts.agg(occ("Docente")).scalar().alias("post_profe"),
-        band_report.agg(band(ECONOMICO, "num_postulaciones_X_precio").cast("bigint")).scalar().alias("postu_barato"),
-        band_report.agg(band(MEDIO, "num_postulaciones_X_precio").cast("bigint")).scalar().alias("postu_medio"),
-        band_report.agg(band(COSTOSO, "num_postulaciones_X_precio").cast("bigint")).scalar().alias("postu_caro"),
-        band_report.agg(band(ECONOMICO, "promedio_habitacion_X_rango_precio")).scalar().alias("habitacion_barato"),
-        band_report.agg(band(MEDIO, "promedio_habitacion_X_rango_precio")).scalar().alias("habitacion_medio"),
-        band_report.agg(band(COSTOSO, "promedio_habitacion_X_rango_precio")).scalar().alias("habitacion_caro"))
+        near.alias("aptos_cerca"), sites.alias("_sites"), occupations.alias("_occ"), bands.alias("_bands"))
+    return parts.select(
+        "num_aptos", "num_postu", "aptos_over_2_hab_dispo", "arrendadores", "aptos_cerca",
+        F.col("_sites.promedio_apto").alias("promedio_apto"),
+        F.col("_sites.universidad_barata").alias("universidad_barata"),
+        F.col("_sites.universidad_cara").alias("universidad_cara"),
+        F.col("_occ.s").alias("post_student"), F.col("_occ.p").alias("post_profe"),
+        F.col("_bands.pb").alias("postu_barato"), F.col("_bands.pm").alias("postu_medio"),
+        F.col("_bands.pc").alias("postu_caro"), F.col("_bands.hb").alias("habitacion_barato"),
+        F.col("_bands.hm").alias("habitacion_medio"), F.col("_bands.hc").alias("habitacion_caro"))
 
 
 def format_site_report(site_report: DataFrame) -> DataFrame:
