@@ -24,7 +24,7 @@ class Metric:
     """How a search measures distance: sphere radius in metres and axis order.
 
     ``geographic`` reads points as (latitude, longitude).  ``swapped`` reproduces the map
-    search of the original service, whose spatial function read the stored (latitude,
+    search of the listing platform, whose spatial function reads the stored (latitude,
     longitude) pair longitude first on a slightly smaller sphere.
     """
 

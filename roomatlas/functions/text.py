@@ -24,7 +24,7 @@ def role_is(rol: Column, role: str) -> Column:
 
 
 def integer_ref(text: Column) -> Column:
-    """A reference written as an integer, surrounding white space ignored; else null."""
+    """An identifier written as an integer, surrounding white space ignored; else null."""
     digits = F.regexp_extract(text, r"^\s*([+-]?\d+)\s*$", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 

@@ -59,14 +59,15 @@ def approx_price_quartiles(located: DataFrame, rank_error: float = APPROX_RANK_E
                     F.col("_q")[2].cast("int").alias("q3"), "n"))
 
 
-def band_expr(precio: Column, q1: Column, q3: Column, edges: str = "reference") -> Column:
+def band_expr(precio: Column, q1: Column, q3: Column, edges: str = "strict") -> Column:
     """The band of a price.
 
-    ``reference``: economico below Q1, medio strictly between Q1 and Q3, costoso otherwise, so a
-    price equal to Q1 and a null price are costoso.  ``monotone``: Q1 belongs to medio and a
+    ``strict``: economico below Q1, medio strictly between Q1 and Q3, costoso otherwise, so a
+    price equal to Q1 and a null price are costoso.  This is how the market's published
+    reports have always banded prices.  ``monotone``: Q1 belongs to medio and a
     null price gets no band.
     """
-    if edges == "reference":
+    if edges == "strict":
         return (F.when(precio < q1, ECONOMICO)
                 .when((precio > q1) & (precio < q3), MEDIO)
                 .otherwise(COSTOSO))
@@ -78,7 +79,7 @@ def band_expr(precio: Column, q1: Column, q3: Column, edges: str = "reference")
     raise ValueError(f"unknown band edges: {edges}")
 
 
-def with_price_band(located: DataFrame, edges: str = "reference") -> DataFrame:
+def with_price_band(located: DataFrame, edges: str = "strict") -> DataFrame:
     """``located`` plus ``rango_precio``.
 
     Q1 and Q3 enter as one scalar subquery: Spark computes the quartiles once and the band

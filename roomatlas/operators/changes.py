@@ -108,7 +108,7 @@ def delete_users_cascade(users: DataFrame, listings: DataFrame,
                          removals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(user snapshot, listing snapshot) without the requested users and the listings they own.
 
-    Owners are matched by the reference read as an integer, whether or not the user existed;
+    Owners are matched by the request's ``ref`` read as an integer, whether or not the user existed;
     applications are left alone.
     """
     refs = removal_refs(removals, "usuario")

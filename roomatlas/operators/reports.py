@@ -73,7 +73,7 @@ def site_report(enriched: DataFrame, per_listing: DataFrame, sites: DataFrame,
     """Per site: mean rent, listings, applications and mean rooms of its nearest listings.
 
     ``per_listing`` holds application rows per listing (``counts_per_listing``).  By default
-    a site without listings or without applications is absent, as in the original report;
+    a site without listings or without applications is absent, as in the published report;
     ``keep_empty`` reports it with zero counts and null means.  Means weigh each listing once.
     ``distinct_ids`` is for listing tables that may repeat an id: a repeated listing then
     counts twice among listings but its applications once.

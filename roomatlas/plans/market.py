@@ -45,6 +45,6 @@ class Market:
         """Located listings with their nearest site and its distance."""
         return nearest.nearest_site(self.located, self.sites)
 
-    def banded(self, edges: str = "reference") -> DataFrame:
+    def banded(self, edges: str = "strict") -> DataFrame:
         """Located listings with their price band."""
         return bands.with_price_band(self.located, edges)

@@ -43,8 +43,8 @@ def approx_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_bands(spark: SparkSession, root: str) -> DataFrame:
-    """Each located listing's price band, with the original edges (Q1 itself is costoso)."""
-    return Market(spark, root).banded("reference").select("id_apto", "precio", "rango_precio")
+    """Each located listing's price band with strict edges (a price equal to Q1 is costoso)."""
+    return Market(spark, root).banded("strict").select("id_apto", "precio", "rango_precio")
 
 
 def price_bands_monotone(spark: SparkSession, root: str) -> DataFrame:

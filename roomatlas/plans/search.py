@@ -26,7 +26,7 @@ def radius_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def radius_counts_swapped(spark: SparkSession, root: str) -> DataFrame:
-    """The 2 km counts with the original service's longitude-first reading of points."""
+    """The 2 km counts as the platform's map search measures them (longitude-first points)."""
     m = Market(spark, root)
     return radius.radius_counts(m.located, m.sites, radius.SEARCH_RADIUS_M, SWAPPED)
 
@@ -45,7 +45,7 @@ def nearby_listings_by_site(spark: SparkSession, root: str, k: int = radius.SEAR
 
 
 def nearby_listings_swapped(spark: SparkSession, root: str, k: int = radius.SEARCH_LIMIT) -> DataFrame:
-    """The map search for every campus, measured as the original service did."""
+    """The map search for every campus, measured as the platform's map search measures it."""
     m = Market(spark, root)
     return radius.nearby_listings_by_site(m.located, m.sites, radius.SEARCH_RADIUS_M, k, SWAPPED)
 

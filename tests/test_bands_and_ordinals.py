@@ -17,7 +17,7 @@ def _prices(spark, prices):
     return located_listings(frames.listings(spark, [(i, p, 1 + i % 3, 3.4, -76.5, 1) for i, p in enumerate(prices)]))
 
 
-def test_reference_bands_put_q1_and_null_in_costoso(spark):
+def test_strict_bands_put_q1_and_null_in_costoso(spark):
     located = _prices(spark, [10, 20, 30, 40, 50, 60, 70, 80, None])
     q = bands.price_quartiles(located).first()
     assert (q["q1"], q["median"], q["q3"], q["n"]) == (20, 40, 60, 8)

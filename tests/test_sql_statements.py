@@ -1,4 +1,4 @@
-"""Every query with a reference statement returns the statement's rows.
+"""Every query with a SQL statement returns the statement's rows.
 
 Runs on the smallest snapshot and on the odd snapshot, whose tables carry nulls, repeated
 rows and repeated keys.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from roomatlas.plans import changes, conform, lookups, publish, quality, reports, search
-from roomatlas.plans.sql import all_reference_sql
+from roomatlas.plans.sql import all_statements
 from roomatlas.streaming import jobs as streams
 from tests.support import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
@@ -58,7 +58,7 @@ JOBS = {
     "stream_availability_updates": streams.stream_availability_updates,
     "stream_form_intake": streams.stream_form_intake,
 }
-SQL = all_reference_sql()
+SQL = all_statements()
 
 
 def test_every_statement_has_a_job():
@@ -67,7 +67,7 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference(spark, name, folder):
+def test_matches_statement(spark, name, folder):
     root = data_dir(folder)
     df = JOBS[name](spark, root)
     got = spark_rows(df)
