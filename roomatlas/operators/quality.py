@@ -57,11 +57,16 @@ def repeated_link_listings(listings: DataFrame) -> DataFrame:
 def identity_groups(users: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of users linked by shared email or phone.
 
-    Users and their contact keys form a bipartite graph; each round every key takes the
-    smallest label among its users and every user the smallest label among its keys.  Labels
-    start as the user's cc, so a component ends labelled by its smallest cc.  Each round is
-    checkpointed to cut lineage, and the graph has one edge per (user, key) rather than one
-    per pair of users, so a key shared by many users costs linear, not quadratic, work.
+    Users and their contact keys form a bipartite graph with one edge per (user, key), never
+    one per pair of users, so a key shared by many users costs linear work.  Labels start as
+    each user's cc.  Every round:
+    - each key takes the smallest label among its users, and each user the smallest label
+      among its keys;
+    - each user then also takes its label's own label (pointer jumping), which halves long
+      chains every round, so rounds grow with the logarithm of a component's length, not the
+      length itself.
+    Labels only ever move to smaller ccs of the same component, so a component ends labelled
+    by its smallest cc.  Each round is checkpointed to cut lineage.
     """
     email = F.lower(F.trim(F.col("email")))
     keyed = users.select("cc", F.when(email.isNotNull(), F.concat(F.lit("e:"), email)).alias("_e"),
@@ -72,9 +77,13 @@ def identity_groups(users: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         key_label = members.join(labels, "cc").groupBy("key").agg(F.min("label").alias("_kl"))
         offered = members.join(key_label, "key").groupBy("cc").agg(F.min("_kl").alias("_nl"))
-        updated = (labels.join(offered, "cc", "left")
-                   .select("cc", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"),
-                           (F.col("_nl") < F.col("label")).alias("_changed"))
+        spread_labels = labels.join(offered, "cc", "left").select(
+            "cc", "label", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("_new"))
+        parents = labels.select(F.col("cc").alias("_new"), F.col("label").alias("_pl"))
+        updated = (spread_labels.join(parents, "_new", "left")
+                   .select("cc", F.least(F.col("_new"), F.coalesce(F.col("_pl"), F.col("_new"))).alias("_next"),
+                           "label")
+                   .select("cc", F.col("_next").alias("label"), (F.col("_next") < F.col("label")).alias("_changed"))
                    .checkpoint())
         labels = updated.select("cc", "label")
         if updated.where(F.col("_changed")).isEmpty():

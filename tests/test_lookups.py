@@ -112,3 +112,12 @@ def test_repeated_links_list_sorted_ids(spark):
                                        (2, 1, 1, None, None, 1, None, "M")])
     assert [(r["link"], r["ids"], r["n"]) for r in quality.repeated_link_listings(listings).collect()] == \
         [("L", [1, 3], 2)]
+
+
+def test_a_long_chain_settles_in_few_rounds(spark):
+    # Users 0..255 linked in a path: user i shares a phone with i+1 and an e-mail with i-1.
+    n = 256
+    rows = [(f"u{i:04d}", None, f"m{(i + 1) // 2}@test.invalid", f"p{i // 2}", None) for i in range(n)]
+    users = frames.users(spark, rows)
+    got = {r["cc"]: (r["group_id"], r["group_size"]) for r in quality.identity_groups(users, max_rounds=20).collect()}
+    assert got == {f"u{i:04d}": ("u0000", n) for i in range(n)}
