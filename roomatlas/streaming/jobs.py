@@ -8,8 +8,8 @@ and it resumes where it stopped; rows are neither lost nor counted twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,20 +41,17 @@ def stream_site_application_counts(spark: SparkSession, root: str, out: str | No
                                    stream_folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Live application counts per campus as applications arrive.
 
-    The listing-to-site assignment is computed once and written beside the output.  Each
+    The listing-to-site assignment is computed once per run and written beside the output.  Each
     micro-batch is first reduced to rows per listing with partial aggregation, so a listing
     that draws a third of all applications costs one row per task before any join; the
     per-site sums are then added to the previous totals, which are versioned by batch id.
     Every trigger writes the sites it updated.
     """
     out = out or new_output_dir(spark, "stream_site_application_counts")
-    sites_path = f"{out}/listing_sites"
-    try:
-        assignment = spark.read.parquet(sites_path)
-    except AnalysisException:
-        enriched = Market(spark, root).enriched
-        write_new(enriched.where(F.col(SITE).isNotNull()).select("id_apto", F.col(SITE).alias("nombre")), sites_path)
-        assignment = spark.read.parquet(sites_path)
+    enriched = Market(spark, root).enriched
+    assignment = spark.read.parquet(write_new(
+        enriched.where(F.col(SITE).isNotNull()).select("id_apto", F.col(SITE).alias("nombre")),
+        f"{out}/listing_sites/run={uuid.uuid4().hex}"))
     totals = VersionedTables(spark, f"{out}/state")
     updates = BatchTable(spark, f"{out}/updates")
 
@@ -66,8 +63,8 @@ def stream_site_application_counts(spark: SparkSession, root: str, out: str | No
         current = per_site if prev is None else (
             totals.read("counts", prev).unionByName(per_site)
             .groupBy("nombre").agg(F.sum("num_postulaciones").cast("bigint").alias("num_postulaciones")))
-        totals.commit({"counts": current}, batch_id)
-        updated = totals.read("counts", batch_id).join(per_site.select("nombre"), "nombre", "left_semi")
+        version = totals.commit({"counts": current}, batch_id)
+        updated = totals.read("counts", version).join(per_site.select("nombre"), "nombre", "left_semi")
         updates.write(updated, batch_id)
 
     apps = _source(spark, root, "applications", APPLICATIONS, stream_folder, max_files).select("id_apto")

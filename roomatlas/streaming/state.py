@@ -1,13 +1,14 @@
-"""Stream plumbing: file sources, runs to completion, and versioned tables keyed by batch.
+"""Stream plumbing: file sources, runs to completion, and tables keyed by batch id.
 
-Every micro-batch writes its output under its own batch id with overwrite, and a versioned
-table becomes visible through a commit marker written last.  A batch replayed after a failure
-therefore rewrites the same folders instead of adding rows twice, and readers never see a
-version that was half written.
+Every micro-batch writes its output once, to a new attempt folder under its batch id, then a
+commit marker.  A batch replayed after a failure writes another attempt with the same rows;
+readers take one committed attempt per batch, so nothing is added twice, nothing half written
+is read, and nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.errors import AnalysisException
@@ -36,22 +37,43 @@ def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFra
     query.awaitTermination()
 
 
+def _attempt() -> str:
+    return uuid.uuid4().hex
+
+
 class BatchTable:
-    """Rows written per batch id; the table is the union of all batches written."""
+    """Rows written per batch id; the table is the union of one committed attempt per batch.
+
+    Each write goes to a fresh attempt folder and is committed by a marker written after it,
+    so nothing is ever overwritten or deleted.  A batch replayed after a failure writes a new
+    attempt with the same rows; readers take one committed attempt per batch, so its rows
+    count once, and attempts that never committed are never read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        attempt = _attempt()
+        df.write.mode("errorifexists").parquet(f"{self.root}/data/batch={batch_id}/attempt={attempt}")
+        marker = self.spark.createDataFrame([(batch_id, attempt)], "batch bigint, attempt string")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{batch_id:012d}-{attempt}")
+
+    def _committed(self) -> DataFrame:
+        commits = self.spark.read.schema("batch bigint, attempt string").json(f"{self.root}/_commits/*")
+        return commits.groupBy("batch").agg(F.max("attempt").alias("attempt"))
 
     def read(self, schema: T.StructType) -> DataFrame:
-        """All batches; ``batch`` is the batch id.  Empty when nothing was written."""
+        """All committed batches; ``batch`` is the batch id.  Empty when nothing was written."""
         with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
         try:
-            return self.spark.read.schema(with_batch).parquet(self.root)
+            data = self.spark.read.schema(
+                T.StructType(list(with_batch.fields) + [T.StructField("attempt", T.StringType())])
+            ).parquet(f"{self.root}/data")
+            committed = self._committed()
         except AnalysisException:
             return self.spark.createDataFrame([], with_batch)
+        return data.join(F.broadcast(committed), ["batch", "attempt"], "left_semi").drop("attempt")
 
     def latest_per_key(self, schema: T.StructType, keys: list[str]) -> DataFrame:
         """For each key, the row written by the greatest batch id."""
@@ -62,29 +84,37 @@ class BatchTable:
 
 
 class VersionedTables:
-    """Whole tables rewritten per batch id and made visible together by a commit marker."""
+    """Whole tables written per batch id and made visible together by a commit marker.
+
+    Like ``BatchTable``, every version is written once to its own attempt folder; a replayed
+    batch writes a new attempt, and the marker names the attempt that readers use.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
-    def path(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/{name}/v={batch_id:012d}"
+    def _path(self, name: str, version: tuple[int, str]) -> str:
+        batch_id, attempt = version
+        return f"{self.root}/{name}/v={batch_id:012d}/attempt={attempt}"
 
-    def commit(self, tables: dict[str, DataFrame], batch_id: int) -> None:
+    def commit(self, tables: dict[str, DataFrame], batch_id: int) -> tuple[int, str]:
+        version = (batch_id, _attempt())
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path(name, batch_id))
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{batch_id:012d}")
+            df.write.mode("errorifexists").parquet(self._path(name, version))
+        marker = self.spark.createDataFrame([version], "batch_id bigint, attempt string")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{batch_id:012d}-{version[1]}")
+        return version
 
-    def latest(self, before: int | None = None) -> int | None:
-        """The greatest committed batch id (below ``before`` when given), or None."""
+    def latest(self, before: int | None = None) -> tuple[int, str] | None:
+        """The committed version of greatest batch id (below ``before`` when given), or None."""
         try:
-            commits = self.spark.read.schema("batch_id bigint").json(f"{self.root}/_commits/*")
+            commits = self.spark.read.schema("batch_id bigint, attempt string").json(f"{self.root}/_commits/*")
         except AnalysisException:
             return None
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)
-        return commits.agg(F.max("batch_id")).first()[0]
+        row = commits.agg(F.max(F.struct("batch_id", "attempt")).alias("_v")).first()[0]
+        return None if row is None else (row["batch_id"], row["attempt"])
 
-    def read(self, name: str, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(name, batch_id))
+    def read(self, name: str, version: tuple[int, str]) -> DataFrame:
+        return self.spark.read.parquet(self._path(name, version))

@@ -96,3 +96,26 @@ def test_form_intake_stream_equals_the_batch(spark):
     assert sorted(map(str, users.collect())) == sorted(map(str, want_users.collect()))
     apps = jobs.stream_form_intake_applications(spark, root, out)
     assert sorted(map(str, apps.collect())) == sorted(map(str, want_apps.collect()))
+
+
+def test_a_replayed_batch_counts_once_and_uncommitted_attempts_are_ignored(spark):
+    from roomatlas.streaming.state import BatchTable, VersionedTables
+    work = tempfile.mkdtemp()
+    table = BatchTable(spark, os.path.join(work, "rows"))
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
+    table.write(rows, 0)
+    table.write(rows, 0)          # the same batch replayed after a failure
+    table.write(rows.limit(1), 1)
+    # An attempt whose commit marker was never written, as after a crash mid-batch.
+    rows.write.parquet(os.path.join(work, "rows", "data", "batch=2", "attempt=crashed"))
+    got = sorted((r["k"], r["v"], r["batch"]) for r in table.read(rows.schema).collect())
+    assert got == [("a", 1, 0), ("a", 1, 1), ("b", 2, 0)]
+    versions = VersionedTables(spark, os.path.join(work, "state"))
+    assert versions.latest() is None
+    first = versions.commit({"t": rows}, 0)
+    second = versions.commit({"t": rows}, 0)       # replay: same batch, same content
+    assert versions.latest() in (first, second)
+    assert versions.latest(before=0) is None
+    assert sorted(map(tuple, versions.read("t", versions.latest()).collect())) == [("a", 1), ("b", 2)]
+    third = versions.commit({"t": rows.limit(1)}, 1)
+    assert versions.latest() == third and versions.latest(before=1) in (first, second)
