@@ -36,19 +36,19 @@ def build_session(master: str | None = None, app_name: str = "roomatlas", **conf
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    This is the cluster's ``spark.checkpoint.dir``.  Only a local session without one gets a
-    fresh private folder; on a cluster the setting is required, because a machine-local folder
-    would vanish with the executor that wrote it.
+    This is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder already set on
+    the context).  Only a local session with neither gets a fresh private folder; on a
+    cluster the setting is required, because a machine-local folder would vanish with the
+    executor that wrote it.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="roomatlas-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
