@@ -12,6 +12,9 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     round-robin repartition lets per-row work such as distance or date parsing use every
     core.  Inputs already split at least that finely, as any large input is, are returned
     unchanged, so the extra shuffle only ever happens on small data.
+
+    Call it on a frame read straight from files: it asks for the partition count, which for a
+    frame that already shuffles would run that shuffle early.
     """
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

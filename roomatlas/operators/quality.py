@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roomatlas.functions.dates import parse_fecha
 from roomatlas.functions.text import ci_key
-from roomatlas.operators.partitioning import spread
 from roomatlas.schemas import APPLICATION_COLUMNS
 
 
@@ -33,7 +32,7 @@ def repeated_applications(applications: DataFrame) -> DataFrame:
 
 def applicant_activity(applications: DataFrame) -> DataFrame:
     """Per applicant: rows, distinct listings and first and last application day."""
-    rows = spread(applications.where(F.col("cc_postulado").isNotNull()).select("cc_postulado", "id_apto", "fecha"))
+    rows = applications.where(F.col("cc_postulado").isNotNull()).select("cc_postulado", "id_apto", "fecha")
     return (rows.withColumn("_day", parse_fecha(F.col("fecha")))
             .groupBy("cc_postulado")
             .agg(F.count(F.lit(1)).alias("applications"),

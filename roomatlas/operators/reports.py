@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from roomatlas.functions.dates import parse_fecha
 from roomatlas.functions.geo import format_point
-from roomatlas.operators.partitioning import spread
 
 SITE = "nearest_university"
 
@@ -24,12 +23,8 @@ def counts_per_listing(applications: DataFrame, *keys: str, name: str = "n_apps"
 
 
 def dated_applications(applications: DataFrame, *keep: str) -> DataFrame:
-    """``id_apto``, the ``keep`` columns and ``day``, the parsed date; rows with no date are dropped.
-
-    Only the needed columns are carried, and they are spread over all cores first when the
-    input arrives in few partitions, since parsing dates is the costly part.
-    """
-    rows = spread(applications.select("id_apto", "fecha", *keep))
+    """``id_apto``, the ``keep`` columns and ``day``, the parsed date; rows with no date are dropped."""
+    rows = applications.select("id_apto", "fecha", *keep)
     return rows.withColumn("day", parse_fecha(F.col("fecha"))).where(F.col("day").isNotNull()).drop("fecha")
 
 

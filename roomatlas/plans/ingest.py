@@ -58,8 +58,8 @@ def site_report_from_responses(spark: SparkSession, root: str, out: str | None =
         chosen = responses.latest_valid_body(bodies, endpoint)
         rows = responses.records(responses.parse_bodies(chosen, endpoint), endpoint)
         snaps[endpoint] = spark.read.parquet(write_new(rows, f"{out}/snapshot/{endpoint.strip('/')}"))
-    located = (snaps[responses.LISTINGS_ENDPOINT].where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-               .select("id_apto", "precio", "cant_h", "lat", "lon", "hab_disponibles"))
+    located = spread(snaps[responses.LISTINGS_ENDPOINT].where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+                     .select("id_apto", "precio", "cant_h", "lat", "lon", "hab_disponibles"))
     apps = snaps[responses.APPLICATIONS_ENDPOINT]
     sites = (snaps[responses.SITES_ENDPOINT].where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
              .select("nombre", "lat", "lon").distinct())

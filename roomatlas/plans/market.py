@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from roomatlas.operators import bands, listings, nearest
+from roomatlas.operators.partitioning import spread
 from roomatlas.operators import sites as site_ops
 from roomatlas.sources.tables import Snapshot
 
@@ -34,7 +35,14 @@ class Market:
 
     @cached_property
     def located(self) -> DataFrame:
-        return listings.located_listings(self.listings)
+        """Located listings, spread over all cores when the scan arrives in few partitions,
+        since the distance work on them is the costly part."""
+        return spread(listings.located_listings(self.listings))
+
+    def application_columns(self, *columns: str) -> DataFrame:
+        """Only the named application columns, spread over all cores when the scan arrives in
+        few partitions; for jobs whose per-row work (date parsing) is the costly part."""
+        return spread(self.applications.select(*columns))
 
     @cached_property
     def sites(self) -> DataFrame:

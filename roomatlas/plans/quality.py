@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomatlas.operators import quality
+from roomatlas.operators.partitioning import spread
 from roomatlas.session import work_dir
 from roomatlas.sources.tables import Snapshot
 
@@ -22,7 +23,8 @@ def repeated_applications(spark: SparkSession, root: str) -> DataFrame:
 
 def applicant_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per applicant: applications, distinct listings, first and last day."""
-    return quality.applicant_activity(Snapshot(spark, root).applications())
+    apps = Snapshot(spark, root).applications().select("cc_postulado", "id_apto", "fecha")
+    return quality.applicant_activity(spread(apps))
 
 
 def repeated_link_listings(spark: SparkSession, root: str) -> DataFrame:

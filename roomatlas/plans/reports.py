@@ -95,14 +95,15 @@ def band_interest_mix(spark: SparkSession, root: str) -> DataFrame:
 def daily_applications_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Daily applications per campus over the whole history."""
     m = Market(spark, root)
-    return (rep.site_breakdown(m.enriched, rep.dated_applications(m.applications), "day")
+    return (rep.site_breakdown(m.enriched, rep.dated_applications(m.application_columns("id_apto", "fecha")), "day")
             .select("nombre", "day", "count"))
 
 
 def monthly_applications_by_band(spark: SparkSession, root: str) -> DataFrame:
     """Monthly applications per price band (month = its first day)."""
     m = Market(spark, root)
-    dated = rep.dated_applications(m.applications).withColumn("month", F.trunc("day", "month"))
+    dated = (rep.dated_applications(m.application_columns("id_apto", "fecha"))
+             .withColumn("month", F.trunc("day", "month")))
     return rep.band_breakdown(m.banded(), dated, "month").select("rango_precio", "month", "count")
 
 
