@@ -77,3 +77,19 @@ def format_site_report(site_report: DataFrame) -> DataFrame:
         whole("num_postulaciones_X_universidad").alias("postulaciones"),
         F.when(F.col("promedio_habitacion_X_universidad").isNotNull(),
                F.format_string("%.1f", F.col("promedio_habitacion_X_universidad"))).alias("habitaciones"))
+
+
+def format_search_results(results: DataFrame) -> DataFrame:
+    """Search results as the listing pages show them.
+
+    Rent with thousands separators, distance with a ``Km`` suffix and rooms as
+    ``free / total``; other columns are kept.  Null stays null.
+    """
+    return (results
+            .withColumn("precio", F.format_number(F.col("precio"), 0))
+            .withColumn("distance_km", F.when(F.col("distance_km").isNotNull(),
+                                              F.concat(F.format_string("%.2f", F.col("distance_km")), F.lit(" Km"))))
+            .withColumn("habitaciones", F.concat_ws(" / ", F.col("hab_disponibles").cast("string"),
+                                                    F.col("cant_h").cast("string")))
+            .withColumn("habitaciones", F.when(F.col("hab_disponibles").isNotNull() & F.col("cant_h").isNotNull(),
+                                               F.col("habitaciones"))))

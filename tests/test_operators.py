@@ -42,3 +42,12 @@ def test_wide_matrix_has_a_column_per_site(spark):
     wide = nearest.distance_matrix_wide(nearest.distance_matrix(located, site_df), ["A", "B"])
     got = {r["id_apto"]: (r["A"], r["B"]) for r in wide.collect()}
     assert got == {1: (0.0, 11.12), 2: (11.12, 0.0)}
+
+
+def test_search_results_are_formatted_for_display(spark):
+    from roomatlas.operators.dashboard import format_search_results
+    df = spark.createDataFrame([(1, 1250000, 3, 2, 0.5), (2, None, None, 1, None)],
+                               "id_apto bigint, precio int, cant_h int, hab_disponibles int, distance_km double")
+    got = {r["id_apto"]: (r["precio"], r["distance_km"], r["habitaciones"])
+           for r in format_search_results(df).collect()}
+    assert got == {1: ("1,250,000", "0.50 Km", "2 / 3"), 2: (None, None, None)}
