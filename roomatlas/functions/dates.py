@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Y-M-D with a 4-digit year and 1- or 2-digit month and day, optionally followed by T and a
 # clock time with optional fraction and zone.  The date is the one written: no zone shift.
 FECHA_PATTERN = (r"^(\d{4}-\d{1,2}-\d{1,2})"
-                 r"(?:T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$")
+                 r"(?:T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?\z")
 
 
 def parse_fecha(text: Column) -> Column:

@@ -16,7 +16,7 @@ REPORT_RADIUS_KM = 6371.0
 
 # Text form of a point: POINT(latitude longitude), two decimal numbers with optional spaces.
 _NUMBER = r"([+-]?(?:\d+\.?\d*|\.\d+))"
-POINT_PATTERN = r"^POINT\(\s*" + _NUMBER + r"\s+" + _NUMBER + r"\s*\)$"
+POINT_PATTERN = r"^POINT\(\s*" + _NUMBER + r"\s+" + _NUMBER + r"\s*\)\z"
 
 
 @dataclass(frozen=True)
