@@ -28,3 +28,20 @@ def test_jobs_run_without_a_checkpoint_setting():
     assert done.returncode == 0, done.stderr[-2000:]
     deleted, numbered = map(int, done.stdout.split()[-2:])
     assert numbered > deleted > 0
+
+
+def test_command_line_runs_a_job_by_name(tmp_path):
+    env = dict(os.environ, PYTHONPATH=str(Path(__file__).resolve().parent.parent))
+    out = tmp_path / "report"
+    done = subprocess.run([sys.executable, "-m", "roomatlas", "site_supply", data_dir("sf0.001"), "--out", str(out),
+                           "--master", "local[2]"], env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert any(p.suffix == ".parquet" for p in out.iterdir())
+
+
+def test_every_registered_job_is_reachable_by_name():
+    from roomatlas.__main__ import jobs
+    names = set(jobs())
+    assert {"site_report", "publish_reports", "stream_form_intake", "nearby_listings", "dashboard_metrics",
+            "user_identity_groups", "ingest_listing_responses", "site_band_mix"} <= names
+    assert len(names) >= 70
