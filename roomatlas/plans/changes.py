@@ -23,7 +23,7 @@ def update_availability(spark: SparkSession, root: str, out: str | None = None)
     out = out or new_output_dir(spark, "update_availability")
     snapshot, rejected = changes.update_availability(s.listings(), s.room_updates())
     write_new(rejected, f"{out}/rejected")
-    return spark.read.schema(LISTINGS).parquet(write_new(snapshot, f"{out}/listings"))
+    return spark.read.schema(LISTINGS).parquet(write_new(snapshot, f"{out}/listings", sort_by=["id_apto"]))
 
 
 def _register(spark: SparkSession, root: str, role: str, out: str | None) -> DataFrame:
@@ -31,7 +31,7 @@ def _register(spark: SparkSession, root: str, role: str, out: str | None) -> Dat
     out = out or new_output_dir(spark, f"register_{role}")
     snapshot, refused = changes.register_users(s.users(), changes.signups_for_role(s.signups(), role), role)
     write_new(refused, f"{out}/refused")
-    return spark.read.parquet(write_new(snapshot, f"{out}/users"))
+    return spark.read.parquet(write_new(snapshot, f"{out}/users", sort_by=["cc"]))
 
 
 def register_landlords(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def append_applications(spark: SparkSession, root: str, as_of: dt.date = changes
     s = Snapshot(spark, root)
     out = out or new_output_dir(spark, "append_applications")
     new = changes.append_applications(s.applications(), s.form_submissions(), as_of)
-    return spark.read.schema(APPLICATIONS).parquet(write_new(new, f"{out}/applications"))
+    return spark.read.schema(APPLICATIONS).parquet(write_new(new, f"{out}/applications", sort_by=["id_apto"]))
 
 
 def intake_submissions(spark: SparkSession, root: str, as_of: dt.date = changes.DEFAULT_AS_OF,
@@ -59,7 +59,8 @@ def intake_submissions(spark: SparkSession, root: str, as_of: dt.date = changes.
     s = Snapshot(spark, root)
     out = out or new_output_dir(spark, "intake_submissions")
     users, refused, apps = changes.intake_submissions(s.users(), s.applications(), s.form_submissions(), as_of)
-    paths = publish_version(spark, out, {"users": users, "applications": apps, "refused": refused})
+    paths = publish_version(spark, out, {"users": users, "applications": apps, "refused": refused},
+                            {"users": ["cc"], "applications": ["id_apto"]})
     return spark.read.parquet(paths["users"])
 
 
@@ -68,7 +69,8 @@ def delete_users_cascade(spark: SparkSession, root: str, out: str | None = None)
     s = Snapshot(spark, root)
     out = out or new_output_dir(spark, "delete_users_cascade")
     users, listings = changes.delete_users_cascade(s.users(), s.listings(), s.removals())
-    paths = publish_version(spark, out, {"users": users, "listings": listings})
+    paths = publish_version(spark, out, {"users": users, "listings": listings},
+                            {"users": ["cc"], "listings": ["id_apto"]})
     return spark.read.parquet(paths["users"])
 
 
@@ -77,4 +79,4 @@ def delete_listings(spark: SparkSession, root: str, out: str | None = None) -> D
     s = Snapshot(spark, root)
     out = out or new_output_dir(spark, "delete_listings")
     return spark.read.schema(LISTINGS).parquet(
-        write_new(changes.delete_listings(s.listings(), s.removals()), f"{out}/listings"))
+        write_new(changes.delete_listings(s.listings(), s.removals()), f"{out}/listings", sort_by=["id_apto"]))

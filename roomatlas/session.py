@@ -14,7 +14,9 @@ def build_session(master: str | None = None, app_name: str = "roomatlas", **conf
     """Return a session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so Spark can coalesce small shuffle partitions, split skewed
-    join partitions and switch joins to broadcast once it has measured a side.
+    join partitions and switch joins to broadcast once it has measured a side.  Streaming
+    state lives in RocksDB, off the JVM heap, so large state does not pressure the executors'
+    memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "roomatlas", **conf
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for key, value in defaults.items():

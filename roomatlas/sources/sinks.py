@@ -16,20 +16,30 @@ from pyspark.sql import functions as F
 COMMITS = "_commits"
 
 
-def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write ``df`` to a folder that must not exist yet."""
+def write_new(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list[str] | None = None) -> str:
+    """Write ``df`` to a folder that must not exist yet.
+
+    ``sort_by`` sorts rows within each file (no shuffle), so Parquet's per-row-group min/max
+    statistics let later lookups by that key skip most of each file.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     df.write.mode("errorifexists").format(fmt).save(path)
     return path
 
 
-def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                    sort_keys: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Write several tables as one version under ``root`` and commit it.
 
+    ``sort_keys`` names, per table, the key its files are sorted by (see ``write_new``).
+
     Returns the folder of each table.  The commit marker holds one row per table with its
     folder and row count.
     """
     version = f"v-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-    paths = {name: write_new(df, f"{root}/{version}/{name}") for name, df in tables.items()}
+    paths = {name: write_new(df, f"{root}/{version}/{name}", sort_by=(sort_keys or {}).get(name))
+             for name, df in tables.items()}
     counts = [(version, name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
     marker = spark.createDataFrame(counts, "version string, table string, path string, row_count bigint")
     write_new(marker.coalesce(1), f"{root}/{COMMITS}/{version}", "json")
