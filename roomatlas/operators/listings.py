@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomatlas.schemas import FLAT_LISTING_COLUMNS
@@ -20,13 +20,14 @@ def flatten_point(listings: DataFrame) -> DataFrame:
     )
 
 
-def is_located(listings: DataFrame) -> "F.Column":
+def is_located() -> Column:
+    """True for a listing whose point has both coordinates."""
     return F.col("coord.x").isNotNull() & F.col("coord.y").isNotNull()
 
 
 def located_listings(listings: DataFrame) -> DataFrame:
     """Listings with both coordinates, flattened: the set every site and band report uses."""
-    return flatten_point(listings.where(is_located(listings))).select(*FLAT_LISTING_COLUMNS)
+    return flatten_point(listings.where(is_located())).select(*FLAT_LISTING_COLUMNS)
 
 
 def vacant_listings(listings: DataFrame) -> DataFrame:
@@ -34,8 +35,9 @@ def vacant_listings(listings: DataFrame) -> DataFrame:
     return flatten_point(listings.where(F.col("hab_disponibles") != 0))
 
 
-def has_free_rooms(df: DataFrame) -> "F.Column":
-    return F.col("hab_disponibles") > 0
+def vacant_located(located: DataFrame) -> DataFrame:
+    """Located listings with at least one free room (null counts excluded)."""
+    return located.where(F.col("hab_disponibles") > 0)
 
 
 def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

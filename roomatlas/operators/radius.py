@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomatlas.functions.geo import GEOGRAPHIC, Metric, cube_cell, metric_named, neighbour_cells, search_m
-from roomatlas.operators.listings import has_free_rooms
+from roomatlas.operators.listings import is_located, vacant_located
 
 SEARCH_RADIUS_M = 2000.0
 SEARCH_LIMIT = 100
@@ -52,11 +52,6 @@ def candidate_pairs(points: DataFrame, centres: DataFrame, reach_m: float,
             .withColumn("distance_m", search_m(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon"), m)))
 
 
-def vacant_located(located: DataFrame) -> DataFrame:
-    """Located listings with at least one free room, the ones a search may show."""
-    return located.where(has_free_rooms(located))
-
-
 def within_radius(located: DataFrame, centres: DataFrame, metres: float = SEARCH_RADIUS_M,
                   metric: str | Metric = GEOGRAPHIC) -> DataFrame:
     """(nombre, id_apto, distance_m) for vacant listings whose unrounded distance <= metres."""
@@ -129,7 +124,7 @@ def nearby_listings(listings: DataFrame, lat: float, lon: float, metres: float =
     box = m_lat.between(lat_lo, lat_hi)
     if lon_lo is not None:
         box = box & m_lon.between(lon_lo, lon_hi)
-    cand = (listings.where(F.col("coord.x").isNotNull() & F.col("coord.y").isNotNull()
+    cand = (listings.where(is_located()
                            & (F.col("hab_disponibles") > 0) & box)
             .select("id_apto", "precio", "cant_h", "hab_disponibles", "link",
                     F.col("coord.x").alias("lat"), F.col("coord.y").alias("lon")))

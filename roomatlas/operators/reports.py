@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roomatlas.functions.dates import parse_fecha
 from roomatlas.functions.geo import format_point
+from roomatlas.operators.listings import is_located
 
 SITE = "nearest_university"
 
@@ -165,7 +166,7 @@ def price_per_room_by_site(enriched: DataFrame) -> DataFrame:
 
 def landlord_performance(listings: DataFrame, applications: DataFrame) -> DataFrame:
     """Per owner id: listings, located listings, rooms, free rooms, applications, mean rent."""
-    located = F.col("coord.x").isNotNull() & F.col("coord.y").isNotNull()
+    located = is_located()
     return (listings.where(F.col("id_arrendador").isNotNull())
             .select("id_apto", "id_arrendador", "precio", "cant_h", "hab_disponibles",
                     located.alias("_located"))
