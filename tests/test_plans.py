@@ -52,3 +52,15 @@ def test_site_report_reads_only_the_columns_it_needs(spark):
     assert "ReadSchema: struct<id_apto:bigint>" in schemas
     assert "IsNotNull(coord.x)" in text
     assert schemas and not any("link" in s or "password" in s for s in schemas)
+
+
+@pytest.mark.parametrize("job", [reports.site_report, reports.site_demand_by_occupation,
+                                 reports.daily_applications_by_site, reports.top_listings_by_site,
+                                 reports.landlord_performance, reports.approx_distinct_applicants_by_site],
+                         ids=lambda j: j.__name__)
+def test_applications_are_combined_map_side_before_any_join(spark, job):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        job(spark, data_dir("sf0.001")).explain()
+    text = out.getvalue()
+    assert "partial_count(1)" in text or "partial_hll_sketch_agg" in text
