@@ -25,13 +25,13 @@ def role_is(rol: Column, role: str) -> Column:
 
 def integer_ref(text: Column) -> Column:
     """An identifier written as an integer, surrounding white space ignored; else null."""
-    digits = F.regexp_extract(text, r"^\s*([+-]?\d+)\s*$", 1)
+    digits = F.regexp_extract(text, r"^\s*([+-]?\d+)\s*\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def digits_as_long(text: Column) -> Column:
     """An identity number read as an integer when it is all digits; else null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def code_points(text: Column) -> Column:

@@ -33,11 +33,11 @@ SITE_RECORD = _text_record("nombre", "coord")
 
 def _integer(text: Column, kind: str) -> Column:
     """A JSON integer, or a string of digits, as ``kind``; anything else null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast(kind))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast(kind))
 
 
 def _double(text: Column) -> Column:
-    return F.when(text.rlike(r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(text.rlike(r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
 
 
 def _point(text: Column) -> tuple[Column, Column]:

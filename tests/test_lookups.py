@@ -121,3 +121,12 @@ def test_a_long_chain_settles_in_few_rounds(spark):
     users = frames.users(spark, rows)
     got = {r["cc"]: (r["group_id"], r["group_size"]) for r in quality.identity_groups(users, max_rounds=20).collect()}
     assert got == {f"u{i:04d}": ("u0000", n) for i in range(n)}
+
+
+def test_identity_numbers_with_a_line_break_are_not_all_digits(spark):
+    from pyspark.sql import functions as F
+
+    from roomatlas.functions.text import digits_as_long, integer_ref
+    df = spark.createDataFrame([("123",), ("123\n",), (" 45 ",), ("0123",), ("12a",)], "t string")
+    got = [(r[0], r[1]) for r in df.select(digits_as_long(F.col("t")), integer_ref(F.col("t"))).collect()]
+    assert got == [(123, 123), (None, 123), (None, 45), (123, 123), (None, None)]
