@@ -1,7 +1,7 @@
 """The batch reports: supply and demand per campus, per price band and per occupation.
 
 Applications are first reduced to one count per listing (and per extra key, such as day or
-occupation) with map-side partial aggregation, so a listing that draws a tenth of all
+occupation) with map-side partial aggregation, so a listing that draws even a third of all
 applications costs one row per map task.  Only then are they joined to the listings, and
 every listing mean weighs each listing once.
 """
@@ -110,10 +110,9 @@ def price_band_report(banded: DataFrame, per_listing: DataFrame, distinct_ids: b
             .select(*BAND_REPORT_COLUMNS))
 
 
-def site_breakdown(enriched: DataFrame, applications: DataFrame, key: str, key_expr=None) -> DataFrame:
+def site_breakdown(enriched: DataFrame, applications: DataFrame, key: str) -> DataFrame:
     """Application rows per (site, key); only applications to located listings count."""
-    apps = applications if key_expr is None else applications.withColumn(key, key_expr)
-    return (counts_per_listing(apps, key)
+    return (counts_per_listing(applications, key)
             .join(enriched.where(F.col(SITE).isNotNull()).select("id_apto", SITE), "id_apto")
             .groupBy(F.col(SITE).alias("nombre"), key)
             .agg(F.sum("n_apps").cast("bigint").alias("count")))
