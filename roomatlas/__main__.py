@@ -43,8 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
+    parser.add_argument("--cluster", action="store_true", help="use the sizing for a large cluster")
     args = parser.parse_args(argv)
-    spark = build_session(args.master, app_name=f"roomatlas {args.job}")
+    spark = build_session(args.master, app_name=f"roomatlas {args.job}", cluster=args.cluster)
     result = available[args.job](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -10,13 +10,28 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "roomatlas", **conf: str) -> SparkSession:
+# Sizing for a large cluster reading tens of terabytes: many initial shuffle partitions that
+# adaptive execution coalesces to about 256 MB each, 256 MB input splits, skew handling that
+# only reacts to partitions of half a gigabyte or more, and runtime broadcasts of sides that
+# measure under 64 MB.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def build_session(master: str | None = None, app_name: str = "roomatlas", cluster: bool = False,
+                  **conf: str) -> SparkSession:
     """Return a session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so Spark can coalesce small shuffle partitions, split skewed
     join partitions and switch joins to broadcast once it has measured a side.  Streaming
     state lives in RocksDB, off the JVM heap, so large state does not pressure the executors'
-    memory.
+    memory.  ``cluster=True`` adds ``CLUSTER_SETTINGS``; explicit ``conf`` wins over both.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +46,8 @@ def build_session(master: str | None = None, app_name: str = "roomatlas", **conf
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
+    if cluster:
+        defaults.update(CLUSTER_SETTINGS)
     defaults.update(conf)
     for key, value in defaults.items():
         builder = builder.config(key, value)
