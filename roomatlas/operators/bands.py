@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from roomatlas.operators.ordinals import SINGLE_TASK_LIMIT, running_total
 
+# The quartiles the bands are cut at, by output column name.
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# Band labels, cheapest first, as the published reports name them.
 ECONOMICO, MEDIO, COSTOSO = "economico", "medio", "costoso"
 
 # Rank error allowed to the approximate quartiles, as a fraction of n.

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from roomatlas.functions.text import ci_key, integer_ref
 from roomatlas.schemas import APPLICATION_COLUMNS, LISTING_COLUMNS, USER_COLUMNS
 
+# Status of a newly filed application.
 PENDING = "pendiente"
+# Stored role names of landlords and applicants.
 LANDLORD, APPLICANT = "arrendador", "postulado"
+# Longest identity number the user table accepts, in characters.
 CC_MAX = 10
+# Date stamped on appended applications unless a run date is given.
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 

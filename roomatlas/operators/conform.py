@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roomatlas.functions.dates import parse_fecha
 from roomatlas.schemas import USER_COLUMNS
 
+# Range of the source schema's 32-bit integer ids.
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 

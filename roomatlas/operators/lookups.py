@@ -15,6 +15,7 @@ from roomatlas.operators.listings import flatten_point
 from roomatlas.operators.ordinals import number_rows
 from roomatlas.schemas import FLAT_LISTING_COLUMNS, USER_COLUMNS
 
+# Stored role name of landlords.
 LANDLORD = "arrendador"
 
 

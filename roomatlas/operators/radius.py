@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roomatlas.functions.geo import GEOGRAPHIC, Metric, cube_cell, metric_named, neighbour_cells, search_m
 from roomatlas.operators.listings import is_located, vacant_located
 
+# The map search: listings within 2 km of the centre, at most 100 of them.
 SEARCH_RADIUS_M = 2000.0
 SEARCH_LIMIT = 100
 
