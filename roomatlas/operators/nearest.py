@@ -1,9 +1,10 @@
 """Nearest-site assignment and the listing-to-site distance matrix.
 
 A site wins on its distance rounded to 0.01 km, ties going to the smallest name, with no
-distance cap.  Small site tables (the usual case: a city's campuses) travel to every task as
-one broadcast array, so listings are never shuffled.  Large site tables use an exact
-multi-level cube grid instead.
+distance cap.  A handful of sites (the usual case: a city's campuses) travels to every task as
+one array and every listing is compared with each, so listings are never shuffled.  With more
+sites that per-row work would grow with the site count, so an exact multi-level cube grid
+compares each listing with nearby sites only.
 """
 
 from __future__ import annotations
@@ -13,24 +14,29 @@ from pyspark.sql import functions as F
 
 from roomatlas.functions.geo import REPORT_RADIUS_KM, Metric, cube_cell, neighbour_cells, report_km
 
-# Largest site table sent to every task as one array (about 40 bytes per site).
-BROADCAST_SITES_LIMIT = 50_000
+# Most sites compared with every listing (one array per task); beyond, the cube grid.
+ARRAY_SITES_LIMIT = 256
+# Most sites whose 27 neighbouring cubes are broadcast in the grid join; beyond, a shuffle.
+BROADCAST_SITES_LIMIT = 20_000
 
 # Rounded distances hide up to half a rounding step (0.005 km) of true distance.
 _ROUNDING_SLACK_KM = 0.005 + 1e-6
 _REPORT_SPHERE = Metric("report", REPORT_RADIUS_KM * 1000.0, False)
 
 
-def nearest_site(located: DataFrame, sites: DataFrame,
+def nearest_site(located: DataFrame, sites: DataFrame, array_limit: int = ARRAY_SITES_LIMIT,
                  broadcast_limit: int = BROADCAST_SITES_LIMIT) -> DataFrame:
     """``located`` plus ``nearest_university`` and ``dist_nearest_uni`` (km, 2 decimals).
 
     ``located`` needs ``id_apto``, ``lat`` and ``lon``; ``sites`` needs ``nombre``, ``lat`` and
-    ``lon``.  With no site at all both new columns are null.
+    ``lon``.  With no site at all both new columns are null.  The site count, checked first,
+    picks the method: up to ``array_limit`` the array comparison, beyond it the cube grid,
+    whose site side is broadcast up to ``broadcast_limit``.
     """
-    if sites.count() <= broadcast_limit:
+    n_sites = sites.count()
+    if n_sites <= array_limit:
         return _nearest_by_array(located, sites)
-    return _nearest_by_grid(located, sites)
+    return _nearest_by_grid(located, sites, broadcast=n_sites <= broadcast_limit)
 
 
 def _nearest_by_array(located: DataFrame, sites: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def _grid_sides_km() -> list[float]:
     return sides
 
 
-def _nearest_by_grid(located: DataFrame, sites: DataFrame) -> DataFrame:
+def _nearest_by_grid(located: DataFrame, sites: DataFrame, broadcast: bool) -> DataFrame:
     """Exact nearest site for site tables too large to broadcast.
 
     At each level the candidates of a listing are the sites in the 27 cubes around it, which
@@ -79,6 +85,8 @@ def _nearest_by_grid(located: DataFrame, sites: DataFrame) -> DataFrame:
         near = (sites.select("nombre", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
                 .withColumn("_n", F.explode(neighbour_cells(site_cell)))
                 .select("nombre", "s_lat", "s_lon", "_n.cx", "_n.cy", "_n.cz"))
+        if broadcast:
+            near = F.broadcast(near)
         best = (probe.join(near, ["cx", "cy", "cz"])
                 .groupBy("id_apto")
                 .agg(F.min(F.struct(report_km(F.col("s_lat"), F.col("s_lon"), F.col("lat"), F.col("lon")).alias("km"),

@@ -99,8 +99,10 @@ def test_grid_nearest_site_equals_broadcast_array(spark):
     by_array = {r["id_apto"]: (r["nearest_university"], r["dist_nearest_uni"])
                 for r in nearest.nearest_site(located, site_df).collect()}
     by_grid = {r["id_apto"]: (r["nearest_university"], r["dist_nearest_uni"])
-               for r in nearest.nearest_site(located, site_df, broadcast_limit=0).collect()}
-    assert by_grid == by_array
+               for r in nearest.nearest_site(located, site_df, array_limit=0).collect()}
+    by_shuffled_grid = {r["id_apto"]: (r["nearest_university"], r["dist_nearest_uni"])
+                        for r in nearest.nearest_site(located, site_df, array_limit=0, broadcast_limit=0).collect()}
+    assert by_grid == by_array and by_shuffled_grid == by_array
 
 
 def test_cube_join_finds_exactly_the_brute_force_pairs(spark):
