@@ -14,12 +14,12 @@ from roomatlas.operators import changes
 from roomatlas.schemas import APPLICATIONS, LISTINGS
 from roomatlas.session import new_output_dir
 from roomatlas.sources.sinks import publish_version, write_new
-from roomatlas.sources.tables import Snapshot
+from roomatlas.sources.tables import open_snapshot
 
 
 def update_availability(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply the batch of free-room changes; write the new listings and the rejected changes."""
-    s = Snapshot(spark, root)
+    s = open_snapshot(spark, root)
     out = out or new_output_dir(spark, "update_availability")
     snapshot, rejected = changes.update_availability(s.listings(), s.room_updates())
     write_new(rejected, f"{out}/rejected")
@@ -27,7 +27,7 @@ def update_availability(spark: SparkSession, root: str, out: str | None = None)
 
 
 def _register(spark: SparkSession, root: str, role: str, out: str | None) -> DataFrame:
-    s = Snapshot(spark, root)
+    s = open_snapshot(spark, root)
     out = out or new_output_dir(spark, f"register_{role}")
     snapshot, refused = changes.register_users(s.users(), changes.signups_for_role(s.signups(), role), role)
     write_new(refused, f"{out}/refused")
@@ -47,7 +47,7 @@ def register_applicants(spark: SparkSession, root: str, out: str | None = None)
 def append_applications(spark: SparkSession, root: str, as_of: dt.date = changes.DEFAULT_AS_OF,
                         out: str | None = None) -> DataFrame:
     """Append the submitted applications as pending, dated ``as_of``."""
-    s = Snapshot(spark, root)
+    s = open_snapshot(spark, root)
     out = out or new_output_dir(spark, "append_applications")
     new = changes.append_applications(s.applications(), s.form_submissions(), as_of)
     return spark.read.schema(APPLICATIONS).parquet(write_new(new, f"{out}/applications", sort_by=["id_apto"]))
@@ -56,7 +56,7 @@ def append_applications(spark: SparkSession, root: str, as_of: dt.date = changes
 def intake_submissions(spark: SparkSession, root: str, as_of: dt.date = changes.DEFAULT_AS_OF,
                        out: str | None = None) -> DataFrame:
     """Register web-form senders and file their applications, published as one version."""
-    s = Snapshot(spark, root)
+    s = open_snapshot(spark, root)
     out = out or new_output_dir(spark, "intake_submissions")
     users, refused, apps = changes.intake_submissions(s.users(), s.applications(), s.form_submissions(), as_of)
     paths = publish_version(spark, out, {"users": users, "applications": apps, "refused": refused},
@@ -66,7 +66,7 @@ def intake_submissions(spark: SparkSession, root: str, as_of: dt.date = changes.
 
 def delete_users_cascade(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Delete requested users and their listings, published as one version."""
-    s = Snapshot(spark, root)
+    s = open_snapshot(spark, root)
     out = out or new_output_dir(spark, "delete_users_cascade")
     users, listings = changes.delete_users_cascade(s.users(), s.listings(), s.removals())
     paths = publish_version(spark, out, {"users": users, "listings": listings},
@@ -76,7 +76,7 @@ def delete_users_cascade(spark: SparkSession, root: str, out: str | None = None)
 
 def delete_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Delete the listings named by removal requests."""
-    s = Snapshot(spark, root)
+    s = open_snapshot(spark, root)
     out = out or new_output_dir(spark, "delete_listings")
     return spark.read.schema(LISTINGS).parquet(
         write_new(changes.delete_listings(s.listings(), s.removals()), f"{out}/listings", sort_by=["id_apto"]))

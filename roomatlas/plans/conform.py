@@ -9,7 +9,7 @@ from roomatlas.operators import conform
 from roomatlas.operators.model import price_per_room_model as fit_price_per_room
 from roomatlas.plans.market import Market
 from roomatlas.session import new_output_dir
-from roomatlas.sources.tables import Snapshot
+from roomatlas.sources.tables import open_snapshot
 
 
 def _split_and_write(spark: SparkSession, checked: DataFrame, out: str) -> DataFrame:
@@ -21,19 +21,19 @@ def _split_and_write(spark: SparkSession, checked: DataFrame, out: str) -> DataF
 
 def conform_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Listings checked against the source schema, split into accepted and rejected."""
-    checked = conform.conform_listings(Snapshot(spark, root).listings())
+    checked = conform.conform_listings(open_snapshot(spark, root).listings())
     return _split_and_write(spark, checked, out or new_output_dir(spark, "conform_listings"))
 
 
 def conform_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Users checked against the source schema, split into accepted and rejected."""
-    checked = conform.conform_users(Snapshot(spark, root).users())
+    checked = conform.conform_users(open_snapshot(spark, root).users())
     return _split_and_write(spark, checked, out or new_output_dir(spark, "conform_users"))
 
 
 def conform_applications(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Applications with parsed dates, split into accepted and rejected."""
-    checked = conform.conform_applications(Snapshot(spark, root).applications())
+    checked = conform.conform_applications(open_snapshot(spark, root).applications())
     return _split_and_write(spark, checked, out or new_output_dir(spark, "conform_applications"))
 
 

@@ -11,14 +11,14 @@ from roomatlas.operators import reports as rep
 from roomatlas.session import new_output_dir
 from roomatlas.sources import responses
 from roomatlas.sources.sinks import write_new
-from roomatlas.sources.tables import Snapshot
+from roomatlas.sources.tables import open_snapshot
 
 
 def _ingest(spark: SparkSession, root: str, endpoint: str, name: str, columns: list[str],
             out: str | None) -> DataFrame:
     """Parse the endpoint's bodies once; write records and quarantined bodies; return the records."""
     out = out or new_output_dir(spark, name)
-    both = responses.records_and_quarantine(spread(Snapshot(spark, root).response_bodies()), endpoint)
+    both = responses.records_and_quarantine(spread(open_snapshot(spark, root).response_bodies()), endpoint)
     kind = F.when(F.col("reason").isNull(), "records").otherwise("quarantine")
     both.withColumn("kind", kind).write.mode("errorifexists").partitionBy("kind").parquet(out)
     return spark.read.parquet(f"{out}/kind=records").select(*columns)
@@ -51,7 +51,7 @@ def site_report_from_responses(spark: SparkSession, root: str, out: str | None =
     columns instead of parsing JSON again.  Writes the occupation and
     price-band reports of the same snapshot beside the site report, which it returns.
     """
-    bodies = spread(Snapshot(spark, root).response_bodies())
+    bodies = spread(open_snapshot(spark, root).response_bodies())
     out = out or new_output_dir(spark, "site_report_from_responses")
     snaps = {}
     for endpoint in (responses.LISTINGS_ENDPOINT, responses.APPLICATIONS_ENDPOINT, responses.SITES_ENDPOINT):

@@ -1,30 +1,16 @@
-"""The market's tables from a metastore database or a JDBC source instead of Parquet folders."""
+"""Reading the market's tables from a database instead of Parquet folders.
+
+``CatalogSnapshot`` (in ``sources.tables``) reads metastore tables; every job accepts a root of
+the form ``catalog:<database>``.  ``scan_jdbc`` reads a table from a JDBC source in parallel.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomatlas.schemas import TABLES
-from roomatlas.sources.tables import Snapshot
-
-
-class CatalogSnapshot(Snapshot):
-    """The same tables as ``Snapshot``, read from ``database`` in the session's catalog.
-
-    Catalog tables carry their own schema; the columns are checked against the declared one
-    so a drifted table fails at once.
-    """
-
-    def __init__(self, spark: SparkSession, database: str):
-        super().__init__(spark, database)
-        self.database = database
+from roomatlas.sources.tables import CatalogSnapshot
 
-    def table(self, name: str) -> DataFrame:
-        df = self.spark.table(f"{self.database}.{name}")
-        missing = set(TABLES[name].fieldNames()) - set(df.columns)
-        if missing:
-            raise ValueError(f"{self.database}.{name} lacks columns {sorted(missing)}")
-        return df.select(*TABLES[name].fieldNames())
+__all__ = ["CatalogSnapshot", "scan_jdbc"]
 
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,

@@ -56,3 +56,33 @@ class Snapshot:
 
     def response_bodies(self) -> DataFrame:
         return self.table("response_bodies")
+
+
+CATALOG_PREFIX = "catalog:"
+
+
+class CatalogSnapshot(Snapshot):
+    """The same tables, read from ``database`` in the session's catalog.
+
+    Catalog tables carry their own schema; the columns are checked against the declared one
+    so a drifted table fails at once.
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, f"{CATALOG_PREFIX}{database}")
+        self.database = database
+
+    def table(self, name: str) -> DataFrame:
+        df = self.spark.table(f"{self.database}.{name}")
+        missing = set(TABLES[name].fieldNames()) - set(df.columns)
+        if missing:
+            raise ValueError(f"{self.database}.{name} lacks columns {sorted(missing)}")
+        return df.select(*TABLES[name].fieldNames())
+
+
+def open_snapshot(spark: SparkSession, root: str) -> Snapshot:
+    """The snapshot named by ``root``: ``catalog:<database>`` for catalog tables, otherwise a
+    folder holding one ``<table>.parquet`` per table."""
+    if root.startswith(CATALOG_PREFIX):
+        return CatalogSnapshot(spark, root[len(CATALOG_PREFIX):])
+    return Snapshot(spark, root)

@@ -22,7 +22,7 @@ from roomatlas.plans.market import Market
 from roomatlas.schemas import APPLICATION_COLUMNS, APPLICATIONS, FORM_SUBMISSIONS, LISTING_COLUMNS, ROOM_UPDATES
 from roomatlas.session import new_output_dir
 from roomatlas.sources.sinks import write_new
-from roomatlas.sources.tables import Snapshot
+from roomatlas.sources.tables import CATALOG_PREFIX, open_snapshot
 from roomatlas.streaming.state import BatchTable, VersionedTables, read_stream, run_available
 
 _COUNTS = T.StructType([T.StructField("nombre", T.StringType()), T.StructField("num_postulaciones", T.LongType())])
@@ -32,8 +32,12 @@ _DAILY = T.StructType([T.StructField("day", T.DateType()), T.StructField("ocupac
 
 def _source(spark: SparkSession, root: str, table: str, schema, stream_folder: str | None,
             max_files: int | None) -> DataFrame:
+    """The arriving files of ``table``: those in ``stream_folder``, or the table's files in the
+    snapshot folder."""
     if stream_folder:
         return read_stream(spark, stream_folder, schema, "*.parquet", max_files)
+    if root.startswith(CATALOG_PREFIX):
+        raise ValueError(f"streams read arriving files; pass stream_folder for {table}")
     return read_stream(spark, root, schema, f"{table}.parquet", max_files)
 
 
@@ -98,7 +102,7 @@ def stream_availability_updates(spark: SparkSession, root: str, out: str | None
     the change it applied, so a later-arriving change with a smaller seq never wins.
     """
     out = out or new_output_dir(spark, "stream_availability_updates")
-    base = Snapshot(spark, root).listings()
+    base = open_snapshot(spark, root).listings()
     versions = VersionedTables(spark, f"{out}/state")
     rejected = BatchTable(spark, f"{out}/rejected")
 
@@ -137,7 +141,7 @@ def stream_form_intake(spark: SparkSession, root: str, out: str | None = None,
     user snapshot from it, committed per batch as one version.
     """
     out = out or new_output_dir(spark, "stream_form_intake")
-    snap = Snapshot(spark, root)
+    snap = open_snapshot(spark, root)
     base_users = snap.users()
     new_apps = BatchTable(spark, f"{out}/new_applications")
     versions = VersionedTables(spark, f"{out}/state")
@@ -163,4 +167,4 @@ def stream_form_intake(spark: SparkSession, root: str, out: str | None = None,
 def stream_form_intake_applications(spark: SparkSession, root: str, out: str) -> DataFrame:
     """The application table after ``stream_form_intake`` ran on ``out``: old rows plus new."""
     added = BatchTable(spark, f"{out}/new_applications").read(APPLICATIONS)
-    return Snapshot(spark, root).applications().unionByName(added.select(*APPLICATION_COLUMNS))
+    return open_snapshot(spark, root).applications().unionByName(added.select(*APPLICATION_COLUMNS))
