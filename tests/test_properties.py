@@ -53,7 +53,8 @@ points = st.one_of(
 )
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, database=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(dates, min_size=1, max_size=300))
 def test_dates_parse_like_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "fecha string")
@@ -61,7 +62,8 @@ def test_dates_parse_like_python(spark, texts):
     assert got == [python_date(t) for t in texts]
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, database=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(points, min_size=1, max_size=300))
 def test_points_parse_like_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "coord string")
