@@ -146,3 +146,21 @@ def shared_catchment(pairs: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("nombre")).alias("sites"))
             .withColumn("n_sites", F.size("sites"))
             .where(F.col("n_sites") >= 2))
+
+
+def rent_by_distance_ring(located: DataFrame, centres: DataFrame, ring_m: float = 500.0,
+                          reach_m: float = 3000.0) -> DataFrame:
+    """Per centre and distance ring: located listings, mean rent and mean rent per room.
+
+    Ring r holds listings whose unrounded distance d satisfies r * ring_m <= d < (r + 1) * ring_m,
+    for d < reach_m; ``ring_start_m`` is r * ring_m.  Rent per room counts listings with a
+    price and rooms > 0.  Shows how rent falls off with distance from each campus.
+    """
+    pairs = candidate_pairs(located.select("id_apto", "precio", "cant_h", "lat", "lon"), centres, reach_m,
+                            GEOGRAPHIC)
+    per_room = F.when(F.col("precio").isNotNull() & (F.col("cant_h") > 0), F.col("precio") / F.col("cant_h"))
+    return (pairs.where(F.col("distance_m") < reach_m)
+            .withColumn("ring_start_m", (F.floor(F.col("distance_m") / ring_m) * ring_m).cast("int"))
+            .groupBy("nombre", "ring_start_m")
+            .agg(F.count(F.lit(1)).alias("num_aptos"), F.avg("precio").alias("avg_precio"),
+                 F.avg(per_room).alias("avg_precio_por_habitacion")))

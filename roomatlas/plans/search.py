@@ -54,3 +54,9 @@ def shared_catchment_listings(spark: SparkSession, root: str) -> DataFrame:
     """Vacant listings within 2 km of two or more campuses."""
     m = Market(spark, root)
     return radius.shared_catchment(radius.within_radius(m.located, m.sites))
+
+
+def rent_by_distance_ring(spark: SparkSession, root: str) -> DataFrame:
+    """Per campus and 500 m ring out to 3 km: listings, mean rent and mean rent per room."""
+    m = Market(spark, root)
+    return radius.rent_by_distance_ring(m.located, m.sites)

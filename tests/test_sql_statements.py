@@ -34,6 +34,7 @@ JOBS = {
     "nearby_listings_by_site": search.nearby_listings_by_site,
     "nearby_listings_swapped": search.nearby_listings_swapped,
     "shared_catchment_listings": search.shared_catchment_listings,
+    "rent_by_distance_ring": search.rent_by_distance_ring,
     "vacant_listings": lookups.vacant_listings, "listings_by_id": lookups.listings_by_id,
     "landlord_listings": lookups.landlord_listings, "landlord_portfolio": lookups.landlord_portfolio,
     "applications_by_listing": lookups.applications_by_listing,
