@@ -15,6 +15,7 @@ JOBS = [reports.site_report, reports.price_band_report, reports.nearest_site, re
         reports.listings_without_applications, reports.landlord_performance,
         reports.approx_distinct_applicants_by_site, search.within_radius, search.radius_counts,
         search.nearby_listings, search.nearby_listings_by_site, search.shared_catchment_listings,
+        search.rent_by_distance_ring,
         lookups.applicants_for_listing, lookups.fill_contact_details, lookups.landlord_listings,
         lookups.number_listings, quality.orphan_applications, quality.applicant_activity,
         quality.repeated_link_listings]
