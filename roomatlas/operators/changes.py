@@ -53,12 +53,12 @@ def update_availability(listings: DataFrame, changes: DataFrame) -> tuple[DataFr
     return snapshot, checked.where(F.col("reason").isNotNull())
 
 
-def register_users(users: DataFrame, requests: DataFrame, role: str) -> tuple[DataFrame, DataFrame]:
-    """(new user snapshot, refused requests with reason) for a batch of new accounts.
+def check_registrations(users: DataFrame, requests: DataFrame) -> DataFrame:
+    """Account requests with ``reason``: invalid_cc, duplicate_in_batch, existing_user, or null.
 
     ``requests`` has seq, cc, nombre, email, celular.  Per cc (ignoring case and trailing
     spaces) the request of smallest seq is the candidate; it is refused when its cc is null,
-    empty, too long, or already taken.  Accepted accounts get ``role`` whatever was asked.
+    empty, too long, or already taken.
     """
     batch = requests.select("seq", "cc", "nombre", "email", "celular").withColumn("_k", ci_key(F.col("cc")))
     first = batch.groupBy("_k").agg(F.min("seq").alias("_first"))
@@ -67,12 +67,24 @@ def register_users(users: DataFrame, requests: DataFrame, role: str) -> tuple[Da
     reason = (F.when(cc.isNull() | (cc == "") | (F.char_length(cc) > CC_MAX), "invalid_cc")
               .when(F.col("seq") != F.col("_first"), "duplicate_in_batch")
               .when(F.col("_taken"), "existing_user"))
-    checked = (batch.join(first, "_k", "left").join(taken, "_k", "left")
-               .withColumn("reason", reason).drop("_k", "_first", "_taken"))
+    return (batch.join(first, "_k", "left").join(taken, "_k", "left")
+            .withColumn("reason", reason).drop("_k", "_first", "_taken"))
+
+
+def with_accepted(users: DataFrame, checked: DataFrame, role: str) -> DataFrame:
+    """The user snapshot: every user plus the accepted requests, given ``role``."""
     accepted = checked.where(F.col("reason").isNull()).select(
         "cc", "nombre", "email", "celular", F.lit(role).alias("rol"))
-    snapshot = users.select(*USER_COLUMNS).unionByName(accepted)
-    return snapshot, checked.where(F.col("reason").isNotNull())
+    return users.select(*USER_COLUMNS).unionByName(accepted)
+
+
+def register_users(users: DataFrame, requests: DataFrame, role: str) -> tuple[DataFrame, DataFrame]:
+    """(new user snapshot, refused requests with reason) for a batch of new accounts.
+
+    Accepted accounts get ``role`` whatever was asked (see ``check_registrations``).
+    """
+    checked = check_registrations(users, requests)
+    return with_accepted(users, checked, role), checked.where(F.col("reason").isNotNull())
 
 
 def signups_for_role(signups: DataFrame, role: str) -> DataFrame:

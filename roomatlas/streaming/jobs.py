@@ -19,7 +19,8 @@ from roomatlas.functions.text import ci_key
 from roomatlas.operators import changes
 from roomatlas.operators.reports import SITE
 from roomatlas.plans.market import Market
-from roomatlas.schemas import APPLICATION_COLUMNS, APPLICATIONS, FORM_SUBMISSIONS, LISTING_COLUMNS, ROOM_UPDATES
+from roomatlas.schemas import (APPLICATION_COLUMNS, APPLICATIONS, FORM_SUBMISSIONS, LISTING_COLUMNS, LISTINGS,
+                               ROOM_UPDATES)
 from roomatlas.session import new_output_dir
 from roomatlas.sources.sinks import write_new
 from roomatlas.sources.tables import CATALOG_PREFIX, open_snapshot
@@ -93,17 +94,31 @@ def stream_daily_applications(spark: SparkSession, root: str, out: str | None =
     return updates.latest_per_key(_DAILY, ["day", "ocupacion"])
 
 
+_UPSERT = T.StructType(list(LISTINGS.fields) + [T.StructField("applied_seq", T.LongType())])
+
+
+def availability_snapshot(base: DataFrame, upserts: DataFrame) -> DataFrame:
+    """The listing snapshot: ``base`` overlaid, per listing, with its upserted row of greatest
+    ``applied_seq``, so the change of greatest seq wins whatever the arrival order."""
+    values = [c for c in LISTING_COLUMNS if c != "id_apto"]
+    latest = (upserts.groupBy("id_apto").agg(F.max_by(F.struct(*values), "applied_seq").alias("_r"))
+              .select("id_apto", *[F.col(f"_r.{c}").alias(c) for c in values]))
+    return base.join(latest.select("id_apto"), "id_apto", "left_anti").unionByName(latest).select(*LISTING_COLUMNS)
+
+
 def stream_availability_updates(spark: SparkSession, root: str, out: str | None = None,
                                 stream_folder: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Free-room changes applied continuously, upserting a versioned listing snapshot.
+    """Free-room changes applied continuously, upserting the listing snapshot.
 
-    Each batch validates its changes against the listings, writes the rejected ones, and
-    merges the valid ones into the previous snapshot version; the snapshot keeps the seq of
-    the change it applied, so a later-arriving change with a smaller seq never wins.
+    Each batch validates its changes against the listings and writes the rejected ones.  It
+    then upserts the changed listings: one full row per listing it changed, carrying the seq
+    of the change applied.  The snapshot is the listing table overlaid with the upserted row
+    of greatest seq per listing.  A trigger therefore writes rows in proportion to its batch,
+    not to the listing table, and a change that arrives late with a smaller seq never wins.
     """
     out = out or new_output_dir(spark, "stream_availability_updates")
     base = open_snapshot(spark, root).listings()
-    versions = VersionedTables(spark, f"{out}/state")
+    upserts = BatchTable(spark, f"{out}/upserts")
     rejected = BatchTable(spark, f"{out}/rejected")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -111,24 +126,21 @@ def stream_availability_updates(spark: SparkSession, root: str, out: str | None
         rejected.write(checked.where(F.col("reason").isNotNull()), batch_id)
         best = (checked.where(F.col("reason").isNull()).groupBy("id_apto")
                 .agg(F.max(F.struct("seq", "hab_disponibles")).alias("_c")))
-        prev = versions.latest(before=batch_id)
-        current = (base.withColumn("applied_seq", F.lit(None).cast("bigint")) if prev is None
-                   else versions.read("listings", prev))
-        newer = F.col("_c.seq") > F.coalesce(F.col("applied_seq"), F.lit(None).cast("bigint"))
-        wins = F.col("_c").isNotNull() & (F.col("applied_seq").isNull() | newer)
-        merged = (current.join(best, "id_apto", "left")
-                  .withColumn("hab_disponibles", F.when(wins, F.col("_c.hab_disponibles"))
-                              .otherwise(F.col("hab_disponibles")))
-                  .withColumn("applied_seq", F.when(wins, F.col("_c.seq")).otherwise(F.col("applied_seq")))
-                  .select(*LISTING_COLUMNS, "applied_seq"))
-        versions.commit({"listings": merged}, batch_id)
+        changed = (base.join(best, "id_apto")
+                   .withColumn("hab_disponibles", F.col("_c.hab_disponibles"))
+                   .withColumn("applied_seq", F.col("_c.seq"))
+                   .select(*LISTING_COLUMNS, "applied_seq"))
+        upserts.write(changed, batch_id)
 
     updates = _source(spark, root, "room_updates", ROOM_UPDATES, stream_folder, max_files)
     run_available(updates, f"{out}/_checkpoint", apply)
-    latest = versions.latest()
-    if latest is None:
-        return base.select(*LISTING_COLUMNS)
-    return versions.read("listings", latest).select(*LISTING_COLUMNS)
+    return availability_snapshot(base, upserts.read(_UPSERT).drop("batch"))
+
+
+_DECISION = T.StructType([T.StructField("_k", T.StringType()), T.StructField("seq", T.LongType()),
+                          T.StructField("cc", T.StringType()), T.StructField("nombre", T.StringType()),
+                          T.StructField("email", T.StringType()), T.StructField("celular", T.StringType()),
+                          T.StructField("reason", T.StringType())])
 
 
 def stream_form_intake(spark: SparkSession, root: str, out: str | None = None,
@@ -136,32 +148,37 @@ def stream_form_intake(spark: SparkSession, root: str, out: str | None = None,
                        max_files: int | None = None) -> DataFrame:
     """Web-form submissions processed continuously: applications appended, senders registered.
 
-    New application rows are written per batch.  Registration keeps, per identity number,
-    the submission of smallest seq seen so far (whatever the arrival order) and rebuilds the
-    user snapshot from it, committed per batch as one version.
+    Two queries read the submissions, each with its own checkpoint:
+    - one appends a pending application per submission;
+    - one keeps, in the streaming state store, the submission of smallest seq per identity
+      number (ignoring case and trailing spaces), whatever the arrival order.  Each trigger
+      checks only the identity numbers whose first submission changed and logs the decision.
+    The user snapshot is the user table plus the accepted first submissions.
     """
     out = out or new_output_dir(spark, "stream_form_intake")
-    snap = open_snapshot(spark, root)
-    base_users = snap.users()
+    base_users = open_snapshot(spark, root).users()
     new_apps = BatchTable(spark, f"{out}/new_applications")
-    versions = VersionedTables(spark, f"{out}/state")
-    empty = changes.submissions_as_signups(spark.createDataFrame([], FORM_SUBMISSIONS))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        new_apps.write(changes.append_applications(spark.createDataFrame([], APPLICATIONS), batch, as_of),
-                       batch_id)
-        prev = versions.latest(before=batch_id)
-        seen = empty if prev is None else versions.read("candidates", prev)
-        pool = seen.unionByName(changes.submissions_as_signups(batch)).withColumn("_k", ci_key(F.col("cc")))
-        first = pool.groupBy("_k").agg(F.min("seq").alias("seq"))
-        candidates = pool.join(first, ["_k", "seq"]).drop("_k")
-        users, refused = changes.register_users(base_users, candidates, changes.APPLICANT)
-        versions.commit({"candidates": candidates, "users": users, "refused": refused}, batch_id)
+    decisions = BatchTable(spark, f"{out}/decisions")
+    empty_apps = spark.createDataFrame([], APPLICATIONS)
 
     forms = _source(spark, root, "form_submissions", FORM_SUBMISSIONS, stream_folder, max_files)
-    run_available(forms, f"{out}/_checkpoint", apply)
-    latest = versions.latest()
-    return base_users if latest is None else versions.read("users", latest)
+    run_available(forms, f"{out}/_checkpoint_applications",
+                  lambda batch, i: new_apps.write(changes.append_applications(empty_apps, batch, as_of), i))
+
+    senders = changes.submissions_as_signups(
+        _source(spark, root, "form_submissions", FORM_SUBMISSIONS, stream_folder, max_files))
+    firsts = (senders.withColumn("_k", ci_key(F.col("cc"))).groupBy("_k")
+              .agg(F.min(F.struct("seq", "cc", "nombre", "email", "celular")).alias("_c")))
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        candidates = batch.select("_k", "_c.*")
+        checked = changes.check_registrations(base_users, candidates.drop("_k"))
+        decisions.write(candidates.select("_k", "seq").join(checked, "seq").select(*_DECISION.fieldNames()),
+                        batch_id)
+
+    run_available(firsts, f"{out}/_checkpoint_registrations", decide, "update")
+    current = decisions.latest_per_key(_DECISION, ["_k"])
+    return changes.with_accepted(base_users, current, changes.APPLICANT)
 
 
 def stream_form_intake_applications(spark: SparkSession, root: str, out: str) -> DataFrame:
