@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
 from roomatlas.operators import bands
 from roomatlas.operators.listings import located_listings
 from roomatlas.operators.model import price_per_room_model

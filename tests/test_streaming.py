@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from roomatlas.operators import changes
 from roomatlas.plans import reports
-from roomatlas.schemas import APPLICATIONS, FORM_SUBMISSIONS, ROOM_UPDATES
 from roomatlas.sources.tables import Snapshot
 from roomatlas.streaming import jobs
 from tests.support import data_dir
