@@ -96,37 +96,49 @@ def stream_daily_applications(spark: SparkSession, root: str, out: str | None =
 
 _UPSERT = T.StructType(list(LISTINGS.fields) + [T.StructField("applied_seq", T.LongType())])
 
+# Upserted batches folded into a new base once this many have gathered since the last one.
+COMPACT_AFTER_BATCHES = 100
+
 
 def availability_snapshot(base: DataFrame, upserts: DataFrame) -> DataFrame:
-    """The listing snapshot: ``base`` overlaid, per listing, with its upserted row of greatest
-    ``applied_seq``, so the change of greatest seq wins whatever the arrival order."""
-    values = [c for c in LISTING_COLUMNS if c != "id_apto"]
+    """The listing snapshot with ``applied_seq``: ``base`` overlaid, per listing, with its
+    upserted row of greatest ``applied_seq`` when that seq is greater than the base's own, so
+    the change of greatest seq wins whatever the arrival order."""
+    values = [c for c in LISTING_COLUMNS if c != "id_apto"] + ["applied_seq"]
     latest = (upserts.groupBy("id_apto").agg(F.max_by(F.struct(*values), "applied_seq").alias("_r"))
-              .select("id_apto", *[F.col(f"_r.{c}").alias(c) for c in values]))
-    return base.join(latest.select("id_apto"), "id_apto", "left_anti").unionByName(latest).select(*LISTING_COLUMNS)
+              .select("id_apto", "_r"))
+    wins = F.col("_r").isNotNull() & (F.col("applied_seq").isNull() | (F.col("_r.applied_seq") > F.col("applied_seq")))
+    return (base.join(latest, "id_apto", "left")
+            .select("id_apto", *[F.when(wins, F.col(f"_r.{c}")).otherwise(F.col(c)).alias(c) for c in values]))
 
 
 def stream_availability_updates(spark: SparkSession, root: str, out: str | None = None,
-                                stream_folder: str | None = None, max_files: int | None = None) -> DataFrame:
+                                stream_folder: str | None = None, max_files: int | None = None,
+                                compact_after: int = COMPACT_AFTER_BATCHES) -> DataFrame:
     """Free-room changes applied continuously, upserting the listing snapshot.
 
     Each batch validates its changes against the listings and writes the rejected ones.  It
     then upserts the changed listings: one full row per listing it changed, carrying the seq
-    of the change applied.  The snapshot is the listing table overlaid with the upserted row
-    of greatest seq per listing.  A trigger therefore writes rows in proportion to its batch,
+    of the change applied.  The snapshot is the base overlaid with the upserted row of
+    greatest seq per listing.  A trigger therefore writes rows in proportion to its batch,
     not to the listing table, and a change that arrives late with a smaller seq never wins.
+
+    After a run, once ``compact_after`` batches have gathered since the last compaction, the
+    snapshot is written as a new committed base (with each listing's applied seq) and later
+    reads start from it, so the upsert log read stays bounded.
     """
     out = out or new_output_dir(spark, "stream_availability_updates")
-    base = open_snapshot(spark, root).listings()
+    listings = open_snapshot(spark, root).listings()
     upserts = BatchTable(spark, f"{out}/upserts")
     rejected = BatchTable(spark, f"{out}/rejected")
+    bases = VersionedTables(spark, f"{out}/compacted")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = changes.room_change_reasons(base, batch.select("seq", "id_apto", "hab_disponibles"))
+        checked = changes.room_change_reasons(listings, batch.select("seq", "id_apto", "hab_disponibles"))
         rejected.write(checked.where(F.col("reason").isNotNull()), batch_id)
         best = (checked.where(F.col("reason").isNull()).groupBy("id_apto")
                 .agg(F.max(F.struct("seq", "hab_disponibles")).alias("_c")))
-        changed = (base.join(best, "id_apto")
+        changed = (listings.join(best, "id_apto")
                    .withColumn("hab_disponibles", F.col("_c.hab_disponibles"))
                    .withColumn("applied_seq", F.col("_c.seq"))
                    .select(*LISTING_COLUMNS, "applied_seq"))
@@ -134,7 +146,18 @@ def stream_availability_updates(spark: SparkSession, root: str, out: str | None
 
     updates = _source(spark, root, "room_updates", ROOM_UPDATES, stream_folder, max_files)
     run_available(updates, f"{out}/_checkpoint", apply)
-    return availability_snapshot(base, upserts.read(_UPSERT).drop("batch"))
+
+    compacted = bases.latest()
+    folded = -1 if compacted is None else compacted[0]
+    base = (listings.withColumn("applied_seq", F.lit(None).cast("bigint")) if compacted is None
+            else bases.read("listings", compacted))
+    pending = upserts.read(_UPSERT).where(F.col("batch") > folded)
+    snapshot = availability_snapshot(base, pending.drop("batch"))
+    newest = pending.agg(F.max("batch")).first()[0]
+    if newest is not None and pending.select("batch").distinct().count() >= compact_after:
+        version = bases.commit({"listings": snapshot}, newest)
+        snapshot = bases.read("listings", version)
+    return snapshot.select(*LISTING_COLUMNS)
 
 
 _DECISION = T.StructType([T.StructField("_k", T.StringType()), T.StructField("seq", T.LongType()),

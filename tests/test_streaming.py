@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from roomatlas.operators import changes
@@ -60,7 +62,8 @@ def test_daily_counts_equal_batch_counts(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_availability_stream_lets_the_greatest_seq_win_whatever_the_arrival(spark):
+@pytest.mark.parametrize("compact_after", [100, 1])
+def test_availability_stream_lets_the_greatest_seq_win_whatever_the_arrival(spark, compact_after):
     root = data_dir("sf0.001")
     work = tempfile.mkdtemp()
     updates = Snapshot(spark, root).room_updates()
@@ -74,9 +77,12 @@ def test_availability_stream_lets_the_greatest_seq_win_whatever_the_arrival(spar
     os.makedirs(inbox)
     out = os.path.join(work, "out")
     _arrive(staged[:1], inbox)
-    jobs.stream_availability_updates(spark, root, out, stream_folder=inbox, max_files=1)
+    jobs.stream_availability_updates(spark, root, out, stream_folder=inbox, max_files=1, compact_after=compact_after)
     _arrive(staged[1:], inbox)
-    got = jobs.stream_availability_updates(spark, root, out, stream_folder=inbox, max_files=1)
+    got = jobs.stream_availability_updates(spark, root, out, stream_folder=inbox, max_files=1,
+                                           compact_after=compact_after)
+    if compact_after == 1:
+        assert os.path.isdir(os.path.join(out, "compacted", "_commits"))
     want, _ = changes.update_availability(Snapshot(spark, root).listings(), updates)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
