@@ -65,3 +65,14 @@ def test_applications_are_combined_map_side_before_any_join(spark, job):
         job(spark, data_dir("sf0.001")).explain()
     text = out.getvalue()
     assert "partial_count(1)" in text or "partial_hll_sketch_agg" in text
+
+
+def test_small_centre_tables_are_broadcast_into_the_cube_join(spark):
+    text = plan(search.within_radius(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_nearest_site_streams_listings_past_one_site_array(spark):
+    text = plan(reports.nearest_site(spark, data_dir("sf0.001"))).split("== Physical Plan ==")[1]
+    tree = text.split("\n\n")[0]
+    assert "Join" not in tree and "Subquery" in text
