@@ -51,3 +51,13 @@ def test_search_results_are_formatted_for_display(spark):
     got = {r["id_apto"]: (r["precio"], r["distance_km"], r["habitaciones"])
            for r in format_search_results(df).collect()}
     assert got == {1: ("1,250,000", "0.50 Km", "2 / 3"), 2: (None, None, None)}
+
+
+def test_spread_only_splits_inputs_with_fewer_partitions_than_cores(spark):
+    from roomatlas.operators.partitioning import spread
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(1000).coalesce(1)
+    many = spark.range(1000).repartition(cores * 2)
+    assert spread(one).rdd.getNumPartitions() == cores
+    assert spread(many) is many
+    assert sorted(r[0] for r in spread(one).collect()) == list(range(1000))
