@@ -1,14 +1,14 @@
 """Near-duplicate documents: SetSketch registers propose links, full shingle sets confirm them.
 
-Every document is a set of word shingles.  A SetSketch keeps, for each of 128 registers, the
+Every document is a set of word shingles.  A SetSketch keeps, for each of 256 registers, the
 smallest of one exponential variate per shingle, truncated to an integer on a logarithmic
 scale.  Registers of two sets merge by taking maxima, and the share of equal registers grows
 with the Jaccard similarity of the sets.
 
 - Documents with the same set are one node, however many copies there are.
 - Nodes that agree on a band of four registers are candidates.  Each node is first compared
-  with one random member per shared band, which joins a large group of near copies in linear
-  work.
+  with its likeliest mates only, which joins a large group of near copies by a few links for
+  each member.
 - What is left are candidates from different components.  They are compared in blocks of
   bounded size, and only pairs whose likelihood estimate comes near the threshold leave a block.
 - Links count only once confirmed on the full sets.
@@ -31,16 +31,19 @@ from roomatlas.llm.textblocks import (FOLDED_SYMBOLS, Block, blocks, mix, prefix
                                       word_spans)
 from roomatlas.operators.components import connected_components
 
-REGISTERS = 128
-BAND = 4  # registers of 16 bits, so a band is one 64-bit number
+REGISTERS = 256
+#: Bands of four registers of 16 bits, so a band is one 64-bit number.  All registers count for estimates.
+BANDS = 32
 BASE = 1.001
 RATE = 20.0
 LARGEST = 2 ** 16 - 1
-#: Candidates stay if their estimate is at most so far below the threshold (over four standard errors).
-MARGIN = 0.15
+#: Candidates stay if their estimate is at most so far below the threshold (four standard errors).
+MARGIN = 0.09
 #: Buckets of up to so many nodes are compared by a join; larger ones in blocks of this size.
 BLOCK = 64
 WIDE_BLOCK = 512
+#: Members of a crowded bucket that each node is first compared with on full sets.
+MATES = 3
 
 _MULTIPLIERS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -96,7 +99,7 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
                 + equal * np.log(np.maximum(1 - more - less, 0) + tiny))
 
     low, high = np.zeros_like(u), np.minimum(u / v, v / u)
-    for _ in range(30):
+    for _ in range(20):
         third = (high - low) / 3
         rising = likelihood(low + third) < likelihood(high - third)
         low, high = np.where(rising, low + third, low), np.where(rising, high, high - third)
@@ -161,30 +164,40 @@ def _confirm(width: int, threshold: int):
     return run
 
 
-def _compare_block(threshold: float):
-    """Pairs across the two halves of a crowded bucket that may reach the threshold.
+def _compare_block(threshold: float, mates: int | None):
+    """Pairs across the two parts of a crowded bucket that may reach the threshold.
 
-    A pair leaves only from the first band that it shares.
+    With ``mates``, only the likeliest so many for each node.  Otherwise all pairs from different
+    components, each from the first band that it shares.
     """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         half, other = rows["half"].iloc[0], rows["other"].iloc[0]
         left, right = rows[rows["own"] == half], rows[rows["own"] == other]
-        found: list[pd.DataFrame] = []
+        ones, others = [np.zeros(0, int)], [np.zeros(0, int)]
         if len(left) and len(right):
             band = int(rows["band"].iloc[0])
-            theirs = _registers_of(right["bands"])
-            keys = theirs.view(np.int64)
-            for node, component, size, mine in zip(left["node"], left["component"], left["size"],
-                                                   _registers_of(left["bands"])):
-                earlier = (keys[:, :band] == mine.view(np.int64)[:band]).any(axis=1)
-                some = np.flatnonzero(~earlier & (right["component"] != component).to_numpy()
-                                      & ((right["node"] > node).to_numpy() | (half != other)))
-                if len(some):
-                    near = estimate(mine[None, :], theirs[some], np.full(len(some), float(size)),
-                                    right["size"].to_numpy()[some].astype(float))
-                    hit = some[near >= threshold]
-                    found.append(pd.DataFrame({"a": [node] * len(hit), "b": right["node"].to_numpy()[hit]}))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype=object)
+            mine, theirs = _registers_of(left["bands"]), _registers_of(right["bands"])
+            my_keys, keys = mine.view(np.int64), theirs.view(np.int64)
+            components = right["component"].to_numpy()
+            for i, component in enumerate(left["component"]):
+                equal = (theirs == mine[i]).sum(axis=1)
+                close = equal >= (threshold - 0.05) * REGISTERS
+                if half == other:
+                    close[i:i + 1 if mates else None] = False
+                if mates:
+                    some = np.flatnonzero(close)
+                    some = some[np.argsort(-equal[some], kind="stable")[:mates]]
+                else:
+                    some = np.flatnonzero(close & (components != component))
+                    some = some[~(keys[some, :band] == my_keys[i, :band]).any(axis=1)]
+                ones.append(np.full(len(some), i))
+                others.append(some)
+        one, two = np.concatenate(ones), np.concatenate(others)
+        if not len(one):
+            return pd.DataFrame({"a": [], "b": [], "near": []}).astype({"a": object, "b": object})
+        near = estimate(mine[one], theirs[two], left["size"].to_numpy(float)[one], right["size"].to_numpy(float)[two])
+        found = pd.DataFrame({"a": left["node"].to_numpy()[one], "b": right["node"].to_numpy()[two], "near": near})
+        return found[near >= threshold]
     return run
 
 
@@ -211,7 +224,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .agg(F.min_by(F.struct("_id", "_mark", "size", "bands"), F.struct("_id", "_mark")).alias("r"))
                    .select("node", "r.*"), "distinct-sets")
 
-    members = nodes.select("node", F.posexplode("bands").alias("band", "value"))
+    members = nodes.select("node", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "value"))
     buckets = (members.groupBy("band", "value")
                .agg(F.count(F.lit(1)).alias("n"),
                     F.min(F.struct(F.xxhash64("node", "band").alias("order"), "node")).alias("first"))
@@ -222,6 +235,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mates = shared.where("node <> mate").select(F.col("node").alias("a"), F.col("mate").alias("b")).distinct()
     best = (_estimated(mates, nodes).where(F.col("near") >= lowest)
             .groupBy("a").agg(F.max_by("b", "near").alias("b")))
+    likeliest = _crowded(shared.withColumn("component", F.col("node")), nodes, lowest, MATES)
+    best = _ordered_pairs(best.unionByName(likeliest))
     texts = _texts_of(named, nodes, shared)
     links = _confirmed(best, texts, width, threshold)
 
@@ -259,13 +274,30 @@ def _candidates(placed: DataFrame, nodes: DataFrame, lowest: float) -> DataFrame
              .where("a < b and component <> theirs").select("a", "b").distinct())
     close = _estimated(pairs, nodes).where(F.col("near") >= lowest).select("a", "b")
 
-    many = (placed.where(F.col("n") > BLOCK).join(nodes.select("node", "size", "bands"), "node")
+    return _ordered_pairs(close.unionByName(_crowded(placed, nodes, lowest, None)))
+
+
+def _ordered_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _crowded(members: DataFrame, nodes: DataFrame, lowest: float, mates: int | None) -> DataFrame:
+    """Pairs from buckets of more than ``BLOCK`` nodes, compared in parts of bounded size.
+
+    Mates are looked for within a node's own part, all pairs across every two parts.
+    """
+    many = (members.where(F.col("n") > BLOCK).join(nodes.select("node", "size", "bands"), "node")
             .withColumn("parts", F.ceil(F.col("n") / WIDE_BLOCK).cast("int"))
-            .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .withColumn("half", F.least("own", "with")).withColumn("other", F.greatest("own", "with")))
-    crowded = many.groupBy("band", "value", "half", "other").applyInPandas(_compare_block(lowest), "a binary, b binary")
-    return close.unionByName(crowded).distinct()
+            .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
+    if mates:
+        many = many.withColumn("with", F.col("own"))
+    else:
+        many = many.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    keys = ["band", "value", "half", "other"]
+    many = many.withColumn("half", F.least("own", "with")).withColumn("other", F.greatest("own", "with"))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (many.repartition(tasks, *keys).groupBy(*keys)
+            .applyInPandas(_compare_block(lowest, mates), "a binary, b binary, near double").select("a", "b"))
 
 
 def _labelled(sketched: DataFrame, grouped: DataFrame, id_col: str) -> DataFrame:
