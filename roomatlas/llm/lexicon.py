@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from roomatlas.llm.bpe import Encoder, Vocabulary
 from roomatlas.llm.textblocks import blocks, extended, with_columns
@@ -201,7 +201,7 @@ def token_ids(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", w
             yield with_columns(block.rows, {"ids": pa.array(_encoded(block, text_col, name, vocabulary_of),
                                                             pa.list_(pa.int32()))})
 
-    return docs.mapInArrow(run, extended(docs.schema, StructType().add("ids", "array<int>")))
+    return docs.mapInArrow(run, extended(docs.schema, StructType([StructField("ids", ArrayType(IntegerType()))])))
 
 
 def _encoded(block, text_col: str, name: str, vocabulary) -> list[np.ndarray]:

@@ -26,7 +26,7 @@ def attribute(token_ends: np.ndarray, section_ends: np.ndarray) -> tuple[np.ndar
     Tokens and sections both cover the text without gaps, so one search per token end joins
     them.  A token goes to the section that holds most of it, and of equal parts to the first.
     """
-    starts = np.concatenate([[0], token_ends[:-1]])
+    starts = np.concatenate([[0], token_ends])[:-1]
     first = np.searchsorted(section_ends, starts, side="right")
     last = np.searchsorted(section_ends, token_ends, side="left")
     owner = first.copy()

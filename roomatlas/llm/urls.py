@@ -97,7 +97,7 @@ def fit_urls(judged: DataFrame, text_col: str, verdict_col: str) -> UrlModel:
     """Models of accepted and of rejected URLs over all rows with a verdict.
 
     A fifth of the rows, picked by a hash of the text, is left out of the counts.  The cut is
-    the score that tells these apart with the least error, both classes weighing the same.
+    the middle of the gap that tells these apart with the least error, both classes weighing the same.
     """
     rows = judged.where(F.col(verdict_col).isin(ALLOW, BLOCK)).select(
         F.col(verdict_col).alias("label"), F.col(text_col).alias("_text")).dropna()
@@ -116,8 +116,9 @@ def fit_urls(judged: DataFrame, text_col: str, verdict_col: str) -> UrlModel:
         lost = np.concatenate([[0], np.cumsum(sizes[ALLOW])]) / sizes[ALLOW].sum()
         caught = np.concatenate([[0], np.cumsum(sizes[BLOCK])]) / sizes[BLOCK].sum()
         best = np.flatnonzero(np.isclose(lost - caught, (lost - caught).min()))
-        edges = np.array([*bins, bins[-1] + 1]) * width
-        model.cut = float(edges[best[len(best) // 2]])
+        below, above = np.array([bins[0], *(b + 1 for b in bins)]), np.array([*bins, bins[-1] + 1])
+        middle = best[len(best) // 2]
+        model.cut = float(below[middle] + above[middle]) / 2 * width
     return model
 
 
