@@ -33,7 +33,3 @@ def digits_as_long(text: Column) -> Column:
     """An identity number read as an integer when it is all digits; else null."""
     return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
-
-def code_points(text: Column) -> Column:
-    """Length in Unicode code points (Spark counts characters, not bytes)."""
-    return F.char_length(text)

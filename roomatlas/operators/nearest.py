@@ -67,20 +67,21 @@ def _grid_sides_km() -> list[float]:
 def _nearest_by_grid(located: DataFrame, sites: DataFrame, broadcast: bool) -> DataFrame:
     """Exact nearest site for site tables too large to broadcast.
 
-    At each level the candidates of a listing are the sites in the 27 cubes around it, which
-    include every site within one cube side.  A listing is settled once its best rounded
+    Every distinct point is placed once, however many listings share it.  At each level its
+    candidates are the sites in the 27 cubes around it, which
+    include every site within one cube side.  A point is settled once its best rounded
     distance plus the rounding slack fits inside the side: then every site that could tie or
-    win after rounding was a candidate.  Unsettled listings move to the next, doubled side; the
-    last cube spans the globe, so every listing settles.
+    win after rounding was a candidate.  Unsettled points move to the next, doubled side; the
+    last cube spans the globe, so every point settles.
     """
-    keys = located.select("id_apto", "lat", "lon")
+    keys = located.select("lat", "lon").distinct()
     pending = keys
     settled = []
     sides = _grid_sides_km()
     for i, side_km in enumerate(sides):
         side_m = side_km * 1000.0
         cell = cube_cell(F.col("lat"), F.col("lon"), _REPORT_SPHERE, side_m)
-        probe = pending.withColumn("_c", cell).select("id_apto", "lat", "lon", "_c.cx", "_c.cy", "_c.cz")
+        probe = pending.withColumn("_c", cell).select("lat", "lon", "_c.cx", "_c.cy", "_c.cz")
         site_cell = cube_cell(F.col("s_lat"), F.col("s_lon"), _REPORT_SPHERE, side_m)
         near = (sites.select("nombre", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
                 .withColumn("_n", F.explode(neighbour_cells(site_cell)))
@@ -88,7 +89,7 @@ def _nearest_by_grid(located: DataFrame, sites: DataFrame, broadcast: bool) -> D
         if broadcast:
             near = F.broadcast(near)
         best = (probe.join(near, ["cx", "cy", "cz"])
-                .groupBy("id_apto")
+                .groupBy("lat", "lon")
                 .agg(F.min(F.struct(report_km(F.col("s_lat"), F.col("s_lon"), F.col("lat"), F.col("lon")).alias("km"),
                                     F.col("nombre").alias("nombre"))).alias("_best")))
         last = i == len(sides) - 1
@@ -97,13 +98,13 @@ def _nearest_by_grid(located: DataFrame, sites: DataFrame, broadcast: bool) -> D
         settled.append(done)
         if last:
             break
-        pending = pending.join(done.select("id_apto"), "id_apto", "left_anti").checkpoint()
+        pending = pending.join(done.select("lat", "lon"), ["lat", "lon"], "left_anti").checkpoint()
         if pending.isEmpty():
             break
     result = settled[0]
     for part in settled[1:]:
         result = result.unionByName(part)
-    return (located.join(result, "id_apto", "left")
+    return (located.join(result, ["lat", "lon"], "left").select(*located.columns, "_best")
             .withColumn("nearest_university", F.col("_best.nombre"))
             .withColumn("dist_nearest_uni", F.col("_best.km"))
             .drop("_best"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomatlas.functions.dates import parse_fecha
 from roomatlas.functions.text import ci_key
+from roomatlas.operators.components import connected_components
 from roomatlas.schemas import APPLICATION_COLUMNS
 
 
@@ -53,41 +54,19 @@ def repeated_link_listings(listings: DataFrame) -> DataFrame:
             .withColumn("n", F.size("ids")))
 
 
-def identity_groups(users: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of users linked by shared email or phone.
+def identity_groups(users: DataFrame) -> DataFrame:
+    """Connected components of users linked by shared email or phone, labelled by their smallest cc.
 
-    Users and their contact keys form a bipartite graph with one edge per (user, key), never
-    one per pair of users, so a key shared by many users costs linear work.  Labels start as
-    each user's cc.  Every round:
-    - each key takes the smallest label among its users, and each user the smallest label
-      among its keys;
-    - each user then also takes its label's own label (pointer jumping), which halves long
-      chains every round, so rounds grow with the logarithm of a component's length, not the
-      length itself.
-    Labels only ever move to smaller ccs of the same component, so a component ends labelled
-    by its smallest cc.  Each round is checkpointed to cut lineage.
+    Users are linked to their contact keys, never to one another, so a key shared by many users
+    costs linear work.  Users come before keys in the order of nodes, so a component's smallest
+    node is a user.
     """
     email = F.lower(F.trim(F.col("email")))
-    keyed = users.select("cc", F.when(email.isNotNull(), F.concat(F.lit("e:"), email)).alias("_e"),
-                         F.when(F.col("celular").isNotNull(), F.concat(F.lit("p:"), F.col("celular"))).alias("_p"))
-    members = (keyed.select("cc", F.explode(F.array("_e", "_p")).alias("key"))
-               .where(F.col("key").isNotNull()).distinct().checkpoint())
-    labels = users.select("cc").distinct().withColumn("label", F.col("cc")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = members.join(labels, "cc").groupBy("key").agg(F.min("label").alias("_kl"))
-        offered = members.join(key_label, "key").groupBy("cc").agg(F.min("_kl").alias("_nl"))
-        spread_labels = labels.join(offered, "cc", "left").select(
-            "cc", "label", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("_new"))
-        parents = labels.select(F.col("cc").alias("_new"), F.col("label").alias("_pl"))
-        updated = (spread_labels.join(parents, "_new", "left")
-                   .select("cc", F.least(F.col("_new"), F.coalesce(F.col("_pl"), F.col("_new"))).alias("_next"),
-                           "label")
-                   .select("cc", F.col("_next").alias("label"), (F.col("_next") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        labels = updated.select("cc", "label")
-        if updated.where(F.col("_changed")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"identity groups did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("cc", F.col("label").alias("group_id"), "group_size")
+    person = F.concat(F.lit("0:"), F.col("cc"))
+    links = users.select(person.alias("a"), F.explode(F.array(
+        F.concat(F.lit("1:"), email), F.concat(F.lit("2:"), F.col("celular")))).alias("b")).where("b is not null")
+    labels = (users.select("cc").distinct()
+              .join(connected_components(links), person == F.col("node"), "left")
+              .select("cc", F.coalesce(F.substr("component", F.lit(3)), "cc").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("cc", "group_id", "group_size")

@@ -27,12 +27,13 @@ def sites(campuses: DataFrame) -> DataFrame:
             .distinct())
 
 
-def site_coordinates(campuses: DataFrame, names: DataFrame) -> DataFrame:
-    """The parsed point of each requested site name (column ``nombre`` of ``names``).
+def site_coordinates(sites: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request (``seq``, ``nombre``) with the point of the site it names.
 
-    Names match ignoring letter case and trailing spaces, the rule of the site service;
-    every stored row whose name matches is returned, with the requested name beside it.
+    Names match ignoring letter case and trailing spaces.  Of several matching sites the
+    smallest (nombre, lat, lon) is taken; without one, the point is null.
     """
-    probes = names.select(F.col("nombre").alias("requested"), ci_key(F.col("nombre")).alias("_k")).distinct()
-    catalogue = sites(campuses).withColumn("_k", ci_key(F.col("nombre")))
-    return probes.join(catalogue, "_k").select("requested", "nombre", "lat", "lon")
+    catalogue = (sites.groupBy(ci_key(F.col("nombre")).alias("_k"))
+                 .agg(F.min(F.struct("nombre", "lat", "lon")).alias("_site")))
+    return (requests.withColumn("_k", ci_key(F.col("nombre"))).join(catalogue, "_k", "left")
+            .select("seq", "nombre", F.col("_site.lat").alias("lat"), F.col("_site.lon").alias("lon")))

@@ -16,7 +16,7 @@ def _split_and_write(spark: SparkSession, checked: DataFrame, out: str) -> DataF
     """One write, partitioned into status=accepted and status=rejected; read back whole."""
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(out)
-    return spark.read.parquet(out).drop("status")
+    return spark.read.schema(checked.schema).parquet(out)
 
 
 def conform_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -20,8 +20,9 @@ def _ingest(spark: SparkSession, root: str, endpoint: str, name: str, columns: l
     out = out or new_output_dir(spark, name)
     both = responses.records_and_quarantine(spread(open_snapshot(spark, root).response_bodies()), endpoint)
     kind = F.when(F.col("reason").isNull(), "records").otherwise("quarantine")
-    both.withColumn("kind", kind).write.mode("errorifexists").partitionBy("kind").parquet(out)
-    return spark.read.parquet(f"{out}/kind=records").select(*columns)
+    both = both.withColumn("kind", kind)
+    both.write.mode("errorifexists").partitionBy("kind").parquet(out)
+    return spark.read.schema(both.schema).parquet(out).where(F.col("kind") == "records").select(*columns)
 
 
 def ingest_listing_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -21,6 +21,19 @@ def site_points(spark: SparkSession, root: str) -> DataFrame:
     return site_ops.site_points(Market(spark, root).snapshot.campuses())
 
 
+def site_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """The point of each requested campus name, as the map page asks for it before a search."""
+    market = Market(spark, root)
+    return site_ops.site_coordinates(market.sites, market.snapshot.campus_requests())
+
+
+def distance_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per located listing, with its distance in km to each campus in a column of its own."""
+    market = Market(spark, root)
+    names = [r["nombre"] for r in market.sites.select("nombre").distinct().orderBy("nombre").collect()]
+    return nearest.distance_matrix_wide(nearest.distance_matrix(market.located, market.sites), names)
+
+
 def nearest_site(spark: SparkSession, root: str) -> DataFrame:
     """Each located listing's nearest campus and its distance in km."""
     return Market(spark, root).enriched.select("id_apto", "nearest_university", "dist_nearest_uni")

@@ -85,6 +85,12 @@ RESPONSE_BODIES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+CAMPUS_REQUESTS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("nombre", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+])
+
 TABLES = {
     "listings": LISTINGS,
     "campuses": CAMPUSES,
@@ -95,6 +101,7 @@ TABLES = {
     "signups": SIGNUPS,
     "removals": REMOVALS,
     "response_bodies": RESPONSE_BODIES,
+    "campus_requests": CAMPUS_REQUESTS,
 }
 
 # Public user columns: the clear-text password never leaves a loader.

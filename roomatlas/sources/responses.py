@@ -19,6 +19,7 @@ APPLICATIONS_ENDPOINT = "/postu"
 SITES_ENDPOINT = "/universidades"
 
 _RAW_ARRAY = T.ArrayType(T.StringType())
+_WRAPPED = T.StructType([T.StructField("v", _RAW_ARRAY), T.StructField("_bad", T.StringType())])
 _RAW_POINT = T.StructType([T.StructField("x", T.StringType()), T.StructField("y", T.StringType())])
 
 
@@ -45,10 +46,28 @@ def _point(text: Column) -> tuple[Column, Column]:
     return _double(p["x"]), _double(p["y"])
 
 
+def _json_array(text: Column) -> Column:
+    """The raw texts of a JSON array's elements; null for anything but exactly one array.
+
+    The parser ignores what follows a complete value, so the text is read as the value of an
+    object and as the only element of an array: no trailing text is valid in both places.
+    """
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_bad"}
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _WRAPPED, strict)
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_RAW_ARRAY), strict)
+    return F.when(field["_bad"].isNull() & (F.size(element) == 1) & element[0].isNotNull(), field["v"])
+
+
+def _string(element: Column, record: Column, name: str) -> Column:
+    """A text field; null unless its JSON value is a string."""
+    value = F.try_variant_get(F.try_parse_json(element), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", record[name]).alias(name)
+
+
 def parse_bodies(bodies: DataFrame, endpoint: str) -> DataFrame:
     """The endpoint's bodies as (body_id, fetched_at, _arr): the raw texts of the rows, or a
     null ``_arr`` when the body is not a valid response."""
-    raw = F.from_json(F.col("body"), _RAW_ARRAY)
+    raw = _json_array(F.col("body"))
     rows = bodies.where(F.col("endpoint") == endpoint).select("body_id", "fetched_at", raw.alias("_arr"))
     if endpoint == APPLICATIONS_ENDPOINT:
         # The first element holds the rows; later elements describe columns and are ignored.
@@ -82,7 +101,7 @@ def latest_valid_body(bodies: DataFrame, endpoint: str) -> DataFrame:
 def _listing_fields(el: Column) -> list[Column]:
     r = F.from_json(el, LISTING_RECORD)
     lat, lon = _point(r["coord"])
-    return [_integer(r["id_apto"], "bigint").alias("id_apto"), r["link"].alias("link"),
+    return [_integer(r["id_apto"], "bigint").alias("id_apto"), _string(el, r, "link"),
             _integer(r["precio"], "int").alias("precio"), _integer(r["cant_h"], "int").alias("cant_h"),
             lat.alias("lat"), lon.alias("lon"),
             _integer(r["hab_disponibles"], "int").alias("hab_disponibles"),
@@ -91,15 +110,15 @@ def _listing_fields(el: Column) -> list[Column]:
 
 def _application_fields(el: Column) -> list[Column]:
     r = F.from_json(el, APPLICATION_RECORD)
-    return [_integer(r["id_apto"], "bigint").alias("id_apto"), r["cc_postulado"].alias("cc_postulado"),
-            parse_fecha(r["fecha"]).alias("fecha"), r["ocupacion"].alias("ocupacion"),
-            r["interes"].alias("interes"), r["estado"].alias("estado")]
+    return [_integer(r["id_apto"], "bigint").alias("id_apto"), _string(el, r, "cc_postulado"),
+            parse_fecha(r["fecha"]).alias("fecha"), _string(el, r, "ocupacion"),
+            _string(el, r, "interes"), _string(el, r, "estado")]
 
 
 def _site_fields(el: Column) -> list[Column]:
     r = F.from_json(el, SITE_RECORD)
     lat, lon = _point(r["coord"])
-    return [r["nombre"].alias("nombre"), lat.alias("lat"), lon.alias("lon")]
+    return [_string(el, r, "nombre"), lat.alias("lat"), lon.alias("lon")]
 
 
 FIELDS = {LISTINGS_ENDPOINT: _listing_fields, APPLICATIONS_ENDPOINT: _application_fields,

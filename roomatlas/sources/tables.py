@@ -11,6 +11,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any file system that Spark reads is a folder; a missing path is an error."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        raise FileNotFoundError(path)
+    return files.getFileStatus(where).isDirectory()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the snapshot folder ``root``, read with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
@@ -57,6 +66,9 @@ class Snapshot:
     def response_bodies(self) -> DataFrame:
         return self.table("response_bodies")
 
+    def campus_requests(self) -> DataFrame:
+        return self.table("campus_requests")
+
 
 CATALOG_PREFIX = "catalog:"
 

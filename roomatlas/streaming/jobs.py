@@ -23,7 +23,7 @@ from roomatlas.schemas import (APPLICATION_COLUMNS, APPLICATIONS, FORM_SUBMISSIO
                                ROOM_UPDATES)
 from roomatlas.session import new_output_dir
 from roomatlas.sources.sinks import write_new
-from roomatlas.sources.tables import CATALOG_PREFIX, open_snapshot
+from roomatlas.sources.tables import CATALOG_PREFIX, is_folder, open_snapshot, table_path
 from roomatlas.streaming.state import BatchTable, VersionedTables, read_stream, run_available
 
 _COUNTS = T.StructType([T.StructField("nombre", T.StringType()), T.StructField("num_postulaciones", T.LongType())])
@@ -34,11 +34,14 @@ _DAILY = T.StructType([T.StructField("day", T.DateType()), T.StructField("ocupac
 def _source(spark: SparkSession, root: str, table: str, schema, stream_folder: str | None,
             max_files: int | None) -> DataFrame:
     """The arriving files of ``table``: those in ``stream_folder``, or the table's files in the
-    snapshot folder."""
+    snapshot folder.  A table is one Parquet file or a folder of them; a missing one is an error."""
     if stream_folder:
         return read_stream(spark, stream_folder, schema, "*.parquet", max_files)
     if root.startswith(CATALOG_PREFIX):
         raise ValueError(f"streams read arriving files; pass stream_folder for {table}")
+    path = table_path(root, table)
+    if is_folder(spark, path):
+        return read_stream(spark, path, schema, "*.parquet", max_files)
     return read_stream(spark, root, schema, f"{table}.parquet", max_files)
 
 

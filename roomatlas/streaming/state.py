@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The one reading error that means that no batch has been written yet.
+NOTHING_WRITTEN = "PATH_NOT_FOUND"
+# Most state stores of a stateful stream.  Their number is fixed when its checkpoint is made, and
+# every trigger opens them all.
+STATE_PARTITIONS = 200
+
+
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` (those matching ``glob``) as a stream."""
@@ -32,8 +39,14 @@ def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFra
 
     Progress is kept in ``checkpoint``: a later run resumes after the last committed batch.
     """
-    query = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).foreachBatch(handler).start())
+    conf, key = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(key)
+    conf.set(key, str(min(int(usual), STATE_PARTITIONS)))
+    try:
+        query = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).foreachBatch(handler).start())
+    finally:
+        conf.set(key, usual)
     query.awaitTermination()
 
 
@@ -71,7 +84,9 @@ class BatchTable:
                 T.StructType(list(with_batch.fields) + [T.StructField("attempt", T.StringType())])
             ).parquet(f"{self.root}/data")
             committed = self._committed()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != NOTHING_WRITTEN:
+                raise
             return self.spark.createDataFrame([], with_batch)
         return data.join(F.broadcast(committed), ["batch", "attempt"], "left_semi").drop("attempt")
 
@@ -109,7 +124,9 @@ class VersionedTables:
         """The committed version of greatest batch id (below ``before`` when given), or None."""
         try:
             commits = self.spark.read.schema("batch_id bigint, attempt string").json(f"{self.root}/_commits/*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != NOTHING_WRITTEN:
+                raise
             return None
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)

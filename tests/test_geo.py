@@ -152,3 +152,12 @@ def test_site_points_flags_unusable_rows(spark):
     rows = [("A_b", "POINT(3.4 -76.5)"), ("A_b", "POINT(3.4 -76.5)"), ("Bad", "POINT(3.45)"), ("None", None)]
     got = {r["nombre"]: (r["display_name"], r["is_site"]) for r in site_points(frames.campuses(spark, rows)).collect()}
     assert got == {"A_b": ("A b", True), "Bad": ("Bad", False), "None": ("None", False)}
+
+
+def test_both_nearest_site_methods_agree_on_repeated_and_null_ids(spark):
+    located = spark.createDataFrame([(1, 3.4, -76.5), (1, 3.5, -76.5), (None, 3.5, -76.5), (None, 3.4, -76.5)],
+                                    "id_apto bigint, lat double, lon double")
+    site_df = spark.createDataFrame([("A", 3.4, -76.5), ("B", 3.5, -76.5)], "nombre string, lat double, lon double")
+    rows = [sorted(map(str, nearest.nearest_site(located, site_df, array_limit=n).collect())) for n in (0, 256)]
+    assert rows[0] == rows[1]
+    assert sum("'A'" in r for r in rows[0]) == 2

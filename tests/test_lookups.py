@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import random
 
 from roomatlas.operators import lookups, quality
@@ -114,13 +116,18 @@ def test_repeated_links_list_sorted_ids(spark):
         [("L", [1, 3], 2)]
 
 
-def test_a_long_chain_settles_in_few_rounds(spark):
-    # Users 0..255 linked in a path: user i shares a phone with i+1 and an e-mail with i-1.
-    n = 256
-    rows = [(f"u{i:04d}", None, f"m{(i + 1) // 2}@test.invalid", f"p{i // 2}", None) for i in range(n)]
-    users = frames.users(spark, rows)
-    got = {r["cc"]: (r["group_id"], r["group_size"]) for r in quality.identity_groups(users, max_rounds=20).collect()}
-    assert got == {f"u{i:04d}": ("u0000", n) for i in range(n)}
+@pytest.mark.parametrize("order", ["sorted", "random", "alternating"])
+def test_long_chains_of_users_are_one_group(spark, order):
+    # User k of the chain shares a phone with the next one and an e-mail with the one before.
+    n = 1000
+    names = list(range(n))
+    if order == "random":
+        random.Random(4).shuffle(names)
+    elif order == "alternating":
+        names = [i // 2 if i % 2 == 0 else n - 1 - i // 2 for i in range(n)]
+    rows = [(f"u{name:04d}", None, f"m{(k + 1) // 2}@test.invalid", f"p{k // 2}", None) for k, name in enumerate(names)]
+    got = quality.identity_groups(frames.users(spark, rows)).groupBy("group_id", "group_size").count().collect()
+    assert [tuple(r) for r in got] == [("u0000", n, n)]
 
 
 def test_identity_numbers_with_a_line_break_are_not_all_digits(spark):

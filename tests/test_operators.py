@@ -29,11 +29,12 @@ def test_listing_applications_inner_join(spark):
 
 
 def test_site_coordinates_match_names_like_the_site_service(spark):
-    camp = frames.campuses(spark, [("Sede_Norte", "POINT(3.4 -76.5)"), ("Sede_Sur", "POINT(3.3 -76.5)"),
+    camp = frames.campuses(spark, [("Sede_Ñorte", "POINT(3.4 -76.5)"), ("SEDE_ÑORTE", "POINT(3.5 -76.5)"),
                                    ("Sede_Rota", "POINT(3.3)")])
-    names = spark.createDataFrame([("sede_norte ",), ("Sede_Rota",), ("Nada",)], "nombre string")
-    got = [tuple(r) for r in site_coordinates(camp, names).collect()]
-    assert got == [("sede_norte ", "Sede_Norte", 3.4, -76.5)]
+    names = ["sede_ñorte  ", "Sede_Rota", "Nada", " Sede_Ñorte", None, "sede_ñorte  "]
+    asked = spark.createDataFrame(list(enumerate(names)), "seq bigint, nombre string")
+    got = sorted(tuple(r) for r in site_coordinates(sites(camp), asked).collect())
+    assert got == [(i, n, *((3.5, -76.5) if i in (0, 5) else (None, None))) for i, n in enumerate(names)]
 
 
 def test_wide_matrix_has_a_column_per_site(spark):
@@ -61,3 +62,10 @@ def test_spread_only_splits_inputs_with_fewer_partitions_than_cores(spark):
     assert spread(one).rdd.getNumPartitions() == cores
     assert spread(many) is many
     assert sorted(r[0] for r in spread(one).collect()) == list(range(1000))
+
+
+def test_spread_leaves_large_inputs_alone(spark, monkeypatch):
+    from roomatlas.operators import partitioning
+    one = spark.range(1000).coalesce(1)
+    monkeypatch.setattr(partitioning, "SPREAD_BYTES", 7999)
+    assert partitioning.spread(one, partitions=10_000) is one

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 import os
 import tempfile
@@ -111,3 +113,33 @@ def test_exported_lines_parse_back(spark):
     path = csv_files.write_csv(df, os.path.join(tempfile.mkdtemp(), "occ"), single_file=True)
     lines = sorted(r["line"] for r in csv_files.read_lines(spark, path, csv_files.header_line(df)).collect())
     assert lines == ['"",1', ",2", "Estudiante,3"]
+
+
+@pytest.mark.parametrize("body", ['[{"nombre": "A"}] xyz', '[{"nombre": "A"}]]', '[{"nombre": "A"}]}',
+                                  '[{"nombre": "A"}],"w":2', "[{'nombre': 'A'}]", '[{"nombre": "A"}', '{"nombre": "A"}', ""])
+def test_bodies_that_are_not_one_json_array_are_quarantined(spark, body):
+    # The bodies are made up for the test.
+    from roomatlas.sources import responses
+    df = spark.createDataFrame([(1, responses.SITES_ENDPOINT, None, body)], RESPONSE_BODIES)
+    records, bad = responses.site_responses(df)
+    assert records.count() == 0 and bad.count() == 1
+
+
+def test_text_fields_take_json_strings_only(spark):
+    from roomatlas.sources import responses
+    body = '[{"link": 5, "id_apto": 1}, {"link": "5"}, {"link": true}, {"link": {"a": 1}}, {"link": null}, {}]'
+    df = spark.createDataFrame([(1, responses.LISTINGS_ENDPOINT, None, body)], RESPONSE_BODIES)
+    records, _ = responses.listing_responses(df)
+    assert [r["link"] for r in records.orderBy("pos").collect()] == [None, "5", None, None, None, None]
+
+
+def test_only_empty_bodies_and_empty_tables_give_no_rows(spark, tmp_path):
+    from roomatlas.plans import conform, ingest
+    from roomatlas.schemas import APP_USERS, APPLICATIONS, LISTINGS
+    bodies = [(i, e, None, "[]") for i, e in enumerate(["/apartamentos", "/postu", "/universidades"])]
+    spark.createDataFrame(bodies, RESPONSE_BODIES).write.parquet(f"{tmp_path}/response_bodies.parquet")
+    for name, schema in (("listings", LISTINGS), ("app_users", APP_USERS), ("applications", APPLICATIONS)):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (ingest.ingest_listing_responses, ingest.ingest_application_envelopes, ingest.ingest_site_responses,
+                conform.conform_listings, conform.conform_users, conform.conform_applications):
+        assert job(spark, str(tmp_path)).count() == 0

@@ -124,3 +124,16 @@ def test_a_replayed_batch_counts_once_and_uncommitted_attempts_are_ignored(spark
     assert sorted(map(tuple, versions.read("t", versions.latest()).collect())) == [("a", 1), ("b", 2)]
     third = versions.commit({"t": rows.limit(1)}, 1)
     assert versions.latest() == third and versions.latest(before=1) in (first, second)
+
+
+def test_a_table_stored_as_a_folder_streams_all_its_rows(spark):
+    root = data_dir("sf0.001")
+    work = tempfile.mkdtemp()
+    Snapshot(spark, root).applications().repartition(3).write.parquet(f"{work}/applications.parquet")
+    got = {tuple(r) for r in jobs.stream_daily_applications(spark, work).collect()}
+    assert got and got == {tuple(r) for r in jobs.stream_daily_applications(spark, root).collect()}
+
+
+def test_a_missing_table_is_an_error(spark):
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_daily_applications(spark, tempfile.mkdtemp())

@@ -49,9 +49,7 @@ def _float(v):
 
 
 def _text(v):
-    if v is None:
-        return None
-    return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+    return v if isinstance(v, str) else None
 
 
 def _array(body):
