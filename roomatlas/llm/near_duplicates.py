@@ -1,14 +1,15 @@
 """Near-duplicate documents: SetSketch registers propose links, full shingle sets confirm them.
 
-Every document is a set of word shingles.  A SetSketch keeps, for each of 256 registers, the
+Every document is a set of word shingles.  A SetSketch keeps, for each of its registers, the
 smallest of one exponential variate per shingle, truncated to an integer on a logarithmic
 scale.  Registers of two sets merge by taking maxima, and the share of equal registers grows
 with the Jaccard similarity of the sets.
 
 - Documents with the same set are one node, however many copies there are.
-- Nodes that agree on a band of four registers are candidates.  Each node is first compared
-  with its likeliest mates only, which joins a large group of near copies by a few links for
-  each member.
+- Nodes that agree on a band of four of the first 128 registers are candidates.  Only
+  candidates get all 512 registers, which the estimates need.
+- Each candidate is first compared with its likeliest mates only, which joins a large group of
+  near copies by a few links for each member.
 - What is left are candidates from different components.  They are compared in blocks of
   bounded size, and only pairs whose likelihood estimate comes near the threshold leave a block.
 - Links count only once confirmed on the full sets.
@@ -31,14 +32,15 @@ from roomatlas.llm.textblocks import (FOLDED_SYMBOLS, Block, blocks, mix, prefix
                                       word_spans)
 from roomatlas.operators.components import connected_components
 
-REGISTERS = 256
-#: Bands of four registers of 16 bits, so a band is one 64-bit number.  All registers count for estimates.
+REGISTERS = 512
+#: Bands of four registers of 16 bits, so a band is one 64-bit number.
 BANDS = 32
+BANDED = 4 * BANDS
 BASE = 1.001
 RATE = 20.0
 LARGEST = 2 ** 16 - 1
-#: Candidates stay if their estimate is at most so far below the threshold (four standard errors).
-MARGIN = 0.09
+#: Candidates stay if their estimate is at most so many standard errors below the threshold.
+MARGIN = 4
 #: Buckets of up to so many nodes are compared by a join; larger ones in blocks of this size.
 BLOCK = 64
 WIDE_BLOCK = 512
@@ -73,10 +75,10 @@ def shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(text, np.arange(len(block) + 1))
 
 
-def registers(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """SetSketch registers of consecutive non-empty sets, one row per set."""
-    lowest = np.empty((len(starts), REGISTERS), dtype=np.uint64)
-    for j, factor in enumerate(_MULTIPLIERS):
+def registers(hashes: np.ndarray, starts: np.ndarray, count: int = REGISTERS) -> np.ndarray:
+    """The first ``count`` SetSketch registers of consecutive non-empty sets, one row per set."""
+    lowest = np.empty((len(starts), count), dtype=np.uint64)
+    for j, factor in enumerate(_MULTIPLIERS[:count]):
         lowest[:, j] = np.minimum.reduceat(hashes * factor, starts)
     smallest = -np.log1p(-(lowest.astype(np.float64) + 1) / 2.0 ** 64 * (1 - 2.0 ** -53)) / RATE
     return np.clip(np.floor(1 - np.log(smallest) / np.log(BASE)), 0, LARGEST).astype(np.uint16)
@@ -115,7 +117,7 @@ def _sketch(width: int):
             keys: list[bytes | None] = [None] * len(block)
             bands: list[np.ndarray | None] = [None] * len(block)
             if len(some):
-                found = registers(hashes, first[:-1][some]).view(np.int64)
+                found = registers(hashes, first[:-1][some], BANDED).view(np.int64)
                 sums = np.stack([np.add.reduceat(mix(hashes ^ np.uint64(k)), first[:-1][some]) for k in (1, 2)], 1)
                 for i, row, key in zip(some, found, sums):
                     keys[i], bands[i] = key.tobytes(), row
@@ -125,6 +127,19 @@ def _sketch(width: int):
     return run
 
 
+def _all_registers(width: int):
+    """Set size and all registers of texts with at least one word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "_text"):
+            hashes, first = shingle_sets(block, width)
+            if len(block):
+                found = list(registers(hashes, first[:-1]).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [block.rows.column("node"), pa.array(np.diff(first)), pa.array(found, pa.list_(pa.int64()))],
+                    names=["node", "size", "registers"])
+    return run
+
+
 def _registers_of(column: pa.ListArray | pd.Series) -> np.ndarray:
     flat = column.flatten().to_numpy() if isinstance(column, pa.ListArray) else np.concatenate(column.to_list())
     return np.ascontiguousarray(flat, dtype=np.int64).view(np.uint16).reshape(-1, REGISTERS)
@@ -133,16 +148,16 @@ def _registers_of(column: pa.ListArray | pd.Series) -> np.ndarray:
 def _estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         if rows.num_rows:
-            near = estimate(*(_registers_of(rows.column(f"bands_{s}")) for s in "ab"),
+            near = estimate(*(_registers_of(rows.column(f"registers_{s}")) for s in "ab"),
                             *(rows.column(f"size_{s}").to_numpy().astype(float) for s in "ab"))
             yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(near)],
                                              names=["a", "b", "near"])
 
 
-def _estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
-                                        F.col("bands").alias(f"bands_{side}")), side)
+        pairs = pairs.join(sketches.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
+                                        F.col("registers").alias(f"registers_{side}")), side)
     return pairs.mapInArrow(_estimates, "a binary, b binary, near double")
 
 
@@ -176,7 +191,7 @@ def _compare_block(threshold: float, mates: int | None):
         ones, others = [np.zeros(0, int)], [np.zeros(0, int)]
         if len(left) and len(right):
             band = int(rows["band"].iloc[0])
-            mine, theirs = _registers_of(left["bands"]), _registers_of(right["bands"])
+            mine, theirs = _registers_of(left["registers"]), _registers_of(right["registers"])
             my_keys, keys = mine.view(np.int64), theirs.view(np.int64)
             components = right["component"].to_numpy()
             for i, component in enumerate(left["component"]):
@@ -231,13 +246,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .where("n > 1").select("band", "value", "n", F.col("first.node").alias("mate")))
     shared = stored(members.join(buckets, ["band", "value"]), "shared-bands")
 
-    lowest = threshold / 100 - MARGIN
+    texts = _texts_of(named, nodes, shared)
+    sketches = stored(texts.mapInArrow(_all_registers(width), "node binary, size bigint, registers array<bigint>"),
+                      "candidate-sketches")
+    share = threshold / 100
+    lowest = share - MARGIN * (share * (1 - share) / REGISTERS) ** 0.5
     mates = shared.where("node <> mate").select(F.col("node").alias("a"), F.col("mate").alias("b")).distinct()
-    best = (_estimated(mates, nodes).where(F.col("near") >= lowest)
+    best = (_estimated(mates, sketches).where(F.col("near") >= lowest)
             .groupBy("a").agg(F.max_by("b", "near").alias("b")))
-    likeliest = _crowded(shared.withColumn("component", F.col("node")), nodes, lowest, MATES)
+    likeliest = _crowded(shared.withColumn("component", F.col("node")), sketches, lowest, MATES)
     best = _ordered_pairs(best.unionByName(likeliest))
-    texts = _texts_of(named, nodes, shared)
     links = _confirmed(best, texts, width, threshold)
 
     grouped = connected_components(links)
@@ -246,7 +264,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     open_buckets = (placed.groupBy("band", "value").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                     .where("x <> y").select("band", "value"))
     placed = stored(placed.join(open_buckets, ["band", "value"], "left_semi"), "open-bands")
-    rest = _candidates(placed, nodes, lowest)
+    rest = _candidates(placed, sketches, lowest)
     links = links.unionByName(_confirmed(rest, texts, width, threshold))
 
     return _labelled(sketched, connected_components(links), id_col)
@@ -266,27 +284,27 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold: int) -
     return stored(pairs.mapInArrow(_confirm(width, threshold), "a binary, b binary"), "confirmed-links")
 
 
-def _candidates(placed: DataFrame, nodes: DataFrame, lowest: float) -> DataFrame:
+def _candidates(placed: DataFrame, sketches: DataFrame, lowest: float) -> DataFrame:
     """Pairs of one bucket but different components that may reach the threshold."""
     few = placed.where(F.col("n") <= BLOCK).select("node", "band", "value", "component")
     other = few.select(F.col("node").alias("b"), "band", "value", F.col("component").alias("theirs"))
     pairs = (few.withColumnRenamed("node", "a").join(other, ["band", "value"])
              .where("a < b and component <> theirs").select("a", "b").distinct())
-    close = _estimated(pairs, nodes).where(F.col("near") >= lowest).select("a", "b")
+    close = _estimated(pairs, sketches).where(F.col("near") >= lowest).select("a", "b")
 
-    return _ordered_pairs(close.unionByName(_crowded(placed, nodes, lowest, None)))
+    return _ordered_pairs(close.unionByName(_crowded(placed, sketches, lowest, None)))
 
 
 def _ordered_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _crowded(members: DataFrame, nodes: DataFrame, lowest: float, mates: int | None) -> DataFrame:
+def _crowded(members: DataFrame, sketches: DataFrame, lowest: float, mates: int | None) -> DataFrame:
     """Pairs from buckets of more than ``BLOCK`` nodes, compared in parts of bounded size.
 
     Mates are looked for within a node's own part, all pairs across every two parts.
     """
-    many = (members.where(F.col("n") > BLOCK).join(nodes.select("node", "size", "bands"), "node")
+    many = (members.where(F.col("n") > BLOCK).join(sketches, "node")
             .withColumn("parts", F.ceil(F.col("n") / WIDE_BLOCK).cast("int"))
             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
     if mates:
