@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,10 +47,20 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
 
 @dataclass
 class UrlModel:
-    gain: list[np.ndarray]  # for each order, the counts of accepted and of rejected URLs by slot
+    counts: bytes  # see ``packed``
     cut: float
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """Counts of accepted and of rejected URLs by table and slot, compressed: most slots are empty,
+    and every task gets a copy."""
+    return zlib.compress(counts.astype(np.float32).tobytes(), 1)
+
+
+def unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(counts), dtype=np.float32).reshape(2 * LONGEST, SLOTS, 2)
+
+
 def _grams(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Padded bytes, the position of every byte of a text in them, and its text."""
     data, _ = padded(block, LONGEST)
@@ -67,15 +78,15 @@ def _context_slots(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(slots), np.tile(text, 2 * LONGEST)
 
 
-def _log_ratio(block: Block, model: UrlModel) -> np.ndarray:
+def _log_ratio(block: Block, counts: np.ndarray) -> np.ndarray:
     """Log-likelihood of each text as accepted less that as rejected, per byte."""
     data, at, text = _grams(block)
     chance = np.full((len(at), 2), 1 / 256)
     for order in range(1, LONGEST + 1):
         whole = gram_slots(data, order, SLOTS)
-        seen = model.gain[2 * order - 2][whole[at - order + 1]]
-        context = model.gain[2 * order - 3][gram_slots(data, order - 1, SLOTS)[at - order + 1]] if order > 1 else \
-            model.gain[1].sum(axis=0, keepdims=True)
+        seen = counts[2 * order - 2][whole[at - order + 1]]
+        context = counts[2 * order - 3][gram_slots(data, order - 1, SLOTS)[at - order + 1]] if order > 1 else \
+            counts[1].sum(axis=0, keepdims=True)
         chance = (seen + BACKOFF * chance) / (context + BACKOFF)
     ratio = np.log(chance[:, 0]) - np.log(chance[:, 1])
     return np.bincount(text, ratio, len(block)) / np.maximum(np.diff(block.offsets), 1)
@@ -87,8 +98,9 @@ SCORED = StructType([StructField("url_score", DoubleType())])
 def score_urls(urls: DataFrame, model: UrlModel, text_col: str) -> DataFrame:
     """Every row with ``url_score``; at ``model.cut`` or above the URL looks like an accepted one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = unpacked(model.counts)
         for block in blocks(batches, text_col):
-            yield with_columns(block.rows, {"url_score": _log_ratio(block, model)})
+            yield with_columns(block.rows, {"url_score": _log_ratio(block, counts)})
 
     return urls.mapInArrow(run, extended(urls.schema, SCORED))
 
@@ -105,7 +117,7 @@ def fit_urls(judged: DataFrame, text_col: str, verdict_col: str) -> UrlModel:
     counts = slot_counts(rows.where(~held_out), _context_slots, 2 * LONGEST * SLOTS)
     none = np.zeros(2 * LONGEST * SLOTS)
     table = np.stack([counts.get(ALLOW, none), counts.get(BLOCK, none)], 1).reshape(2 * LONGEST, SLOTS, 2)
-    model = UrlModel(list(table), 0.0)
+    model = UrlModel(packed(table), 0.0)
     width = 0.01
     scored = (score_urls(rows.where(held_out), model, "_text")
               .groupBy("label", F.floor(F.col("url_score") / width).alias("bin")).count().collect())
