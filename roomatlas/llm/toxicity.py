@@ -53,6 +53,16 @@ def _slots_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             names=["label", "slots"])
 
 
+def _pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text and slot of all n-grams, a few hundred texts at a time to bound the memory."""
+    start = 0
+    for batch in rows.to_batches(max_chunksize=256):
+        lists = batch.column("slots")
+        text = np.repeat(np.arange(start, start + len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+        yield text, lists.flatten().to_numpy()
+        start += len(lists)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", train_rows: int = TRAIN_ROWS) -> ToxicityModel:
     """Fit to at most ``train_rows`` labelled documents of each class, picked by a hash of their id.
@@ -66,16 +76,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
               for value in (0, 1)]
     rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
             .join(F.broadcast(picked[0].unionByName(picked[1])), "_id").select("label", "_text")
-            .mapInArrow(_slots_of_texts, "label int, slots array<int>").toArrow().combine_chunks())
+            .mapInArrow(_slots_of_texts, "label int, slots array<int>").toArrow())
     feature = np.zeros(SLOTS, dtype=np.int32)
     if len(set(rows.column("label").to_pylist())) < 2:
         return ToxicityModel(np.zeros(1), -6.0, feature)
     y = rows.column("label").to_numpy().astype(float)
-    lists = rows.column("slots").combine_chunks()
-    text = np.repeat(np.arange(len(y)), np.diff(lists.offsets.to_numpy()))
-    slot = lists.flatten().to_numpy()
-    yes = np.bincount(slot, y[text], SLOTS)
-    no = np.bincount(slot, minlength=SLOTS) - yes
+    yes, no = np.zeros(SLOTS), np.zeros(SLOTS)
+    for text, slot in _pairs(rows):
+        toxic = y[text] > 0
+        yes += np.bincount(slot[toxic], minlength=SLOTS)
+        no += np.bincount(slot[~toxic], minlength=SLOTS)
     ratio = np.log((yes + 1) / (y.sum() + 2)) - np.log((no + 1) / (len(y) - y.sum() + 2))
     p, q = yes / y.sum(), no / (len(y) - y.sum())
     apart = np.abs(p - q) / np.sqrt(p * (1 - p) + q * (1 - q) + 1 / len(y))
@@ -83,8 +93,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     chosen = np.argsort(-apart, kind="stable")[:FEATURES]
     feature[chosen] = np.arange(1, len(chosen) + 1)
     scale = np.concatenate([[0.0], ratio[chosen]])
-    some = feature[slot] > 0
-    text, column = text[some], feature[slot[some]]
+    kept = [(text[some], feature[slot[some]]) for text, slot in _pairs(rows) for some in [feature[slot] > 0]]
+    del rows
+    text, column = (np.concatenate(part) for part in zip(*kept))
     weight, bias = _logistic(text, column, scale, y)
     return ToxicityModel(weight * scale, bias, feature)
 
