@@ -208,7 +208,9 @@ def _repeated_positions(named: DataFrame, length: int) -> DataFrame:
         raise ValueError("length must be at least 250 bytes")
     id_type = named.schema["_id"].dataType.simpleString()
     ranges = named.mapInArrow(_emit_ranges(length), _RANGES.format(id=id_type))
-    repeated = ranges.groupBy("core").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("core")
+    # Counts are stored before they are joined: a join with its counts in the same stage cannot be split.
+    repeated = stored(ranges.groupBy("core").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("core"),
+                      "repeated-cores")
     ranges = stored(ranges.join(repeated, "core", "left_semi").select("_id", "_mark", "first", "n", "core", "whole"),
                     "repeated-ranges")
 
@@ -225,7 +227,8 @@ def _repeated_positions(named: DataFrame, length: int) -> DataFrame:
     strings = stored(_beside(named, members, "inner").mapInArrow(
         _emit_strings(length), f"_id {id_type}, _mark bigint, first int, core bigint, string bigint, only boolean"),
         "repeated-strings")
-    twice = strings.groupBy("core", "string").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
+    twice = stored(strings.groupBy("core", "string").agg(F.count(F.lit(1)).alias("c")).where("c > 1"),
+                   "repeated-twice")
     single = (strings.where("only").join(twice, ["core", "string"], "left_semi")
               .select("_id", "_mark", "first", F.lit(1).alias("n")))
     return full.unionByName(single).groupBy("_id", "_mark").agg(F.collect_list(F.struct("first", "n")).alias("ranges"))
