@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomatlas.operators.ordinals import SINGLE_TASK_LIMIT, running_total
+from roomatlas.sources.sinks import stored
 
 # The quartiles the bands are cut at, by output column name.
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -27,10 +28,10 @@ def discrete_quantiles(df: DataFrame, column: str, probs: dict[str, float] = QUA
     """One row: each named quantile of the non-null ``column`` values and their count ``n``.
 
     The running total over distinct values runs in one task only while their number is
-    within ``single_task_limit``.
+    within ``single_task_limit``.  The histogram is stored, so ``df`` is read once.
     """
     values = df.where(F.col(column).isNotNull())
-    hist = values.groupBy(column).agg(F.count(F.lit(1)).alias("_w"))
+    hist = stored(values.groupBy(column).agg(F.count(F.lit(1)).alias("_w")), "histogram")
     total = hist.agg(F.coalesce(F.sum("_w"), F.lit(0)).cast("bigint").alias("n"))
     n = total.select("n").scalar()
     cum = running_total(hist, [column], "_w", single_task_limit=single_task_limit)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roomatlas.functions.text import ci_key, integer_ref
 from roomatlas.schemas import APPLICATION_COLUMNS, LISTING_COLUMNS, USER_COLUMNS
+from roomatlas.sources.sinks import stored
 
 # Status of a newly filed application.
 PENDING = "pendiente"
@@ -46,9 +47,11 @@ def apply_room_changes(listings: DataFrame, valid: DataFrame) -> DataFrame:
 def update_availability(listings: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new listing snapshot, rejected changes with reason).
 
-    Arrival time plays no part: per listing the valid change with the greatest seq wins.
+    Arrival time plays no part: per listing the valid change with the greatest seq wins.  The
+    checked changes are stored, so they are validated once.
     """
-    checked = room_change_reasons(listings, changes.select("seq", "id_apto", "hab_disponibles"))
+    checked = stored(room_change_reasons(listings, changes.select("seq", "id_apto", "hab_disponibles")),
+                     "room-changes")
     snapshot = apply_room_changes(listings, checked.where(F.col("reason").isNull()))
     return snapshot, checked.where(F.col("reason").isNotNull())
 
@@ -59,16 +62,21 @@ def check_registrations(users: DataFrame, requests: DataFrame) -> DataFrame:
     ``requests`` has seq, cc, nombre, email, celular.  Per cc (ignoring case and trailing
     spaces) the request of smallest seq is the candidate; it is refused when its cc is null,
     empty, too long, or already taken.
+
+    Invalid numbers never enter the join, so missing ones do not gather in one task.  What is
+    known of each cc is stored first, which lets the join split a cc that sends many requests.
     """
-    batch = requests.select("seq", "cc", "nombre", "email", "celular").withColumn("_k", ci_key(F.col("cc")))
-    first = batch.groupBy("_k").agg(F.min("seq").alias("_first"))
-    taken = users.select(ci_key(F.col("cc")).alias("_k")).distinct().withColumn("_taken", F.lit(True))
     cc = F.col("cc")
-    reason = (F.when(cc.isNull() | (cc == "") | (F.char_length(cc) > CC_MAX), "invalid_cc")
-              .when(F.col("seq") != F.col("_first"), "duplicate_in_batch")
+    batch = requests.select("seq", "cc", "nombre", "email", "celular").withColumn("_k", ci_key(cc))
+    taken = users.select(ci_key(cc).alias("_k")).distinct().withColumn("_taken", F.lit(True))
+    known = stored(batch.groupBy("_k").agg(F.min("seq").alias("_first")).join(taken, "_k", "left"),
+                   "registration-keys")
+    usable = F.coalesce((cc != "") & (F.char_length(cc) <= CC_MAX), F.lit(False))
+    reason = (F.when(F.col("seq") != F.col("_first"), "duplicate_in_batch")
               .when(F.col("_taken"), "existing_user"))
-    return (batch.join(first, "_k", "left").join(taken, "_k", "left")
-            .withColumn("reason", reason).drop("_k", "_first", "_taken"))
+    checked = batch.where(usable).join(known, "_k", "left").withColumn("reason", reason)
+    invalid = batch.where(~usable).withColumn("reason", F.lit("invalid_cc"))
+    return checked.drop("_k", "_first", "_taken").unionByName(invalid.drop("_k"))
 
 
 def with_accepted(users: DataFrame, checked: DataFrame, role: str) -> DataFrame:
@@ -83,7 +91,7 @@ def register_users(users: DataFrame, requests: DataFrame, role: str) -> tuple[Da
 
     Accepted accounts get ``role`` whatever was asked (see ``check_registrations``).
     """
-    checked = check_registrations(users, requests)
+    checked = stored(check_registrations(users, requests), "registrations")
     return with_accepted(users, checked, role), checked.where(F.col("reason").isNotNull())
 
 

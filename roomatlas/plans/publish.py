@@ -22,25 +22,27 @@ REPORT_FILES = {"ocupacionCount": "occupation_counts", "universidades": "site_re
 
 
 def three_reports(m: Market) -> dict[str, DataFrame]:
-    """occupation_counts, site_report, price_band_report and the application row count
-    (``application_rows``) from one pass over applications.
+    """occupation_counts, site_report, price_band_report, the application row count
+    (``application_rows``) and the listings behind them (``located``), from one pass over
+    applications and one over listings.
 
     Applications are reduced once to rows per (listing, occupation) and checkpointed; the
     occupation report sums that over listings and the listing reports over occupations.  The
-    located listings with site and band are checkpointed too, so the quartile and site work
-    runs once for both listing reports.
+    located listings with their site are checkpointed too, and both listing reports start
+    from them.
     """
     work_dir(m.spark)
     by_listing_occupation = (m.applications.groupBy("id_apto", "ocupacion")
                              .agg(F.count(F.lit(1)).alias("n_apps")).checkpoint())
     occupation = by_listing_occupation.groupBy("ocupacion").agg(F.sum("n_apps").cast("bigint").alias("count"))
     per_listing = by_listing_occupation.groupBy("id_apto").agg(F.sum("n_apps").alias("n_apps"))
-    enriched = bands.with_price_band(m.enriched).checkpoint()
+    located = m.enriched.checkpoint()
     return {
         "application_rows": per_listing.agg(F.coalesce(F.sum("n_apps"), F.lit(0)).cast("bigint").alias("num_postu")),
         "occupation_counts": occupation,
-        "site_report": rep.site_report(enriched, per_listing, m.sites),
-        "price_band_report": rep.price_band_report(enriched, per_listing),
+        "site_report": rep.site_report(located, per_listing, m.sites),
+        "price_band_report": rep.price_band_report(bands.with_price_band(located), per_listing),
+        "located": located,
     }
 
 
@@ -75,7 +77,7 @@ def dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The admin dashboard's one record over one snapshot."""
     m = Market(spark, root)
     reports = three_reports(m)
-    near = radius.radius_counts(m.located, m.sites, radius.SEARCH_RADIUS_M, GEOGRAPHIC)
+    near = radius.radius_counts(reports["located"], m.sites, radius.SEARCH_RADIUS_M, GEOGRAPHIC)
     return dashboard.dashboard_metrics(m.listings, reports["application_rows"], m.users, near, reports["site_report"],
                                        reports["occupation_counts"], reports["price_band_report"])
 

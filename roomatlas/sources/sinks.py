@@ -13,6 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomatlas.session import new_output_dir
+
 COMMITS = "_commits"
 
 
@@ -28,6 +30,16 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list[str]
     return path
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new Parquet folder under the shared working folder and read back.
+
+    The work behind it runs once, and a lost executor costs later steps a reread.  A join that
+    ends in a stored table can be split at a hot key, whatever the rows are grouped by next.
+    """
+    path = write_new(df, new_output_dir(df.sparkSession, job))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                     sort_keys: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Write several tables as one version under ``root`` and commit it.

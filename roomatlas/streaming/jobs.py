@@ -22,7 +22,7 @@ from roomatlas.plans.market import Market
 from roomatlas.schemas import (APPLICATION_COLUMNS, APPLICATIONS, FORM_SUBMISSIONS, LISTING_COLUMNS, LISTINGS,
                                ROOM_UPDATES)
 from roomatlas.session import new_output_dir
-from roomatlas.sources.sinks import write_new
+from roomatlas.sources.sinks import stored, write_new
 from roomatlas.sources.tables import CATALOG_PREFIX, is_folder, open_snapshot, table_path
 from roomatlas.streaming.state import BatchTable, VersionedTables, read_stream, run_available
 
@@ -137,7 +137,8 @@ def stream_availability_updates(spark: SparkSession, root: str, out: str | None
     bases = VersionedTables(spark, f"{out}/compacted")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = changes.room_change_reasons(listings, batch.select("seq", "id_apto", "hab_disponibles"))
+        checked = stored(changes.room_change_reasons(listings, batch.select("seq", "id_apto", "hab_disponibles")),
+                         "room-changes")
         rejected.write(checked.where(F.col("reason").isNotNull()), batch_id)
         best = (checked.where(F.col("reason").isNull()).groupBy("id_apto")
                 .agg(F.max(F.struct("seq", "hab_disponibles")).alias("_c")))
@@ -197,7 +198,7 @@ def stream_form_intake(spark: SparkSession, root: str, out: str | None = None,
               .agg(F.min(F.struct("seq", "cc", "nombre", "email", "celular")).alias("_c")))
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        candidates = batch.select("_k", "_c.*")
+        candidates = stored(batch.select("_k", "_c.*"), "first-submissions")
         checked = changes.check_registrations(base_users, candidates.drop("_k"))
         decisions.write(candidates.select("_k", "seq").join(checked, "seq").select(*_DECISION.fieldNames()),
                         batch_id)

@@ -7,7 +7,9 @@ import io
 
 import pytest
 
+from roomatlas.operators import changes
 from roomatlas.plans import lookups, quality, reports, search
+from roomatlas.sources.tables import Snapshot
 from tests.support import data_dir
 
 JOBS = [reports.site_report, reports.price_band_report, reports.nearest_site, reports.price_bands,
@@ -76,3 +78,14 @@ def test_nearest_site_streams_listings_past_one_site_array(spark):
     text = plan(reports.nearest_site(spark, data_dir("sf0.001"))).split("== Physical Plan ==")[1]
     tree = text.split("\n\n")[0]
     assert "Join" not in tree and "Subquery" in text
+
+
+def test_change_jobs_validate_once_and_group_stored_rows(spark):
+    def joins(df) -> int:
+        return plan(df).split("\n\n")[0].count("Join")
+
+    tables = Snapshot(spark, data_dir("sf0.001"))
+    snapshot, rejected = changes.update_availability(tables.listings(), tables.room_updates())
+    assert (joins(snapshot), joins(rejected)) == (1, 0)
+    people, refused = changes.register_users(tables.users(), tables.signups(), changes.LANDLORD)
+    assert (joins(people), joins(refused)) == (0, 0)
