@@ -56,7 +56,7 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    dropped = near_duplicates(docs, threshold=queries.NEAR_PERCENT).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
     dropped = dropped.withColumnRenamed("doc_id", "_id")
     return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
 

@@ -153,3 +153,11 @@ def test_pipeline_keeps_columns_and_clean_documents(spark):
     empty = queries.read(spark, FOLDER, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, FOLDER).count() == 0
+
+
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    import corpus_pipeline
+    words = [f"w{i}" for i in range(100)]
+    edited = [f"new{i}" if i in (30, 60) else w for i, w in enumerate(words)]  # 86 of 106 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, FOLDER).collect()] == [1]
