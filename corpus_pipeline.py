@@ -55,10 +55,16 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    dropped = dropped.withColumnRenamed("doc_id", "_id")
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """One document of each group of near copies: the first row with the smallest id.
+
+    Ids may be missing or shared, so every row gets a key of its own.  It is stored, because a
+    number given to rows can change when they are read again.
+    """
+    key = F.struct(F.col("_row.doc_id").isNull().alias("no_id"), F.col("_row.doc_id").alias("id"),
+                   F.monotonically_increasing_id().alias("row"))
+    keyed = stored(beside_text(docs).withColumn("_key", key), "keyed-documents")
+    dropped = near_duplicates(keyed, id_col="_key").where("not kept").select(F.col("_key.row").alias("_dropped"))
+    return restored(keyed.join(dropped, F.col("_key.row") == F.col("_dropped"), "left_anti"), docs.columns)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

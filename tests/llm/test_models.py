@@ -161,3 +161,14 @@ def test_pipeline_drops_copies_from_80_percent_on(spark):
     edited = [f"new{i}" if i in (30, 60) else w for i, w in enumerate(words)]  # 86 of 106 shingles are shared
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], SCHEMA)
     assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, FOLDER).collect()] == [1]
+
+
+def test_pipeline_keeps_one_row_of_each_group_of_copies(spark):
+    import corpus_pipeline
+    a, b, c, d, e, f = (" ".join(f"{name}{i}" for i in range(100)) for name in "abcdef")
+    rows = [(1, a), (None, a), (None, b), (2, c), (2, a), (3, d), (3, d), (None, e), (None, e), (None, f), (4, f)]
+    docs = spark.createDataFrame([(*r, len(r[1])) for r in rows], SCHEMA + ", n_chars int")
+    want = sorted([(1, a), (0, b), (2, c), (3, d), (0, e), (4, f)])
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_passages):
+        docs = stage(spark, docs, FOLDER).checkpoint()
+        assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == want
