@@ -6,7 +6,7 @@ the next one reads it:
 1. ``quality`` drops short, repetitive and badly formatted documents;
 2. ``language`` drops documents without a recognisable main language;
 3. ``near_duplicates`` keeps one document of each group of near copies;
-4. ``repeated_passages`` cuts passages that several documents share;
+4. ``repeated_passages`` cuts passages of over 50 words that occur more than once;
 5. ``packing`` places the documents' tokens in training sequences.
 
 All but the last return the columns of ``documents``.  Columns whose content changes with the
@@ -28,6 +28,8 @@ from roomatlas.llm.stored import stored
 
 #: Least share of a document's letters in its main language.
 MAIN_LANGUAGE = 0.5
+#: Repeated passages of over 50 words are cut.
+PASSAGE_WORDS = 51
 
 
 def beside_text(docs: DataFrame) -> DataFrame:
@@ -68,8 +70,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that occur more than once; a text may end up empty."""
-    found = cut_repeated_passages(docs, length=queries.PASSAGE_BYTES)
+    """All documents, without passages of over 50 words that occur more than once; a text may end up empty."""
+    found = cut_repeated_passages(docs, words=PASSAGE_WORDS)
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

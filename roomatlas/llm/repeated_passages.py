@@ -17,6 +17,8 @@ Three rounds of counting then settle every position of a range:
 2. the *whole*, from the first start to the last end.  If it repeats, all of them do;
 3. otherwise each single string, compared among one member of every distinct whole.
 
+Lengths are counted in bytes or in words.  Everything above holds for either unit.
+
 The rows between rounds are counts and byte ranges.  A passage that a third of all documents
 share is counted within each task before its rows meet, and joins on it can be split.
 """
@@ -32,12 +34,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomatlas.llm.stored import stored
-from roomatlas.llm.textblocks import SYMBOLS, Block, blocks, prefix_hash, span_hash
+from roomatlas.llm.textblocks import SYMBOLS, Block, blocks, prefix_hash, span_hash, window_hash, word_spans
 
-#: An anchor is the smallest 8-byte gram among this many on either side.
-REACH = 40
-#: Most positions in one range.
-RANGE = 80
 _GRAM = 8
 
 _RANGES = "_id {id}, _mark bigint, first int, n int, core bigint, whole bigint"
@@ -52,6 +50,70 @@ def _gram_ranks(data: np.ndarray) -> np.ndarray:
     return out
 
 
+class _Bytes:
+    """The bytes of a block as units that passages are made of."""
+
+    #: An anchor is the smallest gram among this many on either side.
+    reach = 40
+    #: Most positions in one range.
+    range = 80
+    gram = _GRAM
+    #: Strings of so many units can hold an anchor with its surroundings.
+    shortest = 250
+
+    def __init__(self, block: Block):
+        self.offsets = block.offsets
+        self.prefix = prefix_hash(block.data, SYMBOLS)
+        self.data = block.data
+
+    def ranks(self) -> np.ndarray:
+        return _gram_ranks(self.data)
+
+    def owner(self, positions: np.ndarray) -> np.ndarray:
+        """The text that holds each unit."""
+        return np.searchsorted(self.offsets, positions, side="right") - 1
+
+    def span(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First byte, and the byte after the last, of units ``first`` to ``end - 1``."""
+        return first, end
+
+
+class _Words(_Bytes):
+    """The words of a block: runs of other characters than white space.
+
+    In scripts that put no spaces between words, every character counts as one.
+    """
+
+    reach, range, gram, shortest = 6, 16, 2, 40
+
+    def __init__(self, block: Block):
+        self.starts, self.ends = _single_characters(block.data, *word_spans(block))
+        self.offsets = np.searchsorted(self.starts, block.offsets)
+        self.data = span_hash(prefix_hash(block.data, SYMBOLS), self.starts, self.ends)
+        self.prefix = prefix_hash(np.arange(len(self.data)), self.data)
+
+    def ranks(self) -> np.ndarray:
+        return (window_hash(self.data, self.gram) >> np.uint64(32)).astype(np.uint32)
+
+    def span(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.starts[first], self.ends[end - 1]
+
+
+def _single_characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word spans with every character of Thai, Lao, Burmese, Khmer, Chinese and Japanese on its own."""
+    lead = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    after = data[lead + 1]
+    lone = lead[(data[lead] >= 0xE3) | (data[lead] == 0xE0) & (after >= 0xB8) & (after <= 0xBB)
+                | (data[lead] == 0xE1) & ((after <= 0x82) | (after >= 0x9E) & (after <= 0x9F))]
+    if not len(lone):
+        return starts, ends
+    rest = lone + 3
+    rest = rest[rest < ends[np.searchsorted(starts, lone, side="right") - 1]]
+    every = np.union1d(starts, np.concatenate([lone, rest]))
+    word = np.searchsorted(starts, every, side="right") - 1
+    return every, np.minimum(np.append(every[1:], len(data)), ends[word])
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     step = 1
     while 2 * step <= width:
@@ -61,54 +123,54 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def _anchors(block: Block) -> np.ndarray:
-    """Positions whose gram is smallest within ``REACH``, with that whole stretch inside one text."""
-    ranks = _gram_ranks(block.data)
-    if len(ranks) <= 2 * REACH:
+def _anchors(units: _Bytes) -> np.ndarray:
+    """Positions whose gram is smallest within ``reach``, with that whole stretch inside one text."""
+    ranks = units.ranks()
+    if len(ranks) <= 2 * units.reach:
         return np.zeros(0, dtype=np.int64)
-    found = np.flatnonzero(_sliding_min(ranks, 2 * REACH + 1) == ranks[REACH:-REACH]) + REACH
-    text = block.owner(found)
-    return found[(found - REACH >= block.offsets[text]) & (found + REACH + _GRAM <= block.offsets[text + 1])]
+    found = np.flatnonzero(_sliding_min(ranks, 2 * units.reach + 1) == ranks[units.reach:-units.reach]) + units.reach
+    text = units.owner(found)
+    return found[(found - units.reach >= units.offsets[text]) & (found + units.reach + units.gram <= units.offsets[text + 1])]
 
 
-def _position_ranges(block: Block, length: int) -> tuple[np.ndarray, ...]:
-    """Every start of a string of ``length`` bytes, in ranges: first and last start, core and whole hash.
+def _position_ranges(units: _Bytes, length: int) -> tuple[np.ndarray, ...]:
+    """Every start of a string of ``length`` units, in ranges: first and last start, core and whole hash.
 
     A start belongs to the first anchor whose surroundings lie inside its string, and to the
-    ``RANGE``-sized stretch before that anchor.  Both follow from the string alone.  Starts
+    ``range``-sized stretch before that anchor.  Both follow from the string alone.  Starts
     without such an anchor form ranges of their own.
     """
-    prefix = prefix_hash(block.data, SYMBOLS)
-    anchor = _anchors(block)
-    text = block.owner(anchor)
-    begin, end = block.offsets[text], block.offsets[text + 1]
+    prefix = units.prefix
+    anchor = _anchors(units)
+    text = units.owner(anchor)
+    begin, end = units.offsets[text], units.offsets[text + 1]
     follows = np.zeros(len(anchor), dtype=bool)
     follows[1:] = text[1:] == text[:-1]
-    low = np.where(follows, np.roll(anchor, 1) - REACH + 1, begin)
-    low = np.maximum(np.maximum(low, anchor + REACH + _GRAM - length), begin)
-    high = np.minimum(anchor - REACH, end - length)
+    low = np.where(follows, np.roll(anchor, 1) - units.reach + 1, begin)
+    low = np.maximum(np.maximum(low, anchor + units.reach + units.gram - length), begin)
+    high = np.minimum(anchor - units.reach, end - length)
     some = high >= low
     anchor, low, high = anchor[some], low[some], high[some]
 
-    owned = np.zeros(len(block.data) + 1, dtype=np.int32)
+    owned = np.zeros(len(units.data) + 1, dtype=np.int32)
     np.add.at(owned, low, 1)
     np.add.at(owned, high + 1, -1)
-    long = np.flatnonzero(np.diff(block.offsets) >= length)
-    np.add.at(owned, block.offsets[long], 2)
-    np.add.at(owned, block.offsets[long + 1] - length + 1, -2)
+    long = np.flatnonzero(np.diff(units.offsets) >= length)
+    np.add.at(owned, units.offsets[long], 2)
+    np.add.at(owned, units.offsets[long + 1] - length + 1, -2)
     alone = np.flatnonzero(np.cumsum(owned)[:-1] == 2)
     parts = [(alone, alone, span_hash(prefix, alone, alone + length),
               span_hash(prefix, alone, alone + length // 2))]
-    top = anchor - REACH
+    top = anchor - units.reach
     while len(top):
-        lowest = top - RANGE + 1
+        lowest = top - units.range + 1
         first, last = np.maximum(low, lowest), np.minimum(high, top)
         some = last >= first
         first, last = first[some], last[some]
         parts.append((first, last, span_hash(prefix, top[some], lowest[some] + length),
                       span_hash(prefix, first, last + length)))
         more = low < lowest
-        top, low, high = top[more] - RANGE, low[more], high[more]
+        top, low, high = top[more] - units.range, low[more], high[more]
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
@@ -116,13 +178,14 @@ def _ids(block: Block, text: np.ndarray) -> list[pa.Array]:
     return [block.rows.column(name).take(pa.array(text)) for name in ("_id", "_mark")]
 
 
-def _emit_ranges(length: int):
+def _emit_ranges(length: int, kind: type[_Bytes]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "_text"):
-            first, last, core, whole = _position_ranges(block, length)
-            text = block.owner(first)
+            units = kind(block)
+            first, last, core, whole = _position_ranges(units, length)
+            text = units.owner(first)
             yield pa.RecordBatch.from_arrays(
-                [*_ids(block, text), pa.array((first - block.offsets[text]).astype(np.int32)),
+                [*_ids(block, text), pa.array((first - units.offsets[text]).astype(np.int32)),
                  pa.array((last - first + 1).astype(np.int32)), pa.array(core.view(np.int64)),
                  pa.array(whole.view(np.int64))], names=["_id", "_mark", "first", "n", "core", "whole"])
     return run
@@ -136,7 +199,7 @@ def _listed(block: Block, column: str) -> tuple[np.ndarray, pa.StructArray]:
     return np.repeat(np.arange(len(block)), sizes), lists.flatten()
 
 
-def _emit_strings(length: int):
+def _emit_strings(length: int, kind: type[_Bytes]):
     """Every single string of the listed ranges, with its hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "_text"):
@@ -144,8 +207,9 @@ def _emit_strings(length: int):
             n = entry.field("n").to_numpy()
             each = np.repeat(np.arange(len(n)), n)
             start = entry.field("first").to_numpy()[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
-            at = block.offsets[text[each]] + start
-            hashes = span_hash(prefix_hash(block.data, SYMBOLS), at, at + length)
+            units = kind(block)
+            at = units.offsets[text[each]] + start
+            hashes = span_hash(units.prefix, at, at + length)
             yield pa.RecordBatch.from_arrays(
                 [*_ids(block, text[each]), pa.array(start.astype(np.int32)), entry.field("core").take(pa.array(each)),
                  pa.array(hashes.view(np.int64)), entry.field("only").take(pa.array(each))],
@@ -153,13 +217,15 @@ def _emit_strings(length: int):
     return run
 
 
-def _removed(block: Block, length: int) -> np.ndarray:
+def _removed(block: Block, length: int, kind: type[_Bytes] = _Bytes) -> np.ndarray:
     """Which bytes of a block lie in a repeated string."""
     text, entry = _listed(block, "ranges")
-    first = block.offsets[text] + entry.field("first").to_numpy()
+    units = kind(block)
+    first = units.offsets[text] + entry.field("first").to_numpy()
+    start, end = units.span(first, first + entry.field("n").to_numpy() - 1 + length)
     cover = np.zeros(len(block.data) + 1, dtype=np.int32)
-    np.add.at(cover, first, 1)
-    np.add.at(cover, first + entry.field("n").to_numpy() - 1 + length, -1)
+    np.add.at(cover, start, 1)
+    np.add.at(cover, end, -1)
     return np.cumsum(cover)[:-1] > 0
 
 
@@ -195,19 +261,19 @@ def _emit_result(length: int):
 def _emit_texts(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "_text"):
-            kept, _ = _kept(block, _removed(block, length))
-            texts = [None if null else k.decode("utf-8", "ignore") for k, null in zip(kept, block.is_null)]
+            kept, _ = _kept(block, _removed(block, length, _Words))
+            texts = [None if null else k.decode() for k, null in zip(kept, block.is_null)]
             yield pa.RecordBatch.from_arrays([block.rows.column("_row"), pa.array(texts, pa.string())],
                                              names=["_row", "_text"])
     return run
 
 
-def _repeated_positions(named: DataFrame, length: int) -> DataFrame:
+def _repeated_positions(named: DataFrame, length: int, kind: type[_Bytes] = _Bytes) -> DataFrame:
     """For each text with repeated strings, the ranges of positions where they start."""
-    if length < 250:
-        raise ValueError("length must be at least 250 bytes")
+    if length < kind.shortest:
+        raise ValueError(f"length must be at least {kind.shortest}")
     id_type = named.schema["_id"].dataType.simpleString()
-    ranges = named.mapInArrow(_emit_ranges(length), _RANGES.format(id=id_type))
+    ranges = named.mapInArrow(_emit_ranges(length, kind), _RANGES.format(id=id_type))
     # Counts are stored before they are joined: a join with its counts in the same stage cannot be split.
     repeated = stored(ranges.groupBy("core").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("core"),
                       "repeated-cores")
@@ -225,7 +291,7 @@ def _repeated_positions(named: DataFrame, length: int) -> DataFrame:
                .agg(F.collect_list(F.struct("at.first", "at.n", "core", (F.col("c") == 1).alias("only")))
                     .alias("ranges")))
     strings = stored(_beside(named, members, "inner").mapInArrow(
-        _emit_strings(length), f"_id {id_type}, _mark bigint, first int, core bigint, string bigint, only boolean"),
+        _emit_strings(length, kind), f"_id {id_type}, _mark bigint, first int, core bigint, string bigint, only boolean"),
         "repeated-strings")
     twice = stored(strings.groupBy("core", "string").agg(F.count(F.lit(1)).alias("c")).where("c > 1"),
                    "repeated-twice")
@@ -262,16 +328,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          length: int = 400) -> DataFrame:
-    """``docs`` with the same passages cut from ``text_col``; bytes of split characters go too."""
+                          words: int = 51) -> DataFrame:
+    """``docs`` without passages of ``words`` words or more that occur more than once.
+
+    Words are compared exactly, whatever white space lies between them; otherwise the rules are
+    those of ``remove_repeated_passages``.  ``words`` must be at least 40.
+    """
     named = _named(docs, id_col, text_col)
     others = [c for c in docs.columns if c != text_col]
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
                        F.crc32(F.coalesce(F.col(text_col), F.lit(""))).alias("_mark"),
                        F.struct(*others).alias("_row"))
-    joined = _beside(rows, _repeated_positions(named, length), "left", "_row")
+    joined = _beside(rows, _repeated_positions(named, words, _Words), "left", "_row")
     row_type = joined.schema["_row"].dataType.simpleString()
-    return joined.mapInArrow(_emit_texts(length), f"_row {row_type}, _text string").select(
+    return joined.mapInArrow(_emit_texts(words), f"_row {row_type}, _text string").select(
         *(F.col("_text").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns))
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from roomatlas.llm.repeated_passages import remove_repeated_passages
+from roomatlas.llm.repeated_passages import cut_repeated_passages, remove_repeated_passages
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -71,3 +72,25 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def without_repeated_words(texts: list[str | None], n: int) -> list[str | None]:
+    words = [[m.span() for m in re.finditer("[\u3040-\u9fff]|[^\\s\u3040-\u9fff]+", t or "")] for t in texts]
+    strings = [[tuple((t or "")[a:b] for a, b in w[i:i + n]) for i in range(len(w) - n + 1)] for t, w in zip(texts, words)]
+    seen = Counter(s for found in strings for s in found)
+    out = []
+    for text, spans, found in zip(texts, words, strings):
+        gone = {at for i, s in enumerate(found) if seen[s] > 1 for at in range(spans[i][0], spans[i + n - 1][1])}
+        out.append(None if text is None else "".join(c for at, c in enumerate(text) if at not in gone))
+    return out
+
+
+def test_passages_of_over_50_words_go(spark):
+    short = [" ".join(f"{chr(97 + i % 26)}{k}" for i in range(n)) for k, n in ((1, 50), (2, 51), (3, 60))]
+    chinese = "".join(chr(0x4e00 + 7 * i) for i in range(60))
+    texts = [*(f"{side} {s} {side}" for s in short for side in ("left", "right")), f"one {chinese}x", f"{chinese[5:]} two",
+             *invented_corpus(4)]
+    df = spark.createDataFrame([*enumerate(texts)], SCHEMA).repartition(5)
+    got = {r.doc_id: r.text for r in cut_repeated_passages(df).collect()}
+    assert [got[i] for i in range(len(texts))] == without_repeated_words(texts, 51)
+    assert got[0] == texts[0] and got[2] == "left  left"
