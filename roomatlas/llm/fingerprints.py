@@ -6,8 +6,8 @@ deleted by adding or subtracting its vector.
 
 The first ``EXACT`` numbers are hashes of whole paragraphs: 248 bits that tell texts apart.
 The others are a sketch of the paragraphs' phrases.  One number counts them; the rest count,
-six counters to a number, how many phrases have each bit of their hash set, modulo 1024.  Two
-texts' counters correlate as far as their phrases agree.
+two counters to a number, how many phrases have each bit of their hash set.  A counter has 31
+bits, more than any text has phrases.  Two texts' counters correlate as far as their phrases agree.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 EXACT = 4
 HASHES = 2
 _MODULUS = (1 << 62) - 1
-_COUNTER = 10  # bits
-_PACKED = 6
+_COUNTER = 31  # bits
+_PACKED = 2
 _SPREAD = sum(1 << _COUNTER * k for k in range(_PACKED))
 _PHRASE_END = r"[\n.,;:!?|]+"
 #: Id ranges that rows are dealt out by when neighbours are looked up.
@@ -60,7 +60,7 @@ def subtract(one: Column, other: Column) -> Column:
 
 
 def _balance(fingerprint: Column) -> Column:
-    """Each counter less half the number of phrases, in the range -512 to 511."""
+    """Each counter less half the number of phrases."""
     half = F.shiftright(F.element_at(fingerprint, EXACT + 1), 1)
     top = 1 << _COUNTER - 1
     return F.flatten(F.transform(F.slice(fingerprint, EXACT + 2, HASHES * _COUNTER), lambda x: F.array(*(

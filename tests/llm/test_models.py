@@ -141,6 +141,13 @@ def test_edited_texts(spark, rows):
     assert len({r.fingerprint for r in got}) == len({t or "" for _, t in rows})
 
 
+def test_likeness_does_not_depend_on_length(spark):
+    rows = [(i, "the same line again\n" * n) for i, n in enumerate([900, 1100, 5000, 70000])]
+    df = spark.createDataFrame([row for i, text in rows for row in ((2 * i + 1, text), (2 * i, "a, b, c"))], SCHEMA)
+    got = {r.doc_id: r.near_edited for r in fingerprint_edits(df).collect()}
+    assert all(got[2 * i + 1] > 0.99 for i, _ in rows)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     import corpus_pipeline
     docs = queries.read(spark, FOLDER, "documents").withColumn("score", F.col("doc_id"))
