@@ -1,9 +1,10 @@
 """Packs documents into training sequences next to lexically similar documents.
 
-Documents are tokenized once.  Each task then works through its documents in shards of bounded
-size.  A shard has a BM25 index over token ids, weighted by document frequencies of the whole
-corpus.  A seed document opens a sequence, its best unused neighbours fill it, and the last one
-is cut to fit; what is left of it opens the next sequence.
+Documents are tokenized once and then brought together with similar ones from the whole corpus:
+a tree, fitted on a sample, deals them out to groups of bounded size by the tokens they hold.  A
+group has a BM25 index over token ids, weighted by document frequencies of the whole corpus.  A
+seed document opens a sequence, its best unused neighbours fill it, and the last one is cut to
+fit; what is left of it opens the next sequence.
 """
 
 from __future__ import annotations
@@ -19,11 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomatlas.llm.bpe import Vocabulary, encode_texts
+from roomatlas.llm.similar_groups import SIZE, Groups
 from roomatlas.llm.stored import stored
-from roomatlas.llm.textblocks import blocks
+from roomatlas.llm.textblocks import blocks, mix
 
 LENGTH = 2048
-SHARD_TOKENS = 2_000_000
+#: Tokens that a group of similar documents is meant to have, and the most that are indexed at once.
+GROUP_TOKENS = 1_200_000
+SHARD_TOKENS = 3_000_000
+#: Documents that the groups are fitted on: so many for each group, and at most.
+SAMPLE, LARGEST_SAMPLE = 64, 100_000
 #: Rarest tokens of a seed that its neighbours are looked up by.
 QUERY_TERMS = 12
 _K, _B = 1.2, 0.75
@@ -60,9 +66,76 @@ def _tokenize(vocabulary, end_id: int):
     return run
 
 
+def _weights(ids: list[np.ndarray], rarity: np.ndarray, mean_length: float) -> tuple[np.ndarray, ...]:
+    """Document, token and BM25 weight of every distinct token of each document."""
+    doc, term, count = _distinct_terms(ids, len(rarity))
+    length = np.array([len(i) for i in ids])[doc]
+    return doc, term, rarity[term] * count * (_K + 1) / (count + _K * (1 - _B + _B * length / mean_length))
+
+
+def _vectors(ids: list[np.ndarray], rarity: np.ndarray, mean_length: float) -> np.ndarray:
+    """Unit vectors whose products follow the BM25 scores of the documents for each other.
+
+    Every token adds to one of ``SIZE`` numbers or subtracts from it.
+    """
+    doc, term, weight = _weights(ids, rarity, mean_length)
+    place = mix(np.arange(len(rarity), dtype=np.uint64))
+    sign = np.where(place >> np.uint64(63), 1.0, -1.0)
+    at = doc * SIZE + (place % np.uint64(SIZE)).astype(np.int64)[term]
+    found = np.bincount(at, np.sqrt(weight) * sign[term], len(ids) * SIZE).reshape(-1, SIZE)
+    return (found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+
+
+def _token_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Slices of batches, of about half a million tokens each, with their documents' ids."""
+    for batch in batches:
+        ids = [np.frombuffer(raw.as_buffer(), np.int32) for raw in batch.column("ids")]
+        part = np.cumsum([len(i) for i in ids]) // 500_000
+        bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            yield batch.slice(a, b - a), ids[a:b]
+
+
+def _sampled(rarity, mean_length: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, ids in _token_lists(batches):
+            found = _vectors(ids, rarity.value, mean_length).astype(np.float16)
+            yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in found], pa.binary()),
+                                              pa.array([len(i) for i in ids], pa.int64())], names=["vector", "n"])
+    return run
+
+
+def _grouped(groups, rarity, mean_length: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for rows, ids in _token_lists(batches):
+            found = groups.value.of(_vectors(ids, rarity.value, mean_length), seen)
+            seen += len(ids)
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, pa.int32())], names=["_id", "ids", "_group"])
+    return run
+
+
+def _beside_similar(tokens: DataFrame, documents: int, rarity, mean_length: float) -> DataFrame:
+    """``tokens`` with the column ``_group``; a group lies in one partition, next to groups like it."""
+    spark = tokens.sparkSession
+    wanted = min(LARGEST_SAMPLE, SAMPLE * (1 + int(documents * mean_length / GROUP_TOKENS)))
+    share = min(1.0, wanted / max(documents, 1))
+    some = (tokens.sample(share, seed=1) if share < 1 else tokens).mapInArrow(
+        _sampled(rarity, mean_length), "vector binary, n bigint").toArrow()
+    vectors = np.frombuffer(b"".join(some.column("vector").to_pylist()), np.float16).reshape(-1, SIZE)
+    sizes = some.column("n").to_numpy().astype(float)
+    groups = Groups.fit(vectors.astype(np.float32), sizes * (documents * mean_length / max(sizes.sum(), 1)), GROUP_TOKENS)
+    id_type = tokens.schema["_id"].dataType.simpleString()
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), groups.count)
+    return (tokens.mapInArrow(_grouped(spark.sparkContext.broadcast(groups), rarity, mean_length),
+                              f"_id {id_type}, ids binary, _group int")
+            .repartitionById(tasks, F.floor(F.col("_group").cast("bigint") * tasks / groups.count).cast("int"))
+            .sortWithinPartitions("_group"))
+
+
 @dataclass
 class Index:
-    """BM25 weights of a shard, by token."""
+    """BM25 weights of a group, by token."""
 
     first: np.ndarray  # by token
     doc: np.ndarray
@@ -71,9 +144,7 @@ class Index:
 
     @classmethod
     def build(cls, ids: list[np.ndarray], rarity: np.ndarray, mean_length: float) -> Index:
-        doc, term, count = _distinct_terms(ids, len(rarity))
-        length = np.array([len(i) for i in ids])[doc]
-        weight = rarity[term] * count * (_K + 1) / (count + _K * (1 - _B + _B * length / mean_length))
+        doc, term, weight = _weights(ids, rarity, mean_length)
         strongest = np.lexsort((-weight, doc))
         starts = np.searchsorted(doc, np.arange(len(ids) + 1))
         queries = [term[strongest[a:min(b, a + QUERY_TERMS)]] for a, b in zip(starts[:-1], starts[1:])]
@@ -152,7 +223,7 @@ def _pack_shard(keys: list, ids: list[np.ndarray], out: _Sequences, rarity: np.n
 def _pack(rarity_of, mean_length: float, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = _Sequences(length, TaskContext.get().partitionId() << 36)
-        keys, ids, size, key_type = [], [], 0, None
+        keys, ids, size, key_type, current = [], [], 0, None, None
 
         def rows(everything: bool) -> pa.RecordBatch:
             key, start, n, tokens, total, sequence, offset = zip(*found) if (found := out.take(everything)) else [()] * 7
@@ -163,14 +234,15 @@ def _pack(rarity_of, mean_length: float, length: int):
 
         for batch in batches:
             key_type = batch.column(0).type
-            for key, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                keys.append(key)
-                ids.append(np.frombuffer(raw.as_buffer(), np.int32))
-                size += len(ids[-1])
-                if size >= SHARD_TOKENS:
+            for key, raw, group in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                if ids and (group != current or size >= SHARD_TOKENS):
                     _pack_shard(keys, ids, out, rarity_of.value, mean_length)
                     keys, ids, size = [], [], 0
                     yield rows(False)
+                current = group
+                keys.append(key)
+                ids.append(np.frombuffer(raw.as_buffer(), np.int32))
+                size += len(ids[-1])
         if key_type is not None:
             if ids:
                 _pack_shard(keys, ids, out, rarity_of.value, mean_length)
@@ -202,7 +274,10 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_i
         holders[token] = n
     documents = tokens.agg(F.sum("documents")).first()[0] or 0
     mean = tokens.where("ids is not null").select(F.avg(F.length("ids") / 4)).first()[0] or 1.0
-    rarity = spark.sparkContext.broadcast(np.log1p((documents - holders + 0.5) / (holders + 0.5)))
-    return (tokens.where("ids is not null").select("_id", "ids")
+    weights = np.log1p((documents - holders + 0.5) / (holders + 0.5))
+    weights[end_id] = 0  # all documents have it
+    rarity = spark.sparkContext.broadcast(weights)
+    tokens = tokens.where("ids is not null").select("_id", "ids")
+    return (_beside_similar(tokens, documents, rarity, float(mean))
             .mapInArrow(_pack(rarity, float(mean), length), f"_id {id_type}, " + ", ".join(f"{c} bigint" for c in PIECE))
             .withColumnRenamed("_id", id_col))

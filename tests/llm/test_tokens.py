@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from roomatlas.llm import packing
 from roomatlas.llm.bpe import Encoder, Vocabulary, encode_texts
 from roomatlas.llm.lexicon import Lexicon, encode_and_decode, token_ids
 from roomatlas.llm.packing import pack_documents
@@ -96,3 +97,13 @@ def test_every_token_is_packed_once(spark, vocabulary, expected, length):
             at += r.length
         assert at == length or at & (at - 1) == 0
     assert pack_documents(spark.createDataFrame([], SCHEMA), vocabulary).count() == 0
+
+
+def test_similar_documents_of_all_partitions_share_sequences(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_TOKENS", 5000)
+    topics = [" ".join(f"{i}x{n}" for n in range(50)) for i in range(100, 180)]  # made-up texts
+    df = spark.createDataFrame([*enumerate(topics * 2)], SCHEMA)  # the second half lies in other partitions
+    sequences = defaultdict(set)
+    for r in pack_documents(df, vocabulary, length=128).collect():
+        sequences[r.doc_id].add(r.sequence_id)
+    assert sum(bool(sequences[i] & sequences[i + 80]) for i in range(80)) > 60
