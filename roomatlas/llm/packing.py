@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +29,6 @@ GROUP_TOKENS = 1_200_000
 SHARD_TOKENS = 3_000_000
 #: Documents that the groups are fitted on: so many for each group, and at most.
 SAMPLE, LARGEST_SAMPLE = 64, 100_000
-#: Rarest tokens of a seed that its neighbours are looked up by.
-QUERY_TERMS = 12
 _K, _B = 1.2, 0.75
 
 
@@ -133,32 +130,37 @@ def _beside_similar(tokens: DataFrame, documents: int, rarity, mean_length: floa
             .sortWithinPartitions("_group"))
 
 
-@dataclass
 class Index:
-    """BM25 weights of a group, by token."""
-
-    first: np.ndarray  # by token
-    doc: np.ndarray
-    weight: np.ndarray
-    queries: list[np.ndarray]
-
-    @classmethod
-    def build(cls, ids: list[np.ndarray], rarity: np.ndarray, mean_length: float) -> Index:
-        doc, term, weight = _weights(ids, rarity, mean_length)
-        strongest = np.lexsort((-weight, doc))
-        starts = np.searchsorted(doc, np.arange(len(ids) + 1))
-        queries = [term[strongest[a:min(b, a + QUERY_TERMS)]] for a, b in zip(starts[:-1], starts[1:])]
-        order = np.argsort(term, kind="stable")
-        return cls(np.searchsorted(term[order], np.arange(len(rarity) + 1)), doc[order], weight[order], queries)
+    """BM25 weights of the documents of a group, document by document."""
+
+    def __init__(self, ids: list[np.ndarray], rarity: np.ndarray, mean_length: float):
+        doc, self.terms, weight = _weights(ids, rarity, mean_length)
+        self.bounds = np.searchsorted(doc, np.arange(len(ids) + 1))
+        self.asked = np.zeros(len(rarity), dtype=np.float32)
+        # What is searched; used documents are dropped from it now and then.
+        self.docs, self.first = np.arange(len(ids)), self.bounds[:-1]
+        self.term, self.weight = self.terms, weight.astype(np.float32)
+
+    def _drop(self, used: np.ndarray) -> None:
+        sizes = np.diff(self.first, append=len(self.term))
+        left = ~used[self.docs]
+        some = np.repeat(left, sizes)
+        self.docs, self.term, self.weight = self.docs[left], self.term[some], self.weight[some]
+        self.first = np.cumsum(sizes[left]) - sizes[left]
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query term with the seed, best first."""
-        spans = [slice(self.first[t], self.first[t + 1]) for t in self.queries[seed]]
-        docs = np.concatenate([self.doc[s] for s in spans])
-        score = np.bincount(docs, np.concatenate([self.weight[s] for s in spans]), len(used))
-        score[used] = 0
+        """Unused documents that share a token with the seed, best first; all its distinct tokens count."""
+        if 4 * np.count_nonzero(used[self.docs]) > len(self.docs):
+            self._drop(used)
+        if not len(self.docs):
+            return self.docs
+        own = self.terms[self.bounds[seed]:self.bounds[seed + 1]]
+        self.asked[own] = 1
+        score = np.add.reduceat(self.weight * self.asked[self.term], self.first)
+        self.asked[own] = 0
+        score[used[self.docs]] = 0
         found = np.flatnonzero(score)
-        return found[np.argsort(-score[found], kind="stable")]
+        return self.docs[found[np.argsort(-score[found], kind="stable")]]
 
 
 class _Sequences:
@@ -198,7 +200,7 @@ class _Sequences:
 
 
 def _pack_shard(keys: list, ids: list[np.ndarray], out: _Sequences, rarity: np.ndarray, mean_length: float) -> None:
-    index = Index.build(ids, rarity, mean_length)
+    index = Index(ids, rarity, mean_length)
     used = np.zeros(len(ids), dtype=bool)
     for seed in range(len(ids)):
         if used[seed]:

@@ -107,3 +107,13 @@ def test_similar_documents_of_all_partitions_share_sequences(spark, vocabulary,
     for r in pack_documents(df, vocabulary, length=128).collect():
         sequences[r.doc_id].add(r.sequence_id)
     assert sum(bool(sequences[i] & sequences[i + 80]) for i in range(80)) > 60
+
+
+def test_neighbours_share_common_tokens_only(spark, vocabulary):
+    numbers = [" ".join(str(n) for n in range(a, a + 40)) for a in (100, 200, 300, 400, 500, 600)]
+    shared = "the cat sat on a mat and saw how many birds were in the old tree by our house"
+    texts = [numbers[0] + shared, *numbers[1:5], numbers[5] + shared]  # each has many tokens of its own
+    df = spark.createDataFrame([*enumerate(texts)], SCHEMA).coalesce(1)
+    placed = {(r.doc_id, r.start): (r.sequence_id, r.offset) for r in pack_documents(df, vocabulary, length=128).collect()}
+    order = [doc for (doc, _), _ in sorted(placed.items(), key=lambda x: x[1])]
+    assert list(dict.fromkeys(order))[:2] == [0, 5]
