@@ -32,6 +32,11 @@ SAMPLE, LARGEST_SAMPLE = 64, 100_000
 _K, _B = 1.2, 0.75
 
 
+def _id_type(vocabulary_size: int) -> np.dtype:
+    """The type that ids are stored and shuffled in: two bytes if they fit."""
+    return np.dtype(np.uint16 if vocabulary_size <= 1 << 16 else np.int32)
+
+
 def _distinct_terms(ids: list[np.ndarray], vocabulary_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, token and count of every distinct token of each document."""
     doc = np.repeat(np.arange(len(ids)), [len(i) for i in ids])
@@ -51,7 +56,7 @@ def _tokenize(vocabulary, end_id: int):
             holders += np.bincount(_distinct_terms(ids, size)[1], minlength=size)
             documents += len(ids)
             rows = pa.RecordBatch.from_arrays(
-                [block.rows.column("_id"), pa.array([i.tobytes() for i in ids], pa.binary()),
+                [block.rows.column("_id"), pa.array([i.astype(_id_type(size)).tobytes() for i in ids], pa.binary()),
                  pa.nulls(len(ids), pa.list_(pa.int64())), pa.nulls(len(ids), pa.int64())],
                 names=["_id", "ids", "holders", "documents"])
             schema = rows.schema
@@ -83,10 +88,10 @@ def _vectors(ids: list[np.ndarray], rarity: np.ndarray, mean_length: float) -> n
     return (found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def _token_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def _token_lists(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Slices of batches, of about half a million tokens each, with their documents' ids."""
     for batch in batches:
-        ids = [np.frombuffer(raw.as_buffer(), np.int32) for raw in batch.column("ids")]
+        ids = [np.frombuffer(raw.as_buffer(), id_type) for raw in batch.column("ids")]
         part = np.cumsum([len(i) for i in ids]) // 500_000
         bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
         for a, b in zip(bounds[:-1], bounds[1:]):
@@ -95,7 +100,7 @@ def _token_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 
 def _sampled(rarity, mean_length: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, ids in _token_lists(batches):
+        for _, ids in _token_lists(batches, _id_type(len(rarity.value))):
             found = _vectors(ids, rarity.value, mean_length).astype(np.float16)
             yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in found], pa.binary()),
                                               pa.array([len(i) for i in ids], pa.int64())], names=["vector", "n"])
@@ -105,7 +110,7 @@ def _sampled(rarity, mean_length: float):
 def _grouped(groups, rarity, mean_length: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
-        for rows, ids in _token_lists(batches):
+        for rows, ids in _token_lists(batches, _id_type(len(rarity.value))):
             found = groups.value.of(_vectors(ids, rarity.value, mean_length), seen)
             seen += len(ids)
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, pa.int32())], names=["_id", "ids", "_group"])
@@ -226,6 +231,7 @@ def _pack(rarity_of, mean_length: float, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = _Sequences(length, TaskContext.get().partitionId() << 36)
         keys, ids, size, key_type, current = [], [], 0, None, None
+        id_type = _id_type(len(rarity_of.value))
 
         def rows(everything: bool) -> pa.RecordBatch:
             key, start, n, tokens, total, sequence, offset = zip(*found) if (found := out.take(everything)) else [()] * 7
@@ -243,7 +249,7 @@ def _pack(rarity_of, mean_length: float, length: int):
                     yield rows(False)
                 current = group
                 keys.append(key)
-                ids.append(np.frombuffer(raw.as_buffer(), np.int32))
+                ids.append(np.frombuffer(raw.as_buffer(), id_type).astype(np.int32))
                 size += len(ids[-1])
         if key_type is not None:
             if ids:
@@ -275,7 +281,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_i
                      .groupBy("token").agg(F.sum("n")).collect()):
         holders[token] = n
     documents = tokens.agg(F.sum("documents")).first()[0] or 0
-    mean = tokens.where("ids is not null").select(F.avg(F.length("ids") / 4)).first()[0] or 1.0
+    mean = tokens.where("ids is not null").select(F.avg(F.length("ids") / _id_type(len(holders)).itemsize)).first()[0] or 1.0
     weights = np.log1p((documents - holders + 0.5) / (holders + 0.5))
     weights[end_id] = 0  # all documents have it
     rarity = spark.sparkContext.broadcast(weights)
