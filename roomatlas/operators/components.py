@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomatlas.session import work_dir
+from roomatlas.sources.sinks import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,19 +19,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     node that is not yet a root's only member hooks within two rounds, so the number of
     components left at least halves every two rounds, in whatever order a chain is numbered.
     Links inside one component vanish, so the rounds also shrink.  There is no round limit.
+
+    Every step is written as a table and read back.  A checkpoint would keep the planner's guess
+    of the table's size, which each join squares; files state their true size.
     """
-    work_dir(links.sparkSession)
-    rest = _ordered(links).checkpoint()
+    rest = stored(_ordered(links), "component-links")
     nodes = rest.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    found = nodes.select("node", F.col("node").alias("component")).checkpoint()
+    found = stored(nodes.select("node", F.col("node").alias("component")), "component-nodes")
     while not rest.isEmpty():
         roots = _roots(rest.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")))
-        found = (found.join(roots.withColumnRenamed("node", "component"), "component", "left")
-                 .select("node", F.coalesce("root", "component").alias("component")).checkpoint())
+        found = stored(found.join(roots.withColumnRenamed("node", "component"), "component", "left")
+                       .select("node", F.coalesce("root", "component").alias("component")), "component-nodes")
         for end in ("a", "b"):
             rest = (rest.join(roots.withColumnRenamed("node", end), end, "left")
                     .withColumn(end, F.coalesce("root", end)).drop("root"))
-        rest = _ordered(rest).checkpoint()
+        rest = stored(_ordered(rest), "component-links")
     return found
 
 
@@ -42,11 +44,12 @@ def _ordered(links: DataFrame) -> DataFrame:
 
 def _roots(hooks: DataFrame) -> DataFrame:
     """Follow each node's hook to the end of its chain, halving the distance every time."""
-    hooks = hooks.checkpoint()
+    hooks = stored(hooks, "component-hooks")
     while True:
         further = hooks.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        jumped = hooks.join(further, "root", "left").select("node", F.coalesce("next", "root").alias("root"),
-                                                            F.col("next").isNotNull().alias("moved")).checkpoint()
+        jumped = stored(hooks.join(further, "root", "left").select(
+            "node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")),
+            "component-hooks")
         hooks = jumped.select("node", "root")
         if jumped.where("moved").isEmpty():
             return hooks

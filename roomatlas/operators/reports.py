@@ -38,43 +38,25 @@ SITE_REPORT_COLUMNS = ["nombre", "coord", "avg_precio_apto", "num_aptos", "num_p
                        "promedio_habitacion_X_universidad"]
 
 
-def _applications_by(listings: DataFrame, per_listing: DataFrame, key: str, distinct_ids: bool) -> DataFrame:
-    """Application rows per ``key`` of the listings; with ``distinct_ids`` a listing id repeated
-    under the same key counts its applications once."""
-    ids = listings.select("id_apto", key)
-    if distinct_ids:
-        ids = ids.distinct()
-    return ids.join(per_listing, "id_apto").groupBy(key).agg(F.sum("n_apps").cast("bigint").alias("_apps"))
-
-
-def _site_measures(located: DataFrame, per_listing: DataFrame, distinct_ids: bool) -> DataFrame:
-    listing_measures = [F.round(F.avg("precio"), 1).alias("avg_precio_apto"),
-                        F.count(F.lit(1)).alias("num_aptos"),
-                        F.round(F.avg("cant_h"), 1).alias("promedio_habitacion_X_universidad")]
-    if not distinct_ids:
-        # Listing ids are unique: one aggregate over listings left-joined to their counts.
-        return (located.join(per_listing, "id_apto", "left")
-                .groupBy(F.col(SITE).alias("nombre"))
-                .agg(*listing_measures,
-                     F.coalesce(F.sum("n_apps"), F.lit(0)).cast("bigint").alias("num_postulaciones_X_universidad")))
-    measures = located.groupBy(F.col(SITE).alias("nombre")).agg(*listing_measures)
-    apps = _applications_by(located, per_listing, SITE, True).withColumnRenamed(SITE, "nombre")
-    return (measures.join(apps, "nombre", "left")
-            .withColumn("num_postulaciones_X_universidad", F.coalesce(F.col("_apps"), F.lit(0).cast("bigint")))
-            .drop("_apps"))
-
-
-def site_report(enriched: DataFrame, per_listing: DataFrame, sites: DataFrame,
-                keep_empty: bool = False, distinct_ids: bool = False) -> DataFrame:
+def _site_measures(located: DataFrame, per_listing: DataFrame) -> DataFrame:
+    """One aggregate over listings left-joined to their application counts."""
+    return (located.join(per_listing, "id_apto", "left")
+            .groupBy(F.col(SITE).alias("nombre"))
+            .agg(F.round(F.avg("precio"), 1).alias("avg_precio_apto"),
+                 F.count(F.lit(1)).alias("num_aptos"),
+                 F.round(F.avg("cant_h"), 1).alias("promedio_habitacion_X_universidad"),
+                 F.coalesce(F.sum("n_apps"), F.lit(0)).cast("bigint").alias("num_postulaciones_X_universidad")))
+
+
+def site_report(enriched: DataFrame, per_listing: DataFrame, sites: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Per site: mean rent, listings, applications and mean rooms of its nearest listings.
 
     ``per_listing`` holds application rows per listing (``counts_per_listing``).  By default
     a site without listings or without applications is absent, as in the published report;
     ``keep_empty`` reports it with zero counts and null means.  Means weigh each listing once.
-    ``distinct_ids`` is for listing tables that may repeat an id: a repeated listing then
-    counts twice among listings but its applications once.
+    A listing row that repeats counts each time, and so do its applications.
     """
-    measures = _site_measures(enriched.where(F.col(SITE).isNotNull()), per_listing, distinct_ids)
+    measures = _site_measures(enriched.where(F.col(SITE).isNotNull()), per_listing)
     points = sites.select("nombre", format_point(F.col("lat"), F.col("lon")).alias("coord"))
     if keep_empty:
         report = (points.join(measures, "nombre", "left")
@@ -96,16 +78,11 @@ def site_supply(enriched: DataFrame) -> DataFrame:
 BAND_REPORT_COLUMNS = ["rango_precio", "num_postulaciones_X_precio", "promedio_habitacion_X_rango_precio"]
 
 
-def price_band_report(banded: DataFrame, per_listing: DataFrame, distinct_ids: bool = False) -> DataFrame:
+def price_band_report(banded: DataFrame, per_listing: DataFrame) -> DataFrame:
     """Per band with applications: application rows and mean rooms (1 decimal)."""
-    rooms = F.round(F.avg("cant_h"), 1).alias("promedio_habitacion_X_rango_precio")
-    if distinct_ids:
-        apps = _applications_by(banded, per_listing, "rango_precio", True)
-        bands = banded.groupBy("rango_precio").agg(rooms).join(apps, "rango_precio")
-    else:
-        bands = (banded.join(per_listing, "id_apto", "left").groupBy("rango_precio")
-                 .agg(rooms, F.coalesce(F.sum("n_apps"), F.lit(0)).cast("bigint").alias("_apps")))
-    return (bands.withColumnRenamed("_apps", "num_postulaciones_X_precio")
+    return (banded.join(per_listing, "id_apto", "left").groupBy("rango_precio")
+            .agg(F.round(F.avg("cant_h"), 1).alias("promedio_habitacion_X_rango_precio"),
+                 F.coalesce(F.sum("n_apps"), F.lit(0)).cast("bigint").alias("num_postulaciones_X_precio"))
             .where(F.col("num_postulaciones_X_precio") > 0)
             .select(*BAND_REPORT_COLUMNS))
 

@@ -13,10 +13,10 @@ from roomatlas.sources.tables import open_snapshot
 
 
 def _split_and_write(spark: SparkSession, checked: DataFrame, out: str) -> DataFrame:
-    """One write, partitioned into status=accepted and status=rejected; read back whole."""
+    """One write, partitioned into status=accepted and status=rejected; returns the rows of both."""
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(out)
-    return spark.read.schema(checked.schema).parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).select(*checked.columns)
 
 
 def conform_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -51,6 +51,9 @@ def site_report_from_responses(spark: SparkSession, root: str, out: str | None =
     records are parsed and written as a snapshot table, so the reports below read plain
     columns instead of parsing JSON again.  Writes the occupation and
     price-band reports of the same snapshot beside the site report, which it returns.
+
+    A listing record that stands twice in its body counts as two listings throughout: an
+    application to it counts twice as well.
     """
     bodies = spread(open_snapshot(spark, root).response_bodies())
     out = out or new_output_dir(spark, "site_report_from_responses")
@@ -67,7 +70,6 @@ def site_report_from_responses(spark: SparkSession, root: str, out: str | None =
     per_listing = rep.counts_per_listing(apps)
     enriched = nearest.nearest_site(located, sites)
     write_new(rep.occupation_counts(apps), f"{out}/ocupacion")
-    write_new(rep.price_band_report(bands.with_price_band(located), per_listing, distinct_ids=True),
-              f"{out}/aptos_precio")
-    report = rep.site_report(enriched, per_listing, sites, distinct_ids=True)
+    write_new(rep.price_band_report(bands.with_price_band(located), per_listing), f"{out}/aptos_precio")
+    report = rep.site_report(enriched, per_listing, sites)
     return spark.read.parquet(write_new(report, f"{out}/universidades_report"))

@@ -7,9 +7,13 @@ site A, 3 and 4 at site B, none at C, and listing 5 has no point.  The located r
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+
 import pytest
 
-from roomatlas.plans import publish, reports
+from roomatlas.plans import ingest, publish, reports
+from roomatlas.schemas import RESPONSE_BODIES
 from tests import frames
 
 
@@ -69,3 +73,18 @@ def test_dashboard(spark, market):
         "universidad_cara": {"nombre": "B", "Minimo_Precio_Apto": 350.0},
         "post_student": 3, "post_profe": 3, "postu_barato": 1, "postu_medio": 1, "postu_caro": 5,
         "habitacion_barato": 1.0, "habitacion_medio": 4.0, "habitacion_caro": 2.5}
+
+
+def test_a_listing_that_stands_twice_in_a_response_counts_twice(spark, tmp_path):
+    """Listing 1 is repeated in its body: 3 listings at site A, and its 2 applications count twice."""
+    fetched = datetime(2025, 1, 1)
+    one = {"id_apto": 1, "precio": 100, "cant_h": 2, "coord": {"x": 3.0, "y": -76.0}}
+    two = {"id_apto": 2, "precio": 400, "cant_h": 5, "coord": {"x": 3.0, "y": -76.001}}
+    bodies = [(1, "/apartamentos", fetched, json.dumps([one, one, two])),
+              (2, "/postu", fetched, json.dumps([[{"id_apto": 1}, {"id_apto": 1}, {"id_apto": 2}], []])),
+              (3, "/universidades", fetched, json.dumps([{"nombre": "A", "coord": {"x": 3.0, "y": -76.0}}]))]
+    spark.createDataFrame(bodies, RESPONSE_BODIES).write.parquet(f"{tmp_path}/response_bodies.parquet")
+    out = f"{tmp_path}/out"
+    assert rows(ingest.site_report_from_responses(spark, str(tmp_path), out=out)) == [
+        ("A", "POINT(3.0 -76.0)", 200.0, 3, 5, 3.0)]
+    assert rows(spark.read.parquet(f"{out}/aptos_precio")) == [("costoso", 5, 3.0)]

@@ -149,8 +149,7 @@ def test_response_report_equals_the_report_on_python_parsed_records(spark, folde
                                    "lat double, lon double")
              .where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("nombre", "lat", "lon").distinct())
     located = listings.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    want = rep.site_report(nearest.nearest_site(located, sites), rep.counts_per_listing(apps), sites,
-                           distinct_ids=True)
+    want = rep.site_report(nearest.nearest_site(located, sites), rep.counts_per_listing(apps), sites)
     got = ingest.site_report_from_responses(spark, root)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
