@@ -1,7 +1,7 @@
 """One job per corpus operator, each a function of a session and a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
-quality, toxic) and ``pages`` (page_id, url, html) as Parquet.  Jobs that tokenize read the
+quality, toxic), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text) as Parquet.  Jobs that tokenize read the
 vocabulary from the folder named by the environment variable TOKENIZER_DIR.
 """
 
@@ -19,6 +19,7 @@ from roomatlas.llm.lexicon import encode_and_decode
 from roomatlas.llm.near_duplicates import near_duplicates
 from roomatlas.llm.packing import pack_documents
 from roomatlas.llm.quality import fit_quality, judge_quality
+from roomatlas.llm.ranked_search import search
 from roomatlas.llm.repeated_passages import remove_repeated_passages
 from roomatlas.llm.token_counts import count_section_tokens
 from roomatlas.llm.toxicity import fit_toxicity, score_toxicity
@@ -99,3 +100,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicate documents that every document belongs to."""
     return near_duplicates(read(spark, folder, "documents"), threshold=NEAR_PERCENT)
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, to find items that leaked into the corpus."""
+    return search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -107,12 +107,12 @@ def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((prefix[ends] - prefix[starts]) * shift[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word (run of bytes other than white space); words never cross texts."""
+def word_spans(block: Block, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word (run of bytes other than ``breaks``); words never cross texts."""
     if not len(block.data):
         none = np.zeros(0, dtype=np.int64)
         return none, none
-    inside = ~IS_SPACE[block.data]
+    inside = ~breaks[block.data]
     cuts = np.zeros(len(inside) + 1, dtype=bool)
     cuts[block.offsets] = True
     opens = inside.copy()
