@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomatlas.llm.bpe import Vocabulary
+from roomatlas.llm.exact_duplicates import find_exact_duplicates
 from roomatlas.llm.fingerprints import fingerprint_edits
 from roomatlas.llm.language import fit_languages, identify_languages
 from roomatlas.llm.lexicon import encode_and_decode
@@ -32,8 +33,12 @@ NEAR_PERCENT = 85
 PASSAGE_BYTES = 400
 
 
+def table_path(folder: str, table: str) -> str:
+    return f"{folder.rstrip('/')}/{table}.parquet"
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    return spark.read.parquet(table_path(folder, table))
 
 
 def vocabulary() -> Vocabulary:
@@ -105,3 +110,8 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents most like each benchmark item, to find items that leaked into the corpus."""
     return search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of exact copies that every document belongs to, and which of them stays."""
+    return find_exact_duplicates(spark, table_path(folder, "documents"))
