@@ -21,8 +21,10 @@ from roomatlas.session import new_output_dir
 from roomatlas.sources.tables import is_folder
 from roomatlas.streaming.state import BatchTable, read_stream, run_available
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies on disk, in one store for each partition.  Stores reserve no space ahead: most are small.
+_STATE = {"spark.sql.streaming.stateStore.providerClass":
+          "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+          "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 _PLACE = ["file", "row"]
 
 
@@ -44,12 +46,17 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    usual = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ON_DISK)
+    usual = {key: spark.conf.get(key, None) for key in _STATE}
+    for key, value in _STATE.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_PROVIDER, usual)
+        for key, value in usual.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _first() -> Column:
