@@ -120,7 +120,8 @@ def find_exact_duplicates(spark: SparkSession, source: str, work: str | None = N
     """
     work = work or new_output_dir(spark, "exact-duplicates")
     notes = _note_arrivals(spark, source, work, id_col, text_col, max_files)
-    groups = _group_arrivals(spark, notes.schema, work)
+    # Stored, so that the join can be split where one text has very many copies.
+    groups = stored(_group_arrivals(spark, notes.schema, work), "duplicate-groups")
     members = stored(notes.join(groups, "digest"), "duplicate-members")
     found = _told_apart(members, _texts(spark.read.parquet(source), id_col, text_col))
     return found.select(
