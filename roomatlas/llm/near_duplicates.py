@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomatlas.llm.stored import stored
+from roomatlas.llm.stored import stored, text_mark
 from roomatlas.llm.textblocks import (FOLDED_SYMBOLS, Block, blocks, mix, prefix_hash, span_hash, window_hash,
                                       word_spans)
 from roomatlas.operators.components import connected_components
@@ -230,10 +230,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if no member has an id.  Rows that repeat the kept id are kept too.
     """
     text = F.col(text_col)
-    named = docs.select(F.col(id_col).alias("_id"), F.crc32(F.coalesce(text, F.lit(""))).alias("_mark"),
-                        text.alias("_text"))
+    named = docs.select(F.col(id_col).alias("_id"), text_mark(text).alias("_mark"), text.alias("_text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    sketched = stored(named.mapInArrow(_sketch(width), f"_id {id_type}, _mark bigint, size bigint, node binary, "
+    sketched = stored(named.mapInArrow(_sketch(width), f"_id {id_type}, _mark binary, size bigint, node binary, "
                                                        "bands array<bigint>"), "set-sketches")
     nodes = stored(sketched.where("node is not null").groupBy("node")
                    .agg(F.min_by(F.struct("_id", "_mark", "size", "bands"), F.struct("_id", "_mark")).alias("r"))

@@ -67,10 +67,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without passages that occur more than once."""
+    """What is left of every document without passages that occur more than once.
+
+    ``text`` is the rest itself; a character that was cut in two is replaced by a question mark sign.
+    """
     found = remove_repeated_passages(read(spark, folder, "documents"), length=PASSAGE_BYTES)
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
-                        "kept_sha256")
+                        "kept_sha256", F.make_valid_utf8("kept").alias("text"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,12 +33,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomatlas.llm.stored import stored
+from roomatlas.llm.stored import stored, text_mark
 from roomatlas.llm.textblocks import SYMBOLS, Block, blocks, prefix_hash, span_hash, window_hash, word_spans
 
 _GRAM = 8
 
-_RANGES = "_id {id}, _mark bigint, first int, n int, core bigint, whole bigint"
+_RANGES = "_id {id}, _mark binary, first int, n int, core bigint, whole bigint"
 
 
 def _gram_ranks(data: np.ndarray) -> np.ndarray:
@@ -269,7 +269,10 @@ def _emit_texts(length: int):
 
 
 def _repeated_positions(named: DataFrame, length: int, kind: type[_Bytes] = _Bytes) -> DataFrame:
-    """For each text with repeated strings, the ranges of positions where they start."""
+    """For each text with repeated strings, the ranges of positions where they start.
+
+    Rows with the same id and text count as separate documents, but share one row of the result.
+    """
     if length < kind.shortest:
         raise ValueError(f"length must be at least {kind.shortest}")
     id_type = named.schema["_id"].dataType.simpleString()
@@ -291,19 +294,19 @@ def _repeated_positions(named: DataFrame, length: int, kind: type[_Bytes] = _Byt
                .agg(F.collect_list(F.struct("at.first", "at.n", "core", (F.col("c") == 1).alias("only")))
                     .alias("ranges")))
     strings = stored(_beside(named, members, "inner").mapInArrow(
-        _emit_strings(length, kind), f"_id {id_type}, _mark bigint, first int, core bigint, string bigint, only boolean"),
+        _emit_strings(length, kind), f"_id {id_type}, _mark binary, first int, core bigint, string bigint, only boolean"),
         "repeated-strings")
     twice = stored(strings.groupBy("core", "string").agg(F.count(F.lit(1)).alias("c")).where("c > 1"),
                    "repeated-twice")
     single = (strings.where("only").join(twice, ["core", "string"], "left_semi")
               .select("_id", "_mark", "first", F.lit(1).alias("n")))
-    return full.unionByName(single).groupBy("_id", "_mark").agg(F.collect_list(F.struct("first", "n")).alias("ranges"))
+    return (full.unionByName(single).distinct()
+            .groupBy("_id", "_mark").agg(F.collect_list(F.struct("first", "n")).alias("ranges")))
 
 
 def _named(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.col(text_col)
-    return docs.select(F.col(id_col).alias("_id"), F.crc32(F.coalesce(text, F.lit(""))).alias("_mark"),
-                       text.alias("_text"))
+    return docs.select(F.col(id_col).alias("_id"), text_mark(text).alias("_mark"), text.alias("_text"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -337,7 +340,7 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = _named(docs, id_col, text_col)
     others = [c for c in docs.columns if c != text_col]
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
-                       F.crc32(F.coalesce(F.col(text_col), F.lit(""))).alias("_mark"),
+                       text_mark(F.col(text_col)).alias("_mark"),
                        F.struct(*others).alias("_row"))
     joined = _beside(rows, _repeated_positions(named, words, _Words), "left", "_row")
     row_type = joined.schema["_row"].dataType.simpleString()

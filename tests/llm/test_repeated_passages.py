@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -94,3 +95,27 @@ def test_passages_of_over_50_words_go(spark):
     got = {r.doc_id: r.text for r in cut_repeated_passages(df).collect()}
     assert [got[i] for i in range(len(texts))] == without_repeated_words(texts, 51)
     assert got[0] == texts[0] and got[2] == "left  left"
+
+
+def with_equal_checksums(one: str, two: str) -> tuple[str, str]:
+    """The two texts, each with a made-up ending that gives both the same CRC-32."""
+    rng = random.Random(1)
+    start, other = zlib.crc32(one.encode()), zlib.crc32(two.encode())
+    endings = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(400_000)]
+    seen = {zlib.crc32(e.encode(), start): e for e in endings}
+    ending = next(e for e in endings if zlib.crc32(e.encode(), other) in seen)
+    return one + seen[zlib.crc32(ending.encode(), other)], two + ending
+
+
+def test_rows_without_an_id_keep_their_own_bytes(spark):
+    """The first text repeats a passage; the second repeats nothing, but has the first one's checksum."""
+    rng = random.Random(2)
+    prose = lambda n: " ".join("".join(rng.choices("aeioulnrst", k=6)) for _ in range(n))
+    shared = prose(100)
+    repeats, unique = with_equal_checksums(shared, prose(90))
+    assert zlib.crc32(repeats.encode()) == zlib.crc32(unique.encode())
+    texts = [repeats, prose(10) + shared, unique, *[prose(70)] * 40]
+    want = brute_force(texts, 400)
+    assert want[2][1] == 0
+    got = remove_repeated_passages(spark.createDataFrame([(None, t) for t in texts], SCHEMA)).collect()
+    assert sorted((r.n_bytes, r.n_removed, len(r.spans), r.kept_sha256) for r in got) == sorted(want)
