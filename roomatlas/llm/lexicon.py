@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from roomatlas.llm.bpe import Encoder, Vocabulary
+from roomatlas.llm.stored import stored
 from roomatlas.llm.textblocks import blocks, extended, with_columns
 
 #: Frequent words in the lexicon.
@@ -141,13 +142,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
+def frequent_words(counts: DataFrame, words: int) -> list[str]:
+    """About the ``words`` most frequent of the words counted in ``counts`` (word, n).
+
+    A histogram of the counts gives the least count that a word needs, so only about ``words`` words
+    leave the executors, however many there are.  Where too many words share the least count, a
+    share of them is taken by hash.
+    """
+    size = F.floor(8 * F.log2("n")).cast("int")
+    room, least, share = words, 0, 1.0
+    for size_of, n in counts.groupBy(size.alias("size")).agg(F.count(F.lit(1))).orderBy(F.desc("size")).collect():
+        if n > room:
+            least, share = size_of, room / n
+            break
+        room -= n
+    chosen = F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < share * (1 << 20)
+    return [r["word"] for r in counts.where((size > least) | (size == least) & chosen).select("word").collect()]
+
+
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", words: int = WORDS) -> Lexicon:
-    """The ``words`` most frequent words of all of ``docs``, with their ids."""
-    frequent = (docs.select(F.col(text_col).alias("_text")).mapInArrow(_count_words, "word string, n bigint")
-                .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words).collect())
+    """About the ``words`` most frequent words of all of ``docs``, with their ids."""
+    counts = stored(docs.select(F.col(text_col).alias("_text")).mapInArrow(_count_words, "word string, n bigint")
+                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    frequent = frequent_words(counts, words)
     encoder = Encoder(vocabulary)
-    found = encoder.encode([" " + r["word"] for r in frequent])
-    return Lexicon.build({(" " + r["word"]).encode(): ids.tobytes() for r, ids in zip(frequent, found)})
+    found = encoder.encode([" " + word for word in frequent])
+    return Lexicon.build({(" " + word).encode(): ids.tobytes() for word, ids in zip(frequent, found)})
 
 
 def share_lexicon(spark: SparkSession, lexicon: Lexicon) -> str:

@@ -39,8 +39,9 @@ BANDED = 4 * BANDS
 BASE = 1.001
 RATE = 20.0
 LARGEST = 2 ** 16 - 1
-#: Candidates stay if their estimate is at most so many standard errors below the threshold.
-MARGIN = 4
+#: Candidates stay if their estimate is at most so many standard errors below the threshold.  Of
+#: links right at the threshold, the estimate of fewer than one in 10**11 lies further below.
+MARGIN = 7
 #: Buckets of up to so many nodes are compared by a join; larger ones in blocks of this size.
 BLOCK = 64
 WIDE_BLOCK = 512
@@ -180,14 +181,13 @@ def _confirm(width: int, threshold: int):
 
 
 def _compare_block(threshold: float, mates: int | None):
-    """Pairs across the two parts of a crowded bucket that may reach the threshold.
+    """Pairs of a node that asks and one that is asked, in parts of a crowded bucket, that may reach the threshold.
 
-    With ``mates``, only the likeliest so many for each node.  Otherwise all pairs from different
-    components, each from the first band that it shares.
+    With ``mates``, all nodes ask each other, and only the likeliest so many stay for each.
+    Otherwise all pairs from different components do, each from the first band that it shares.
     """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        half, other = rows["half"].iloc[0], rows["other"].iloc[0]
-        left, right = rows[rows["own"] == half], rows[rows["own"] == other]
+        left, right = (rows, rows) if mates else (rows[rows["asks"]], rows[~rows["asks"]])
         ones, others = [np.zeros(0, int)], [np.zeros(0, int)]
         if len(left) and len(right):
             band = int(rows["band"].iloc[0])
@@ -197,9 +197,8 @@ def _compare_block(threshold: float, mates: int | None):
             for i, component in enumerate(left["component"]):
                 equal = (theirs == mine[i]).sum(axis=1)
                 close = equal >= (threshold - 0.05) * REGISTERS
-                if half == other:
-                    close[i:i + 1 if mates else None] = False
                 if mates:
+                    close[i] = False
                     some = np.flatnonzero(close)
                     some = some[np.argsort(-equal[some], kind="stable")[:mates]]
                 else:
@@ -301,17 +300,28 @@ def _ordered_pairs(pairs: DataFrame) -> DataFrame:
 def _crowded(members: DataFrame, sketches: DataFrame, lowest: float, mates: int | None) -> DataFrame:
     """Pairs from buckets of more than ``BLOCK`` nodes, compared in parts of bounded size.
 
-    Mates are looked for within a node's own part, all pairs across every two parts.
+    Mates are looked for within a node's own part.  Otherwise the nodes outside a bucket's largest
+    component ask all nodes, so a bucket that is nearly one component costs little more than its size.
     """
-    many = (members.where(F.col("n") > BLOCK).join(sketches, "node")
-            .withColumn("parts", F.ceil(F.col("n") / WIDE_BLOCK).cast("int"))
-            .withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
+    part = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
+    parts = F.ceil(F.col("n") / WIDE_BLOCK).cast("int")
+    keys = ["band", "value", "asking", "asked"]
+    many = members.where(F.col("n") > BLOCK).withColumn("parts", parts)
     if mates:
-        many = many.withColumn("with", F.col("own"))
+        many = many.withColumn("asking", part("parts")).withColumn("asked", F.col("asking"))
     else:
-        many = many.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    keys = ["band", "value", "half", "other"]
-    many = many.withColumn("half", F.least("own", "with")).withColumn("other", F.greatest("own", "with"))
+        sizes = many.groupBy("band", "value", "component").agg(F.count(F.lit(1)).alias("size"))
+        largest = (sizes.groupBy("band", "value").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("all"))
+                   .select("band", "value", F.col("top.component").alias("main"), F.ceil(
+                       (F.col("all") - F.col("top.size")) / WIDE_BLOCK).cast("int").alias("asking_parts")))
+        many = many.join(stored(largest, "largest-components"), ["band", "value"])
+        every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+        asked = (many.withColumn("asks", F.lit(False)).withColumn("asked", part("parts"))
+                 .withColumn("asking", every("asking_parts")))
+        asking = (many.where("component <> main").withColumn("asks", F.lit(True)).withColumn("asked", every("parts"))
+                  .withColumn("asking", part("asking_parts")))
+        many = asked.unionByName(asking)
+    many = many.join(sketches, "node")
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (many.repartition(tasks, *keys).groupBy(*keys)
             .applyInPandas(_compare_block(lowest, mates), "a binary, b binary, near double").select("a", "b"))
@@ -320,7 +330,10 @@ def _crowded(members: DataFrame, sketches: DataFrame, lowest: float, mates: int
 def _labelled(sketched: DataFrame, grouped: DataFrame, id_col: str) -> DataFrame:
     rows = (sketched.select("_id", "size", "node").join(grouped, "node", "left")
             .select("_id", "size", F.coalesce("component", "node").alias("component")))
-    smallest = rows.where("component is not null").groupBy("component").agg(F.min("_id").alias("lowest"))
+    # Both are stored, so that the join can be split where one component has very many rows.
+    rows = stored(rows, "component-rows")
+    smallest = stored(rows.where("component is not null").groupBy("component").agg(F.min("_id").alias("lowest")),
+                      "component-ids")
     return (rows.join(smallest, "component", "left")
             .select("_id", F.col("size").alias("n_shingles"),
                     F.when(F.col("component").isNull(), F.col("_id")).otherwise(F.col("lowest")).alias("component_id"))
