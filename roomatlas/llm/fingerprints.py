@@ -22,8 +22,6 @@ _COUNTER = 31  # bits
 _PACKED = 2
 _SPREAD = sum(1 << _COUNTER * k for k in range(_PACKED))
 _PHRASE_END = r"[\n.,;:!?|]+"
-#: Id ranges that rows are dealt out by when neighbours are looked up.
-CELLS = 1 << 16
 
 
 def _sum(items: Column, number) -> Column:
@@ -92,42 +90,56 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 16, "0")), "")
 
 
+def _count_below(bounds: list[int], key: Column, equal: bool) -> Column:
+    """How many of the sorted ``bounds`` lie below ``key`` (or at it, if ``equal``), by halving steps."""
+    known = F.array(*map(F.lit, bounds))
+
+    def step(found: Column, size: Column) -> Column:
+        at = found + size
+        bound = F.when(at <= len(bounds), F.get(known, at - 1))
+        return F.when(bound <= key if equal else bound < key, at).otherwise(found)
+
+    return F.aggregate(F.array(*(F.lit(1 << k) for k in reversed(range(len(bounds).bit_length())))), F.lit(0), step)
+
+
+def in_ranges(rows: DataFrame, id_col: str, tie: str) -> DataFrame:
+    """``rows`` with ``_range``, which deals them out evenly by descending id, and what they are ordered by.
+
+    Ranges lie between quantiles of the ids.  An id that many rows share, or a missing one, takes
+    several ranges, by a hash of ``tie``.
+    """
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumns({"_key": F.coalesce(-F.col(id_col).cast("bigint"), F.lit((1 << 63) - 1)),
+                             "_part": F.shiftrightunsigned(F.xxhash64(tie), 11) / (1 << 53)})
+    quantiles = [i / count for i in range(1, count)] or [0.5]
+    bounds = rows.select(F.percentile_approx("_key", quantiles, 10 * count + 10_000)).first()[0] or [0]
+    rows = rows.withColumns({"_below": _count_below(bounds, F.col("_key"), False),
+                             "_upto": _count_below(bounds, F.col("_key"), True)})
+    own = F.col("_below") + F.floor(F.col("_part") * (F.col("_upto") - F.col("_below") + 1))
+    return rows.withColumn("_range", own.cast("int")).drop("_below", "_upto")
+
+
 def with_next(rows: DataFrame, id_col: str, columns: dict[str, str], tie: str) -> DataFrame:
     """``rows`` with columns of the next row by descending id; the first row follows the last.
 
     ``columns`` names the new column for each column that is looked up.  Ids are whole numbers.
-    Rows without an id come last, and rows that share one are ordered by ``tie``.
+    Rows without an id come last, and rows that share one are ordered by a hash of ``tie``.
 
-    Rows are dealt out by id range, so neighbours meet without a global sort in one task.  Only
-    the first row of each range is copied, to the range before it.
+    Neighbours meet in ranges of about equal size, not by a global sort in one task.  Only the
+    first row of each range is copied, to the range before it.
     """
-    key = F.col(id_col)
-    low, high = rows.select(F.min(key), F.max(key)).first()
-    low, high = low or 0, high or 0
-    width = (high - low) // CELLS + 1
-    cell = F.coalesce(F.floor((F.lit(high) - key) / width), F.lit(CELLS)).cast("int")
-    sizes = sorted(rows.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("top")).collect())
-    target = -(-sum(r["n"] for r in sizes) // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranges, heads, filled = [], [], target
-    for r in sizes:
-        if filled >= target:
-            heads.append((r["cell"], r["top"]))
-            filled = 0
-        filled += r["n"]
-        ranges.append((r["cell"], len(heads) - 1))
-    copies = [(c, top, (i - 1) % len(heads), i == 0) for i, (c, top) in enumerate(heads)]
-    session = rows.sparkSession
-    placed = (rows.withColumn("_cell", cell)
-              .join(F.broadcast(session.createDataFrame(ranges, "_cell int, _range int")), "_cell")
-              .join(F.broadcast(session.createDataFrame(copies, "_cell int, _top bigint, _before int, _wraps boolean")),
-                    "_cell", "left"))
-    own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("copy"), F.lit(False).alias("wraps"))
-    copy = F.struct(F.col("_before").alias("range"), F.lit(True).alias("copy"), F.col("_wraps").alias("wraps"))
-    is_head = F.col("_before").isNotNull() & key.eqNullSafe(F.col("_top"))
+    rows = in_ranges(rows, id_col, tie)
+    heads = sorted(rows.groupBy("_range").agg(F.min(F.struct("_key", "_part")).alias("head")).collect())
+    copies = [(r["_range"], *r["head"], heads[i - 1]["_range"]) for i, r in enumerate(heads)]
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(
+        copies, "_range int, _head bigint, _head_part double, _before int")), "_range")
+    own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("copy"))
+    copy = F.struct(F.col("_before").alias("range"), F.lit(True).alias("copy"))
+    is_head = (F.col("_key") == F.col("_head")) & (F.col("_part") == F.col("_head_part"))
     placed = placed.withColumn("_at", F.explode(F.when(is_head, F.array(own, copy)).otherwise(F.array(own))))
-    order = Window.partitionBy("_at.range").orderBy("_at.wraps", key.desc_nulls_last(), tie)
-    return (placed.withColumns({new: F.lead(old).over(order) for old, new in columns.items()})
-            .where("not _at.copy").drop("_cell", "_range", "_top", "_before", "_wraps", "_at"))
+    order = Window.partitionBy("_at.range").orderBy("_at.copy", "_key", "_part")
+    return (placed.withColumns({new: F.lead(old).over(order) for old, new in columns.items()}).where("not _at.copy")
+            .drop("_key", "_part", "_range", "_head", "_head_part", "_before", "_at"))
 
 
 def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -136,36 +136,33 @@ def _beside_similar(tokens: DataFrame, documents: int, rarity, mean_length: floa
 
 
 class Index:
-    """BM25 weights of the documents of a group, document by document."""
+    """An inverted index of a group: for each token, the documents that hold it and their BM25 weights."""
 
     def __init__(self, ids: list[np.ndarray], rarity: np.ndarray, mean_length: float):
         doc, self.terms, weight = _weights(ids, rarity, mean_length)
         self.bounds = np.searchsorted(doc, np.arange(len(ids) + 1))
-        self.asked = np.zeros(len(rarity), dtype=np.float32)
-        # What is searched; used documents are dropped from it now and then.
-        self.docs, self.first = np.arange(len(ids)), self.bounds[:-1]
-        self.term, self.weight = self.terms, weight.astype(np.float32)
-
-    def _drop(self, used: np.ndarray) -> None:
-        sizes = np.diff(self.first, append=len(self.term))
-        left = ~used[self.docs]
-        some = np.repeat(left, sizes)
-        self.docs, self.term, self.weight = self.docs[left], self.term[some], self.weight[some]
-        self.first = np.cumsum(sizes[left]) - sizes[left]
+        self.left = len(ids)
+        order = np.argsort(self.terms, kind="stable")
+        self._post(self.terms[order], doc[order], weight[order].astype(np.float32), len(rarity))
+
+    def _post(self, term: np.ndarray, doc: np.ndarray, weight: np.ndarray, vocabulary_size: int) -> None:
+        self.term, self.doc, self.weight = term, doc, weight
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=vocabulary_size))])
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
         """Unused documents that share a token with the seed, best first; all its distinct tokens count."""
-        if 4 * np.count_nonzero(used[self.docs]) > len(self.docs):
-            self._drop(used)
-        if not len(self.docs):
-            return self.docs
+        unused = len(used) - np.count_nonzero(used)
+        if 4 * unused < 3 * self.left:  # drop the postings of used documents now and then
+            some = ~used[self.doc]
+            self._post(self.term[some], self.doc[some], self.weight[some], len(self.first) - 1)
+            self.left = unused
         own = self.terms[self.bounds[seed]:self.bounds[seed + 1]]
-        self.asked[own] = 1
-        score = np.add.reduceat(self.weight * self.asked[self.term], self.first)
-        self.asked[own] = 0
-        score[used[self.docs]] = 0
+        start, size = self.first[own], self.first[own + 1] - self.first[own]
+        at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+        score = np.bincount(self.doc[at], self.weight[at], len(used))
+        score[used] = 0
         found = np.flatnonzero(score)
-        return self.docs[found[np.argsort(-score[found], kind="stable")]]
+        return found[np.argsort(-score[found], kind="stable")]
 
 
 class _Sequences:

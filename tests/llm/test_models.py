@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomatlas.llm import boosted_trees, language, queries, toxicity, urls
-from roomatlas.llm.fingerprints import add, fingerprint_edits, subtract, with_fingerprint
+from roomatlas.llm.fingerprints import add, fingerprint_edits, in_ranges, subtract, with_fingerprint
 from roomatlas.llm.quality import judge_quality
 
 SCHEMA = "doc_id bigint, text string"
@@ -141,6 +141,14 @@ def test_edited_texts(spark, rows):
     assert len({r.fingerprint for r in got}) == len({t or "" for _, t in rows})
 
 
+def test_ranges_stay_even_with_an_outlying_id_and_many_missing_ones(spark):
+    ids = F.when(F.col("id") < 4000, F.lit(None)).when(F.col("id") < 7000, F.lit(5)).otherwise(F.col("id"))
+    rows = spark.range(9999).select(ids.alias("doc_id"), F.col("id").cast("string").alias("text"))
+    rows = rows.unionByName(spark.createDataFrame([(1 << 60, "far away")], SCHEMA))
+    sizes = [r["count"] for r in in_ranges(rows, "doc_id", "text").groupBy("_range").count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 2 * 10_000 / 8
+
+
 def test_likeness_does_not_depend_on_length(spark):
     rows = [(i, "the same line again\n" * n) for i, n in enumerate([900, 1100, 5000, 70000])]
     df = spark.createDataFrame([row for i, text in rows for row in ((2 * i + 1, text), (2 * i, "a, b, c"))], SCHEMA)

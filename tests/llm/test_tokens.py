@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from roomatlas.llm import packing
 from roomatlas.llm.bpe import Encoder, Vocabulary, encode_texts
-from roomatlas.llm.lexicon import Lexicon, encode_and_decode, token_ids
+from roomatlas.llm.lexicon import Lexicon, encode_and_decode, frequent_words, token_ids
 from roomatlas.llm.packing import pack_documents
 from roomatlas.llm.token_counts import attribute, count_section_tokens
 
@@ -117,3 +117,31 @@ def test_neighbours_share_common_tokens_only(spark, vocabulary):
     placed = {(r.doc_id, r.start): (r.sequence_id, r.offset) for r in pack_documents(df, vocabulary, length=128).collect()}
     order = [doc for (doc, _), _ in sorted(placed.items(), key=lambda x: x[1])]
     assert list(dict.fromkeys(order))[:2] == [0, 5]
+
+
+def test_neighbours_are_ranked_by_their_whole_score():
+    """Against BM25 summed token by token, with some documents already used."""
+    rng = np.random.default_rng(4)
+    ids = [rng.zipf(1.4, rng.integers(0, 60)) % 50 for _ in range(80)]
+    rarity, mean = rng.random(50), float(np.mean([len(i) for i in ids]))
+    used = np.zeros(80, dtype=bool)
+    index = packing.Index(ids, rarity, mean)
+    for seed in range(0, 80, 3):
+        used[seed] = used[rng.integers(0, 80)] = True
+        scores = {}
+        for doc in np.flatnonzero(~used):
+            length = 1.2 * (0.25 + 0.75 * len(ids[doc]) / mean)
+            score = sum(rarity[t] * n * 2.2 / (n + length) for t in set(ids[seed].tolist()) if (n := np.count_nonzero(ids[doc] == t)))
+            if score:
+                scores[doc] = score
+        found = index.neighbours(seed, used)
+        assert sorted(found) == sorted(scores)
+        assert np.all(np.diff([scores[d] for d in found]) < 1e-5)
+
+
+def test_frequent_words_are_about_as_many_as_asked(spark):
+    counts = spark.range(1, 5001).selectExpr("concat('w', id) word", "cast(60000 / id as bigint) n")
+    assert set(frequent_words(counts, 10_000)) == {f"w{i}" for i in range(1, 5001)}
+    some = frequent_words(counts, 300)
+    assert 270 < len(some) < 330 and {f"w{i}" for i in range(1, 250)} <= set(some)
+    assert frequent_words(counts.limit(0), 5) == []
