@@ -30,6 +30,8 @@ SHARD_TOKENS = 3_000_000
 #: Documents that the groups are fitted on: so many for each group, and at most.
 SAMPLE, LARGEST_SAMPLE = 64, 100_000
 _K, _B = 1.2, 0.75
+#: A token is common if more than one in so many documents of a group holds it.
+_COMMON = 8
 
 
 def _id_type(vocabulary_size: int) -> np.dtype:
@@ -136,30 +138,33 @@ def _beside_similar(tokens: DataFrame, documents: int, rarity, mean_length: floa
 
 
 class Index:
-    """An inverted index of a group: for each token, the documents that hold it and their BM25 weights."""
+    """An inverted index of a group: for each token, the documents that hold it and their BM25 weights.
+
+    The postings of a common token are a row with a weight for every document, those of the others
+    lists.
+    """
 
     def __init__(self, ids: list[np.ndarray], rarity: np.ndarray, mean_length: float):
         doc, self.terms, weight = _weights(ids, rarity, mean_length)
         self.bounds = np.searchsorted(doc, np.arange(len(ids) + 1))
-        self.left = len(ids)
-        order = np.argsort(self.terms, kind="stable")
-        self._post(self.terms[order], doc[order], weight[order].astype(np.float32), len(rarity))
-
-    def _post(self, term: np.ndarray, doc: np.ndarray, weight: np.ndarray, vocabulary_size: int) -> None:
-        self.term, self.doc, self.weight = term, doc, weight
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=vocabulary_size))])
+        holders = np.bincount(self.terms, minlength=len(rarity))
+        common = holders > len(ids) // _COMMON
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((np.count_nonzero(common), len(ids)), dtype=np.float32)
+        some = common[self.terms]
+        self.rows[self.row[self.terms[some]], doc[some]] = weight[some]
+        order = np.flatnonzero(~some)
+        order = order[np.argsort(self.terms[order], kind="stable")]
+        self.doc, self.weight = doc[order], weight[order]
+        self.first = np.concatenate([[0], np.cumsum(np.where(common, 0, holders))])
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
         """Unused documents that share a token with the seed, best first; all its distinct tokens count."""
-        unused = len(used) - np.count_nonzero(used)
-        if 4 * unused < 3 * self.left:  # drop the postings of used documents now and then
-            some = ~used[self.doc]
-            self._post(self.term[some], self.doc[some], self.weight[some], len(self.first) - 1)
-            self.left = unused
         own = self.terms[self.bounds[seed]:self.bounds[seed + 1]]
         start, size = self.first[own], self.first[own + 1] - self.first[own]
         at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
-        score = np.bincount(self.doc[at], self.weight[at], len(used))
+        rows = self.row[own]
+        score = self.rows[rows[rows >= 0]].sum(axis=0) + np.bincount(self.doc[at], self.weight[at], len(used))
         score[used] = 0
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]
