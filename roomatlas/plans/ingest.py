@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomatlas.operators import bands, nearest
+from roomatlas.operators import bands, history, nearest
 from roomatlas.operators.partitioning import spread
 from roomatlas.operators import reports as rep
 from roomatlas.session import new_output_dir
@@ -44,6 +44,13 @@ def ingest_site_responses(spark: SparkSession, root: str, out: str | None = None
                    ["body_id", "pos", "nombre", "lat", "lon"], out)
 
 
+def listing_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every listing's rents and free rooms over time, from all saved listing responses; bad bodies quarantined."""
+    records = _ingest(spark, root, responses.LISTINGS_ENDPOINT, "listing_history",
+                      ["id_apto", "fetched_at", "body_id", "pos", "precio", "hab_disponibles"], out)
+    return history.listing_versions(records)
+
+
 def site_report_from_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The batch job on the newest valid response of each service.
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roomatlas.operators import history, lookups
 from roomatlas.operators import listings as listing_ops
-from roomatlas.operators import lookups
+from roomatlas.operators.changes import room_change_reasons
 from roomatlas.sources.tables import open_snapshot
 
 
@@ -61,6 +63,15 @@ def fill_contact_details(spark: SparkSession, root: str) -> DataFrame:
     return lookups.fill_contact_details(s.form_submissions(), s.users())
 
 
+def free_rooms_at_submission(spark: SparkSession, root: str) -> DataFrame:
+    """How many rooms the listing of each web form had free when the form was sent."""
+    s = open_snapshot(spark, root)
+    checked = room_change_reasons(s.listings(), s.room_updates())
+    forms = s.form_submissions().select("seq", "id_apto", "submitted_at")
+    found = history.free_rooms_at(forms, "submitted_at", checked.where(F.col("reason").isNull()), s.listings())
+    return found.withColumn("had_room", F.col("free_rooms") > 0)
+
+
 def match_users(spark: SparkSession, root: str) -> DataFrame:
     """Existing users whose email and phone both equal an incoming signup's."""
     s = open_snapshot(spark, root)

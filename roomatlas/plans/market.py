@@ -1,6 +1,6 @@
 """The market as the reports see it: located listings, sites, nearest site and price band.
 
-A ``Market`` reads one snapshot (a folder, or ``catalog:<database>``) and builds each derived
+A ``Market`` reads one snapshot (a folder, ``catalog:<database>`` or an open ``Snapshot``) and builds each derived
 table once, so a job that publishes several reports plans them over the same enriched
 listings.
 """
@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from roomatlas.operators import bands, listings, nearest
 from roomatlas.operators.partitioning import spread
 from roomatlas.operators import sites as site_ops
-from roomatlas.sources.tables import open_snapshot
+from roomatlas.sources.tables import Snapshot, open_snapshot
 
 
 class Market:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | Snapshot):
         self.spark = spark
-        self.snapshot = open_snapshot(spark, root)
+        self.snapshot = root if isinstance(root, Snapshot) else open_snapshot(spark, root)
 
     @cached_property
     def listings(self) -> DataFrame:

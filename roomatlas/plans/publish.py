@@ -1,17 +1,21 @@
-"""The batch entry point: the three reports from one snapshot, published, exported, shown."""
+"""The batch entry points: the reports from one snapshot, published, exported, shown, and refreshed nightly."""
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomatlas.functions.geo import GEOGRAPHIC
-from roomatlas.operators import bands, dashboard, radius
+from roomatlas.operators import bands, changes, dashboard, radius
 from roomatlas.operators import reports as rep
 from roomatlas.plans.market import Market
 from roomatlas.session import new_output_dir, work_dir
 from roomatlas.sources.csv_files import header_line, read_lines, write_csv
 from roomatlas.sources.sinks import publish_version
+from roomatlas.sources.tables import ChangedSnapshot, open_snapshot
 
 # Published table names of the three reports, as the dashboard reads them.
 REPORT_TABLES = {"ocupacion": "occupation_counts", "universidades_report": "site_report",
@@ -46,16 +50,18 @@ def three_reports(m: Market) -> dict[str, DataFrame]:
     }
 
 
+def _publish(spark: SparkSession, reports: dict[str, DataFrame], target: str | None) -> dict[str, str]:
+    target = target or f"{work_dir(spark)}/published_reports"
+    return publish_version(spark, target, {table: reports[name] for table, name in REPORT_TABLES.items()})
+
+
 def publish_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the three reports as one committed version under ``target``.
 
     Readers take the newest committed version, so a rerun replaces the earlier output as a
     whole and a failed run leaves it untouched.  Returns (report, row_count) per table.
     """
-    m = Market(spark, root)
-    reports = three_reports(m)
-    target = target or f"{work_dir(spark)}/published_reports"
-    paths = publish_version(spark, target, {table: reports[name] for table, name in REPORT_TABLES.items()})
+    paths = _publish(spark, three_reports(Market(spark, root)), target)
     counts = [(table, spark.read.parquet(path).count()) for table, path in paths.items()]
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
@@ -76,12 +82,45 @@ def export_reports_csv(spark: SparkSession, root: str, out: str | None = None) -
 def dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The admin dashboard's one record over one snapshot."""
     m = Market(spark, root)
-    reports = three_reports(m)
+    return _dashboard(m, three_reports(m))
+
+
+def _dashboard(m: Market, reports: dict[str, DataFrame]) -> DataFrame:
     near = radius.radius_counts(reports["located"], m.sites, radius.SEARCH_RADIUS_M, GEOGRAPHIC)
     return dashboard.dashboard_metrics(m.listings, reports["application_rows"], m.users, near, reports["site_report"],
                                        reports["occupation_counts"], reports["price_band_report"])
 
 
+def nightly_refresh(spark: SparkSession, root: str, as_of: dt.date = changes.DEFAULT_AS_OF,
+                    out: str | None = None, target: str | None = None) -> DataFrame:
+    """Apply all waiting changes, republish the reports, and return the new dashboard record.
+
+    New landlords, new applicants, web forms, free rooms, deleted users and deleted listings are
+    applied in this order, each to the tables as the one before left them.  The new users,
+    listings and applications become visible together, as one version under ``out``, with what
+    was refused and why.  The input tables are only read.
+    """
+    s = open_snapshot(spark, root)
+    out = out or new_output_dir(spark, "nightly_refresh")
+    users, refused = s.users(), []
+    for role in (changes.LANDLORD, changes.APPLICANT):
+        users, not_added = changes.register_users(users, changes.signups_for_role(s.signups(), role), role)
+        refused.append(not_added.withColumn("source", F.lit(role)))
+    users, not_added, applications = changes.intake_submissions(users, s.applications(), s.form_submissions(), as_of)
+    refused.append(not_added.withColumn("source", F.lit("form")))
+    listings, rejected = changes.update_availability(s.listings(), s.room_updates())
+    users, listings = changes.delete_users_cascade(users, listings, s.removals())
+    listings = changes.delete_listings(listings, s.removals())
+    paths = publish_version(spark, out, {
+        "app_users": users, "listings": listings, "applications": applications,
+        "refused_users": reduce(DataFrame.unionByName, refused), "rejected_changes": rejected,
+    }, {"app_users": ["cc"], "listings": ["id_apto"], "applications": ["id_apto"]})
+    m = Market(spark, ChangedSnapshot(s, {name: paths[name] for name in ("app_users", "listings", "applications")}))
+    reports = three_reports(m)
+    _publish(spark, reports, target)
+    return _dashboard(m, reports)
+
+
 def format_site_report(spark: SparkSession, root: str) -> DataFrame:
     """The site report as the admin pages display it."""
     m = Market(spark, root)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomatlas.operators import bands, nearest
+from roomatlas.operators.forecast import forecast_year
 from roomatlas.operators import reports as rep
 from roomatlas.operators import sites as site_ops
 from roomatlas.plans.market import Market
+from roomatlas.sources.sinks import stored
 
 
 def located_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -112,6 +114,13 @@ def daily_applications_by_site(spark: SparkSession, root: str) -> DataFrame:
             .select("nombre", "day", "count"))
 
 
+def forecast_site_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Expected applications per campus in each of the 12 months after the last known one."""
+    daily = daily_applications_by_site(spark, root)
+    return forecast_year(stored(daily.groupBy("nombre", F.trunc("day", "month").alias("month"))
+                                .agg(F.sum("count").alias("count")), "monthly-applications"))
+
+
 def monthly_applications_by_band(spark: SparkSession, root: str) -> DataFrame:
     """Monthly applications per price band (month = its first day)."""
     m = Market(spark, root)

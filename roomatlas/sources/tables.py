@@ -70,6 +70,19 @@ class Snapshot:
         return self.table("campus_requests")
 
 
+class ChangedSnapshot(Snapshot):
+    """Another snapshot, of which some tables are read from the folders given for them."""
+
+    def __init__(self, base: Snapshot, paths: dict[str, str]):
+        super().__init__(base.spark, base.root)
+        self.base, self.paths = base, paths
+
+    def table(self, name: str) -> DataFrame:
+        if name in self.paths:
+            return self.spark.read.schema(TABLES[name]).parquet(self.paths[name])
+        return self.base.table(name)
+
+
 CATALOG_PREFIX = "catalog:"
 
 

@@ -41,6 +41,7 @@ JOBS = {
     "applicants_for_listing": lookups.applicants_for_listing,
     "landlord_directory": lookups.landlord_directory, "users_by_id": lookups.users_by_id,
     "fill_contact_details": lookups.fill_contact_details, "match_users": lookups.match_users,
+    "free_rooms_at_submission": lookups.free_rooms_at_submission,
     "classify_roles": lookups.classify_roles, "number_listings": lookups.number_listings,
     "orphan_applications": quality.orphan_applications,
     "repeated_applications": quality.repeated_applications,
