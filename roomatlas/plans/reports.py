@@ -13,6 +13,10 @@ from roomatlas.plans.market import Market
 from roomatlas.sources.sinks import stored
 
 
+#: Campuses that a table can have a column for each of.
+MOST_COLUMNS = 1000
+
+
 def located_listings(spark: SparkSession, root: str) -> DataFrame:
     """Every listing with a map point, flattened to lat and lon."""
     return Market(spark, root).located
@@ -30,9 +34,15 @@ def site_coordinates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distance_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
-    """One row per located listing, with its distance in km to each campus in a column of its own."""
+    """One row per located listing, with its distance in km to each campus in a column of its own.
+
+    More than ``MOST_COLUMNS`` campuses are an error: ``distance_matrix`` has the same distances as rows.
+    """
     market = Market(spark, root)
-    names = [r["nombre"] for r in market.sites.select("nombre").distinct().orderBy("nombre").collect()]
+    names = [r["nombre"] for r in market.sites.select("nombre").distinct().limit(MOST_COLUMNS + 1).collect()]
+    if len(names) > MOST_COLUMNS:
+        raise ValueError(f"more than {MOST_COLUMNS} campuses; use distance_matrix")
+    names.sort()
     return nearest.distance_matrix_wide(nearest.distance_matrix(market.located, market.sites), names)
 
 

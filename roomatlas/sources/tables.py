@@ -20,6 +20,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(where).isDirectory()
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of what lies in a folder, in any file system that Spark reads; none if it is missing."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in files.listStatus(where)) if files.exists(where) else []
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the snapshot folder ``root``, read with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))

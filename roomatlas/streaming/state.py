@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roomatlas.sources.tables import child_names
 
 # The one reading error that means that no batch has been written yet.
 NOTHING_WRITTEN = "PATH_NOT_FOUND"
@@ -121,17 +122,17 @@ class VersionedTables:
         return version
 
     def latest(self, before: int | None = None) -> tuple[int, str] | None:
-        """The committed version of greatest batch id (below ``before`` when given), or None."""
-        try:
-            commits = self.spark.read.schema("batch_id bigint, attempt string").json(f"{self.root}/_commits/*")
-        except AnalysisException as error:
-            if error.getCondition() != NOTHING_WRITTEN:
-                raise
-            return None
-        if before is not None:
-            commits = commits.where(F.col("batch_id") < before)
-        row = commits.agg(F.max(F.struct("batch_id", "attempt")).alias("_v")).first()[0]
-        return None if row is None else (row["batch_id"], row["attempt"])
+        """The committed version of greatest batch id (below ``before`` when given), or None.
+
+        Markers are named by batch id, so only the newest is read, and an older one only if the
+        newest was left unfinished.
+        """
+        for name in reversed(child_names(self.spark, f"{self.root}/_commits")):
+            if before is None or int(name.split("-")[0]) < before:
+                row = self.spark.read.schema("batch_id bigint, attempt string").json(f"{self.root}/_commits/{name}").first()
+                if row:
+                    return row["batch_id"], row["attempt"]
+        return None
 
     def read(self, name: str, version: tuple[int, str]) -> DataFrame:
         return self.spark.read.parquet(self._path(name, version))

@@ -88,3 +88,10 @@ def test_a_listing_that_stands_twice_in_a_response_counts_twice(spark, tmp_path)
     assert rows(ingest.site_report_from_responses(spark, str(tmp_path), out=out)) == [
         ("A", "POINT(3.0 -76.0)", 200.0, 3, 5, 3.0)]
     assert rows(spark.read.parquet(f"{out}/aptos_precio")) == [("costoso", 5, 3.0)]
+
+
+def test_wide_distances_need_a_bounded_number_of_sites(spark, market, monkeypatch):
+    assert reports.distance_matrix_wide(spark, market).columns == ["id_apto", "A", "B", "C"]
+    monkeypatch.setattr(reports, "MOST_COLUMNS", 2)
+    with pytest.raises(ValueError, match="distance_matrix"):
+        reports.distance_matrix_wide(spark, market)

@@ -13,6 +13,7 @@ from roomatlas.operators import changes
 from roomatlas.plans import reports
 from roomatlas.sources.tables import Snapshot
 from roomatlas.streaming import jobs
+from roomatlas.streaming.state import VersionedTables
 from tests.support import data_dir
 
 
@@ -137,3 +138,13 @@ def test_a_table_stored_as_a_folder_streams_all_its_rows(spark):
 def test_a_missing_table_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         jobs.stream_daily_applications(spark, tempfile.mkdtemp())
+
+
+def test_the_newest_finished_version_counts(spark, tmp_path):
+    tables = VersionedTables(spark, str(tmp_path))
+    assert tables.latest() is None
+    rows = spark.range(2)
+    versions = [tables.commit({"t": rows}, batch) for batch in (3, 12)]
+    (tmp_path / "_commits" / "000000000013-left-unfinished" / "_temporary").mkdir(parents=True)
+    assert tables.latest() == versions[1] and tables.latest(before=12) == versions[0]
+    assert tables.latest(before=3) is None
