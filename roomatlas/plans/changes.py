@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomatlas.operators import changes
+from roomatlas.operators import changes, places
 from roomatlas.schemas import APPLICATIONS, LISTINGS
 from roomatlas.session import new_output_dir
 from roomatlas.sources.sinks import publish_version, write_new
@@ -80,3 +80,13 @@ def delete_listings(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or new_output_dir(spark, "delete_listings")
     return spark.read.schema(LISTINGS).parquet(
         write_new(changes.delete_listings(s.listings(), s.removals()), f"{out}/listings", sort_by=["id_apto"]))
+
+
+def assign_free_rooms(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decide all web-form applications, first come, first served; publish the decisions and the new listings."""
+    s = open_snapshot(spark, root)
+    out = out or new_output_dir(spark, "assign_free_rooms")
+    decisions, listings = places.assign_free_rooms(s.form_submissions(), s.listings())
+    paths = publish_version(spark, out, {"decisions": decisions, "listings": listings},
+                            {"decisions": ["seq"], "listings": ["id_apto"]})
+    return spark.read.parquet(paths["decisions"])

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomatlas.operators import bands, nearest
+from roomatlas.operators import bands, estimates, nearest, vacancy
+from roomatlas.operators.changes import room_change_reasons
 from roomatlas.operators.forecast import forecast_year
 from roomatlas.operators import reports as rep
 from roomatlas.operators import sites as site_ops
@@ -144,6 +145,18 @@ def site_occupancy_rates(spark: SparkSession, root: str) -> DataFrame:
     return rep.site_occupancy_rates(Market(spark, root).enriched)
 
 
+def site_vacancy_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per campus and month: rooms, mean free rooms and vacancy rate, from the landlords' room changes."""
+    m = Market(spark, root)
+    changes = room_change_reasons(m.listings, m.snapshot.room_updates())
+    return vacancy.site_vacancy_by_month(m.enriched, changes.where(F.col("reason").isNull()))
+
+
+def estimate_rents(spark: SparkSession, root: str) -> DataFrame:
+    """What each located listing should cost, judged by the others."""
+    return estimates.estimate_rents(Market(spark, root).enriched)
+
+
 def top_listings_by_site(spark: SparkSession, root: str) -> DataFrame:
     """The 10 most-applied-to listings of each campus."""
     m = Market(spark, root)

@@ -25,6 +25,7 @@ JOBS = {
     "band_interest_mix": reports.band_interest_mix,
     "daily_applications_by_site": reports.daily_applications_by_site,
     "monthly_applications_by_band": reports.monthly_applications_by_band,
+    "site_vacancy_by_month": reports.site_vacancy_by_month,
     "site_occupancy_rates": reports.site_occupancy_rates, "top_listings_by_site": reports.top_listings_by_site,
     "listings_without_applications": reports.listings_without_applications,
     "price_per_room_by_site": reports.price_per_room_by_site,
