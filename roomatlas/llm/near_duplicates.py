@@ -40,8 +40,8 @@ BASE = 1.001
 RATE = 20.0
 LARGEST = 2 ** 16 - 1
 #: Candidates stay if their estimate is at most so many standard errors below the threshold.  Of
-#: links right at the threshold, the estimate of about 3 in 100,000 lies further below.
-MARGIN = 4
+#: links right at the threshold, the estimate of fewer than one in 10**11 lies further below.
+MARGIN = 7
 #: Buckets of up to so many nodes are compared by a join; larger ones in blocks of this size.
 BLOCK = 64
 WIDE_BLOCK = 512
