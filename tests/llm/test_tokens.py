@@ -8,10 +8,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from roomatlas.llm import packing
+from roomatlas.llm import lexicon, packing
 from roomatlas.llm.bpe import Encoder, Vocabulary, encode_texts
 from roomatlas.llm.lexicon import Lexicon, encode_and_decode, frequent_words, token_ids
 from roomatlas.llm.packing import pack_documents
@@ -49,6 +50,14 @@ def test_lexicon_finds_its_words_only():
     assert len(lexicon.final) < 64 + 9
 
 
+def test_words_are_counted_in_several_parts(monkeypatch):
+    rows = pa.RecordBatch.from_pydict({"_text": ["a b b", "a c"]})
+    monkeypatch.setattr(lexicon, "_COUNTED_AT_ONCE", 1)
+    parts = list(lexicon._count_words(iter([rows])))
+    assert {str(part.schema) for part in parts} == {"word: string\nn: int64"}
+    assert [part.to_pydict() for part in parts] == [{"word": ["b", "c"], "n": [2, 1]}, {"word": [], "n": []}]
+
+
 def test_encoding_a_table(spark, vocabulary, expected):
     rows = [*enumerate(TEXTS), (99, None), (0, "")]
     df = spark.createDataFrame([(i, t, "kept?") for i, t in rows], SCHEMA + ", N_TOKENS string")
