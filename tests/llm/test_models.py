@@ -88,6 +88,26 @@ def test_best_labels_equal_a_search_over_all_labellings():
         assert np.isclose(value(labels[a:b]), max(map(value, every)))
 
 
+def test_best_labels_split_a_text_between_two_labels_that_each_gain_little():
+    # Made-up scores: each half gains 2 under its own label, and one switch costs 3.
+    scores = np.array([[0.0, 1, -9], [0, 1, -9], [0, -9, 1], [0, -9, 1]])
+    assert language.best_labels(scores, np.array([0, 4]), 3.0).tolist() == [1, 1, 2, 2]
+
+
+def test_language_spans_cover_their_words(spark):
+    # Made-up training texts and a made-up mixed one.
+    known = [("a", "the cat sat on the mat and that was that " * 20), ("b", "žluťoučký kůň úpěl ďábelské ódy " * 20)]
+    model = language.fit_languages(spark.createDataFrame(known, "lang string, text string"))
+    one, two = "the cat sat on the mat and that was that", "žluťoučký kůň úpěl ďábelské ódy"
+    rows = [(0, None), (1, "12 %"), (2, f"({one}) 1 {two}!"), (3, two)]
+    got = {r.doc_id: r for r in language.identify_languages(spark.createDataFrame(rows, SCHEMA), model)
+           .repartition(1).collect()}
+    found = {i: [(rows[i][1].encode()[s.start:s.end].decode(), s.lang) for s in got[i].spans] for i in (2, 3)}
+    assert found == {2: [(one, "a"), (two, "b")], 3: [(two, "b")]}
+    assert [got[i].spans for i in (0, 1)] == [[], []]
+    assert [got[i].n_spans for i in range(4)] == [0, 0, 2, 1]
+
+
 def test_classifiers_without_labels(spark):
     docs = spark.createDataFrame([(1, "a text"), (2, None)], SCHEMA)
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
