@@ -26,8 +26,13 @@ def orphan_applications(applications: DataFrame, listings: DataFrame, users: Dat
 
 
 def repeated_applications(applications: DataFrame) -> DataFrame:
-    """Application rows that occur more than once (nulls equal), with their copy count."""
-    return (applications.groupBy(*APPLICATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Application rows that occur more than once (nulls equal), with their copy count.
+
+    Few rows repeat, so counting within each input split first would hold nearly the whole split
+    in memory and save no shuffling.  Rows are shuffled first and counted once, by partition.
+    """
+    return (applications.repartition(*APPLICATION_COLUMNS)
+            .groupBy(*APPLICATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 

@@ -69,6 +69,11 @@ def test_applications_are_combined_map_side_before_any_join(spark, job):
     assert "partial_count(1)" in text or "partial_hll_sketch_agg" in text
 
 
+def test_applications_are_shuffled_before_repeats_are_counted(spark):
+    tree = plan(quality.repeated_applications(spark, data_dir("sf0.001"))).split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and tree.rindex("Aggregate") < tree.index("Exchange")
+
+
 def test_small_centre_tables_are_broadcast_into_the_cube_join(spark):
     text = plan(search.within_radius(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
