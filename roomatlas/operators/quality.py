@@ -12,12 +12,15 @@ from roomatlas.schemas import APPLICATION_COLUMNS
 
 
 def orphan_applications(applications: DataFrame, listings: DataFrame, users: DataFrame) -> DataFrame:
-    """Applications naming no listing or no known applicant, with the reason."""
-    known_listing = listings.select("id_apto").distinct().withColumn("_l", F.lit(True))
-    known_user = users.select(ci_key(F.col("cc")).alias("_k")).distinct().withColumn("_u", F.lit(True))
-    flagged = (applications.withColumn("_k", ci_key(F.col("cc_postulado")))
-               .join(known_listing, "id_apto", "left")
-               .join(known_user, "_k", "left"))
+    """Applications naming no listing or no known applicant, with the reason.
+
+    Known ids are distinct and short, so each partition's share of them fits in a hash table:
+    applications stream past it and are never sorted, which would spill once they are many.
+    """
+    known_listing = listings.select(F.col("id_apto").alias("_l")).distinct().hint("shuffle_hash")
+    known_user = users.select(ci_key(F.col("cc")).alias("_u")).distinct().hint("shuffle_hash")
+    flagged = (applications.join(known_listing, F.col("id_apto") == F.col("_l"), "left")
+               .join(known_user, ci_key(F.col("cc_postulado")) == F.col("_u"), "left"))
     no_listing, no_user = F.col("_l").isNull(), F.col("_u").isNull()
     reason = (F.when(no_listing & no_user, "both").when(no_listing, "unknown_listing")
               .when(no_user, "unknown_applicant"))

@@ -74,6 +74,11 @@ def test_applications_are_shuffled_before_repeats_are_counted(spark):
     assert tree.count("Exchange") == 1 and tree.rindex("Aggregate") < tree.index("Exchange")
 
 
+def test_applications_are_not_sorted_to_find_orphans(spark):
+    tree = plan(quality.orphan_applications(spark, data_dir("sf0.001"))).split("\n\n")[0]
+    assert tree.count("ShuffledHashJoin") == 2 and "Sort" not in tree
+
+
 def test_small_centre_tables_are_broadcast_into_the_cube_join(spark):
     text = plan(search.within_radius(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
