@@ -5,15 +5,18 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from roomatlas.llm import boosted_trees, language, queries, toxicity, urls
 from roomatlas.llm.fingerprints import add, fingerprint_edits, in_ranges, subtract, with_fingerprint
 from roomatlas.llm.quality import judge_quality
+from roomatlas.llm.textblocks import blocks
 
 SCHEMA = "doc_id bigint, text string"
 FOLDER = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -94,6 +97,25 @@ def test_best_labels_split_a_text_between_two_labels_that_each_gain_little():
     assert language.best_labels(scores, np.array([0, 4]), 3.0).tolist() == [1, 1, 2, 2]
 
 
+def test_scoring_words_takes_little_memory_with_many_languages():
+    rng = np.random.default_rng(4)
+    names = [f"l{i}" for i in range(50)]
+    model = language.LanguageModel(names, rng.normal(size=(language.SLOTS, 50)), np.zeros((len(language.SCRIPTS), 50)))
+    letters = rng.integers(97, 123, 400_000, dtype=np.uint8)
+    letters[::25] = 32
+    rows = pa.RecordBatch.from_arrays([pa.array([letters.tobytes().decode()])], names=["text"])
+    data, starts, ends, _ = language._words(next(blocks(iter([rows]), "text")))
+    tracemalloc.start()
+    scores = language.word_scores(model, data, starts, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6  # the scores of all trigrams at once take 160 MB
+    slots = language.gram_slots(data, language.ORDER, language.SLOTS)
+    for i in range(0, len(starts), 97):
+        whole = model.gram[slots[starts[i] - 2:ends[i] - 1]].sum(axis=0)
+        assert np.allclose(scores[i], whole)
+
+
 def test_language_spans_cover_their_words(spark):
     # Made-up training texts and a made-up mixed one.
     known = [("a", "the cat sat on the mat and that was that " * 20), ("b", "žluťoučký kůň úpěl ďábelské ódy " * 20)]
