@@ -65,6 +65,27 @@ def test_crowded_buckets_match_brute_force(spark, monkeypatch):
     check(spark, invented_corpus(groups=3, copies=70, seed=8), 80)
 
 
+def test_unlinked_near_copies_make_no_row_for_each_pair(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 5)
+    monkeypatch.setattr(nd, "WIDE_BLOCK", 40)
+    confirmed, counts = nd._confirmed, []
+
+    def counted(pairs, *args):
+        counts.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(nd, "_confirmed", counted)
+    # Made-up copies of one text with ten words changed: most pairs have a similarity of 0.80.
+    rng, texts = random.Random(3), []
+    for k in range(110):
+        copy = [f"w{i}" for i in range(900)]
+        for place in rng.sample(range(180), 10):
+            copy[5 * place + 2] = f"x{k}"
+        texts.append(" ".join(copy))
+    check(spark, texts, 85)
+    assert sum(counts) < 20 * len(texts)
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d e f", 1), (None, "A b c d e f", 2), (7, "x y z", 3), (7, "x y z", 3), (8, "x  y z", 4),
             (9, None, 5)]
