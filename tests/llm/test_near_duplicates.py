@@ -86,6 +86,25 @@ def test_unlinked_near_copies_make_no_row_for_each_pair(spark, monkeypatch):
     assert sum(counts) < 20 * len(texts)
 
 
+def test_copies_that_cannot_be_linked_are_not_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 5)
+    monkeypatch.setattr(nd, "WIDE_BLOCK", 16)
+    by_block, counts = nd._by_block, []
+
+    def counted(rows, *keys):
+        if "asked" in keys:
+            counts.append(rows.count())
+        return by_block(rows, *keys)
+
+    monkeypatch.setattr(nd, "_by_block", counted)
+    # Made-up copies of one text, each with an ending of its own: all pairs have a similarity of 0.76.
+    texts = [" ".join([f"w{i}" for i in range(260)] + [f"x{k}y{i}" for i in range(40)]) for k in range(100)]
+    # Two more that are alike, so that their links have to be found among the others.
+    texts += [texts[0] + " one", texts[1] + " two"]
+    check(spark, texts, 85)
+    assert len(counts) == 1 and counts[0] < 5 * len(texts)
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d e f", 1), (None, "A b c d e f", 2), (7, "x y z", 3), (7, "x y z", 3), (8, "x  y z", 4),
             (9, None, 5)]
