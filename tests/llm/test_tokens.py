@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -41,6 +42,24 @@ def test_ids_equal_the_library(vocabulary, expected):
     assert [vocabulary.decode(np.array(ids, dtype=int)) for ids in expected] == TEXTS
 
 
+def test_short_rare_words_are_merged_together(vocabulary, monkeypatch):
+    merge, alone = Vocabulary.merge, []
+
+    def counted(self, words):
+        alone.extend(words)
+        return merge(self, words)
+
+    monkeypatch.setattr(Vocabulary, "merge", counted)
+    # Made-up words of letters, signs, digits and line breaks.
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdeé한'.,-7\n", k=rng.randint(1, 12))).strip() or "x" for _ in range(200))
+             for _ in range(20)]
+    library = Tokenizer.from_file(PATH)
+    assert [ids.tolist() for ids in Encoder(vocabulary).encode(texts)] == \
+        [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(alone) < 10 * len(texts)
+
+
 def test_lexicon_finds_its_words_only():
     words = {w.encode(): np.arange(i, i + i % 4, dtype=np.int32).tobytes()
              for i, w in enumerate(["", "a", "ab", "abs", "tab", "tabs", "stab", "stabs", "x" * 64])}
