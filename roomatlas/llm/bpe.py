op1_bpe_encoding: encode each distinct word of a block once

Symptom: Encoding spent most of its CPU time in Python, in steps for every single word and token.
Evidence: In a profile, dictionary lookups for each word, padding words for the lexicon and joining the bytes of each token took most of the time. the profiler's quick run over 0.1 GB gave 847 CPU seconds a GB, 620 of them in Python (uncorrected), and 53 task seconds in the encoding stage.
Fix: Arrow splits a block of texts into its distinct words. The lexicon and the merging see each of these once, and Arrow joins ids and decoded text. The two dictionaries of known words that each worker kept are gone.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 729 -> 464 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6153 -> 3140 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 12.46 -> 12.46 GB, longest task 111 -> 45 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 286 -> 263 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -8,9 +8,12 @@ import json
 import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 
@@ -21,7 +24,6 @@ _WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
 _NONE = np.iinfo(np.int32).max
 #: Longer words are merged one at a time, with a heap.
 _LONG = 64
-_KNOWN_PIECES = 500_000
 
 
 def byte_letters() -> list[str]:
@@ -152,50 +154,59 @@ class Vocabulary:
                         heapq.heappush(heap, (known[pair][0], left, *pair, known[pair][1]))
         return np.array([i for i in ids if i >= 0], dtype=np.int32)
 
+    @cached_property
+    def tokens(self) -> pa.Array:
+        return pa.array(self.token_bytes, pa.large_binary())
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that are no valid UTF-8 become replacement characters."""
-        return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return self.decode_all([ids])[0]
+
+    def decode_all(self, ids: list[np.ndarray]) -> list[str]:
+        """The text of each of several texts' ids."""
+        bounds = np.cumsum([0, *map(len, ids)])
+        return [text.decode("utf-8", "replace") for text in joined(self.tokens.take(np.concatenate(ids)), bounds)]
+
+
+def joined(parts: pa.Array, bounds: np.ndarray) -> list[bytes]:
+    """``parts[bounds[i]:bounds[i + 1]]`` put together, for every i."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, parts), pa.scalar(b"", parts.type)).to_pylist()
 
 
 class Encoder:
-    """Encodes texts, remembering the pieces it has met.
+    """Encodes texts by their distinct words.
 
-    A text is cut before every single space, which never changes its ids, and each distinct
-    piece is encoded once: by ``lexicon``, if given, and otherwise by merging.  Short pieces are
-    merged together, as one text.
+    A text is cut before every single space, which never changes its ids.  Each distinct piece of
+    the texts given together is encoded once: by ``lexicon``, if given, which knows words that follow
+    a space, and otherwise by merging.  Short pieces are merged together, as one text.
     """
 
     def __init__(self, vocabulary: Vocabulary,
                  lexicon: Callable[[list[bytes]], list[bytes | None]] | None = None):
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.token_sizes = np.array([len(token) for token in vocabulary.token_bytes])
-        self.known: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
         self.special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")") \
             if vocabulary.special else None
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Ids of each text.  The texts of special tokens inside a text become those tokens."""
         odd: dict[int, str] = {}
-        parts: list[list[str]] = []
+        plain: list[str] = []
         for i, text in enumerate(texts):
             if self._is_odd(text):
                 odd[i] = text
                 text = ""
-            parts.append(text.split(" "))
-        if len(self.known) > _KNOWN_PIECES:
-            self.known.clear()
-        self.known.update(self._encode_pieces({p[0] for p in parts}, ""))
-        first = [self.known[p[0]] for p in parts]
-        if len(self.later) > _KNOWN_PIECES:
-            self.later.clear()
-        found = [list(map(self.later.get, p[1:])) for p in parts]
-        new = {x for p, ids in zip(parts, found) if None in ids for x, known in zip(p[1:], ids) if known is None}
-        self.later.update(self._encode_pieces(new, " "))
-        for i, ids in enumerate(found):
-            if None in ids:
-                found[i] = map(self.later.__getitem__, parts[i][1:])
-        out = [np.frombuffer(b"".join([start, *ids]), np.int32) for start, ids in zip(first, found)]
+            plain.append(text)
+        if not plain:
+            return []
+        cut = pc.split_pattern(pa.array(plain, pa.large_string()), " ")
+        pieces = cut.flatten().dictionary_encode()
+        first = self._encode_pieces([text.partition(" ")[0] for text in plain], "")
+        later = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), " ")
+        bounds = cut.offsets.to_numpy()
+        at = pieces.indices.to_numpy() + len(first)
+        at[bounds[:-1]] = np.arange(len(first))
+        out = [np.frombuffer(ids, np.int32) for ids in joined(pa.array(first + later, pa.large_binary()).take(at), bounds)]
         for i, text in odd.items():
             out[i] = self._encode_odd(text)
         return out
@@ -216,34 +227,33 @@ class Encoder:
                 ids.append(np.frombuffer(b"".join(map(found.__getitem__, words)), np.int32))
         return np.concatenate(ids)
 
-    def _encode_pieces(self, pieces: set[str], before: str) -> dict[str, bytes]:
-        rest = list(pieces)
-        known: dict[str, bytes] = {}
-        if self.lexicon and rest:
-            found = self.lexicon([(before + p).encode() for p in rest])
-            known = {p: ids for p, ids in zip(rest, found) if ids is not None}
-            rest = [p for p, ids in zip(rest, found) if ids is None]
+    def _encode_pieces(self, pieces: list[str], before: str) -> list[bytes]:
+        """The ids of each piece after ``before``, a space or nothing."""
+        found = self.lexicon([p.encode() for p in pieces]) if self.lexicon and before else [None] * len(pieces)
+        rest = [i for i, ids in enumerate(found) if ids is None]
         if before:
-            plain = [p for p in rest if 0 < len(p) <= _LONG and not p[0].isspace() and not p[-1].isspace()]
-            known.update(zip(plain, self._merge_together(plain)))
-            rest = [p for p in rest if p not in known]
-        words = [[before + p] if p.isalpha() else WORD.findall(before + p) for p in rest]
+            plain = [i for i in rest if 0 < len(p := pieces[i]) <= _LONG and p == p.strip()]
+            for i, ids in zip(plain, self._merge_together([pieces[i] for i in plain])):
+                found[i] = ids
+            rest = [i for i in rest if found[i] is None]
+        words = [[before + p] if p.isalpha() else WORD.findall(before + p) for p in map(pieces.__getitem__, rest)]
         distinct = list(set(chain.from_iterable(words)))
         merged = dict(zip(distinct, self.vocabulary.merge([w.encode() for w in distinct])))
-        for piece, cut in zip(rest, words):
-            known[piece] = merged[cut[0]] if len(cut) == 1 else b"".join(map(merged.__getitem__, cut))
-        return known
-
+        for i, cut in zip(rest, words):
+            found[i] = b"".join(map(merged.__getitem__, cut))
+        return found
 
     def _merge_together(self, pieces: list[str]) -> list[bytes]:
         """The ids of pieces after a space each; none may start or end with white space, so no token spans two."""
         if not pieces:
             return []
-        ids = np.array(_library_encoder(self.vocabulary).encode_ordinary(" " + " ".join(pieces)), dtype=np.int32)
-        sizes = np.array([len(p.encode()) + 1 for p in pieces])
-        ends = (4 * np.searchsorted(np.cumsum(self.token_sizes[ids]), np.cumsum(sizes)) + 4).tolist()
+        text = " " + " ".join(pieces)
+        ids = _library_encoder(self.vocabulary).encode_to_numpy(text, disallowed_special=())
+        starts = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == ord(" "))
+        ends = np.cumsum(self.token_sizes[ids])
+        bounds = (4 * np.searchsorted(ends, starts, side="right")).tolist()
         flat = ids.tobytes()
-        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+        return [flat[a:b] for a, b in zip(bounds, [*bounds[1:], len(flat)])]
 
 
 _library_encoders: dict[str, tiktoken.Encoding] = {}

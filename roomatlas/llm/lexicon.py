@@ -15,6 +15,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -99,29 +100,35 @@ class Lexicon:
         ends = 6 + np.cumsum(flat[:6])
         return cls(*(flat[a:b] for a, b in zip([6, *ends], ends)))
 
+    @cached_property
+    def ids_of(self) -> pa.Array:
+        """The bytes of each word's ids, by its place."""
+        flat, ends = self.ids.tobytes(), (4 * self.ends).tolist()
+        return pa.array([flat[a:b] for a, b in zip([0, *ends], ends)], pa.large_binary())
+
     def __call__(self, words: list[bytes]) -> list[bytes | None]:
         """The ids of each word, or None; all words walk the transducer together."""
         out: list[bytes | None] = [None] * len(words)
         if not len(self.key) or not words:
             return out
-        order = np.array(sorted(range(len(words)), key=lambda i: -len(words[i])))
-        sizes = np.array([len(words[i]) for i in order])
-        longest = min(int(sizes[0]), 64)
-        raw = np.frombuffer(b"".join([words[i][:longest].ljust(longest, b"\0") for i in order]), np.uint8)
-        raw = raw.reshape(len(words), -1)
-        state, place = np.zeros(len(words), np.int32), np.zeros(len(words), np.int32)
-        state[sizes > longest] = -1
+        sizes = np.array([len(word) for word in words])
+        longest = min(max(int(sizes.max()), 1), 64)
+        raw = np.array(words, f"S{longest}").view(np.uint8).reshape(len(words), longest)
+        state, place = np.where(sizes > longest, -1, 0).astype(np.int32), np.zeros(len(words), np.int32)
+        on = np.flatnonzero(state == 0)
         for step in range(longest):
-            on = np.flatnonzero(state[:np.searchsorted(-sizes, -step, side="left")] >= 0)
+            on = on[sizes[on] > step]
+            if not len(on):
+                break
             key = state[on] << 8 | raw[on, step]
             at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
             known = self.key[at] == key
             state[on] = np.where(known, self.target[at], -1)
             place[on] += self.skip[at]
-        flat = self.ids.tobytes()
-        for i in np.flatnonzero((state >= 0) & (self.final[state] > 0)):
-            start = self.ends[place[i] - 1] if place[i] else 0
-            out[order[i]] = flat[4 * start:4 * self.ends[place[i]]]
+            on = on[known]
+        found = np.flatnonzero((state >= 0) & (self.final[state] > 0))
+        for i, ids in zip(found.tolist(), self.ids_of.take(place[found]).to_numpy(zero_copy_only=False)):
+            out[i] = ids
         return out
 
 
@@ -161,13 +168,13 @@ def frequent_words(counts: DataFrame, words: int) -> list[str]:
 
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", words: int = WORDS) -> Lexicon:
-    """About the ``words`` most frequent words of all of ``docs``, with their ids."""
+    """About the ``words`` most frequent words of all of ``docs``, with their ids after a space."""
     counts = stored(docs.select(F.col(text_col).alias("_text")).mapInArrow(_count_words, "word string, n bigint")
                     .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     frequent = frequent_words(counts, words)
     encoder = Encoder(vocabulary)
     found = encoder.encode([" " + word for word in frequent])
-    return Lexicon.build({(" " + word).encode(): ids.tobytes() for word, ids in zip(frequent, found)})
+    return Lexicon.build({word.encode(): ids.tobytes() for word, ids in zip(frequent, found)})
 
 
 def share_lexicon(spark: SparkSession, lexicon: Lexicon) -> str:
@@ -194,9 +201,8 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "
     Ids are digested as little-endian 32-bit numbers.  A null text counts as empty.  Input
     columns named like an added one are replaced.  ``token_ids`` gives the ids themselves.
     """
-    def digests(ids: np.ndarray) -> tuple[int, str, str]:
-        return (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(),
-                hashlib.sha256(vocabulary_of.value.decode(ids).encode()).hexdigest())
+    def digests(ids: np.ndarray, text: str) -> tuple[int, str, str]:
+        return len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     spark = docs.sparkSession
     name = share_lexicon(spark, build_lexicon(docs, vocabulary, text_col, words))
@@ -204,7 +210,8 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text_col):
-            found = [digests(ids) for ids in _encoded(block, text_col, name, vocabulary_of)]
+            ids = _encoded(block, text_col, name, vocabulary_of)
+            found = list(map(digests, ids, vocabulary_of.value.decode_all(ids)))
             yield with_columns(block.rows, {f.name: pa.array([row[i] for row in found]) for i, f in enumerate(ADDED)})
 
     return docs.mapInArrow(run, extended(docs.schema, ADDED))

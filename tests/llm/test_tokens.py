@@ -60,6 +60,22 @@ def test_short_rare_words_are_merged_together(vocabulary, monkeypatch):
     assert len(alone) < 10 * len(texts)
 
 
+def test_each_distinct_word_is_looked_up_once(vocabulary):
+    asked = []
+
+    def counted(words):
+        asked.extend(words)
+        return [None] * len(words)
+
+    texts = ["the cat sat on the mat", "the cat", "", " the  end "] * 50
+    library = Tokenizer.from_file(PATH)
+    got = Encoder(vocabulary, counted).encode(texts)
+    assert [ids.tolist() for ids in got] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(asked) == len(set(asked)) and {b"the", b"cat", b"mat"} <= set(asked)
+    assert vocabulary.decode_all(got) == texts
+    assert Encoder(vocabulary, counted).encode([]) == []
+
+
 def test_lexicon_finds_its_words_only():
     words = {w.encode(): np.arange(i, i + i % 4, dtype=np.int32).tobytes()
              for i, w in enumerate(["", "a", "ab", "abs", "tab", "tabs", "stab", "stabs", "x" * 64])}
