nightly_refresh: write applications without sorting them

Symptom: The nightly refresh spilled to disk while it wrote the new applications.
Evidence: In Spark's event log of a run over 43.5 million applications (3 executors with 1.8 GB of heap and 2 cores each), only the stage that writes them spilled: 1,257 MB on disk. Each task sorted its whole share by listing.
Fix: Applications have no key and are read as a whole, so they are now written in the order they are read. Users and listings are still sorted by their key. A search for the applications of a single listing in these files can no longer skip parts of them.
Effect: at 1 GB of input CPU 943 -> 748 s, shuffle 1.33 -> 1.34 GB, spill 1.76 -> 0.00 GB, read 1.58 -> 1.81 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 940 -> 336 MB; at 6 GB of input CPU 3576 -> 3083 s, shuffle 9.98 -> 10.13 GB, spill 11.38 -> 0.00 GB, read 9.69 -> 10.85 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 812 -> 920 s, shuffle 1.26 -> 1.27 GB, spill 1.71 -> 0.00 GB, read 1.55 -> 1.75 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 940 -> 336 MB.

@@ -99,6 +99,9 @@ def nightly_refresh(spark: SparkSession, root: str, as_of: dt.date = changes.DEF
     applied in this order, each to the tables as the one before left them.  The new users,
     listings and applications become visible together, as one version under ``out``, with what
     was refused and why.  The input tables are only read.
+
+    Users and listings are sorted by their key.  Applications, the largest table, have none and
+    stream through in the order they are read, so no task holds more than a few of them.
     """
     s = open_snapshot(spark, root)
     out = out or new_output_dir(spark, "nightly_refresh")
@@ -114,7 +117,7 @@ def nightly_refresh(spark: SparkSession, root: str, as_of: dt.date = changes.DEF
     paths = publish_version(spark, out, {
         "app_users": users, "listings": listings, "applications": applications,
         "refused_users": reduce(DataFrame.unionByName, refused), "rejected_changes": rejected,
-    }, {"app_users": ["cc"], "listings": ["id_apto"], "applications": ["id_apto"]})
+    }, {"app_users": ["cc"], "listings": ["id_apto"]})
     m = Market(spark, ChangedSnapshot(s, {name: paths[name] for name in ("app_users", "listings", "applications")}))
     reports = three_reports(m)
     _publish(spark, reports, target)

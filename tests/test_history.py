@@ -136,3 +136,18 @@ def test_a_night_without_changes_leaves_the_dashboard(spark, tmp_path):
     s = Snapshot(spark, root)
     quiet = _snapshot(spark, tmp_path / "quiet", root, {name: s.table(name).limit(0) for name in CHANGES})
     assert spark_rows(publish.nightly_refresh(spark, quiet)) == spark_rows(publish.dashboard_metrics(spark, root))
+
+
+def test_nightly_refresh_sorts_the_tables_that_have_a_key(spark, tmp_path):
+    root, out = data_dir("sf0.001"), f"{tmp_path}/out"
+    publish.nightly_refresh(spark, root, out=out)
+    written = latest_version(spark, out)
+
+    def files(table, key):
+        rows = spark.read.parquet(written[table]).select(F.input_file_name().alias("file"), key).collect()
+        return [[r[key] for r in rows if r.file == file] for file in {r.file for r in rows}]
+
+    for table, key in (("app_users", "cc"), ("listings", "id_apto")):
+        assert all(keys == sorted(keys) for keys in files(table, key))
+    stored = [r.id_apto for r in Snapshot(spark, root).applications().select("id_apto").collect()]
+    assert stored != sorted(stored) and stored in files("applications", "id_apto")
