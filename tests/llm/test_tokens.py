@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from roomatlas.llm import lexicon, packing
+from roomatlas.llm import bpe, lexicon, packing
 from roomatlas.llm.bpe import Encoder, Vocabulary, encode_texts
 from roomatlas.llm.lexicon import Lexicon, encode_and_decode, frequent_words, token_ids
 from roomatlas.llm.packing import pack_documents
@@ -60,6 +60,28 @@ def test_short_rare_words_are_merged_together(vocabulary, monkeypatch):
     assert len(alone) < 10 * len(texts)
 
 
+def test_texts_are_encoded_by_their_distinct_words(vocabulary, monkeypatch):
+    seen, library = [], bpe._library_encoder(vocabulary)
+
+    class Counted:
+        def encode_to_numpy(self, text, **options):
+            seen.append(text)
+            return library.encode_to_numpy(text, **options)
+
+    monkeypatch.setattr(bpe, "_library_encoder", lambda _: Counted())
+    # Made-up texts with all kinds of white space between and around words.
+    rng = random.Random(7)
+    texts = ["".join(rng.choices(["a", "'s", "é7", "-", " ", " b", " the", "\n", "\t", "\u00a0", "\x1c"], k=rng.randint(0, 9)))
+             for _ in range(2000)]
+    reference = Tokenizer.from_file(PATH)
+    assert [ids.tolist() for ids in encode_texts(vocabulary, texts)] == \
+        [reference.encode(t, add_special_tokens=False).ids for t in texts]
+    seen.clear()
+    assert len(encode_texts(vocabulary, ["one and two and three\n and four"] * 100)) == 100
+    assert sum(map(len, seen)) < 400
+    assert encode_texts(vocabulary, []) == []
+
+
 def test_each_distinct_word_is_looked_up_once(vocabulary):
     asked = []
 
